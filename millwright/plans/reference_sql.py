@@ -1,0 +1,208 @@
+"""DuckDB SQL stating what several batch jobs return, used by the tests as
+an independent check.  Tables are views named after the stored tables
+(``readings``, ``message_log``, ``device_messages``, ``offset_commits``).
+Timestamps are returned as UTC-naive TIMESTAMP values."""
+
+from __future__ import annotations
+
+
+def _ts(expr: str) -> str:
+    return f"make_timestamp(cast({expr} as bigint) * 1000000)"
+
+
+_MEASURES_ZERO = """
+    coalesce(temperature, 0) as t, coalesce(vibration, 0) as v,
+    coalesce(power_consumption_kw, 0) as p, coalesce(defect_count, 0) as d"""
+
+
+def _metrics(source: str, keys: str = "machine_id, location", where: str = "") -> str:
+    return f"""
+select {_ts('ws')} as window_start, {_ts('ws + 300')} as window_end, {keys},
+       avg(t) as avg_temperature, max(t) as max_temperature,
+       avg(v) as avg_vibration, max(v) as max_vibration, avg(p) as avg_power,
+       cast(sum(d) as bigint) as total_defects, count(*) as record_count
+from (select {keys}, cast("timestamp" as bigint) - ((cast("timestamp" as bigint) % 300) + 300) % 300 as ws,
+             {_MEASURES_ZERO}
+      from {source} where "timestamp" is not null {where})
+group by ws, {keys}"""
+
+
+WINDOW_METRICS = _metrics("readings")
+
+WINDOW_METRICS_BY_MACHINE = _metrics("readings", keys="machine_id")
+
+FINALIZED_METRICS = f"""
+select * from ({WINDOW_METRICS})
+where window_end <= {_ts('(select max("timestamp") from readings) - 600')}"""
+
+PENDING_WINDOWS = f"""
+select * from ({WINDOW_METRICS})
+where window_end > {_ts('(select max("timestamp") from readings) - 600')}"""
+
+EPOCHS_TO_TIMESTAMPS = f"""
+select machine_id, temperature, vibration, runtime_hours, status, {_ts('"timestamp"')} as "timestamp",
+  location, operator_id, power_consumption_kw, {_ts('last_maintenance_date')} as last_maintenance_date,
+  {_ts('maintenance_due_date')} as maintenance_due_date, production_count, error_code,
+  error_description, motor_current_amps, ambient_humidity, defect_count, bearing_wear_mm,
+  gps_coordinates, energy_cost_estimate, record_id, source_topic,
+  {_ts('processing_timestamp')} as processing_timestamp
+from readings"""
+
+FILL_DEFAULTS = """
+select machine_id, coalesce(temperature, 0.0) as temperature, coalesce(vibration, 0.0) as vibration,
+  coalesce(runtime_hours, 0) as runtime_hours, status, "timestamp", location, operator_id,
+  coalesce(power_consumption_kw, 0.0) as power_consumption_kw, last_maintenance_date,
+  maintenance_due_date, coalesce(production_count, 0) as production_count, error_code,
+  error_description, coalesce(motor_current_amps, 0.0) as motor_current_amps,
+  coalesce(ambient_humidity, 0) as ambient_humidity, coalesce(defect_count, 0) as defect_count,
+  coalesce(bearing_wear_mm, 0.0) as bearing_wear_mm, gps_coordinates,
+  coalesce(energy_cost_estimate, 0.0) as energy_cost_estimate, record_id, source_topic,
+  processing_timestamp
+from readings"""
+
+CLEAN_READINGS = f"""
+select machine_id, coalesce(temperature, 0.0) as temperature, coalesce(vibration, 0.0) as vibration,
+  coalesce(runtime_hours, 0) as runtime_hours, status, {_ts('"timestamp"')} as event_timestamp,
+  location, operator_id, coalesce(power_consumption_kw, 0.0) as power_consumption_kw,
+  {_ts('last_maintenance_date')} as last_maintenance_date,
+  {_ts('maintenance_due_date')} as maintenance_due_date,
+  coalesce(production_count, 0) as production_count, error_code, error_description,
+  coalesce(motor_current_amps, 0.0) as motor_current_amps,
+  coalesce(ambient_humidity, 0) as ambient_humidity, coalesce(defect_count, 0) as defect_count,
+  coalesce(bearing_wear_mm, 0.0) as bearing_wear_mm, gps_coordinates,
+  coalesce(energy_cost_estimate, 0.0) as energy_cost_estimate, record_id, source_topic,
+  {_ts('processing_timestamp')} as processing_timestamp
+from readings"""
+
+_MEASURE_NAMES = (
+    "temperature vibration runtime_hours power_consumption_kw production_count "
+    "motor_current_amps ambient_humidity defect_count bearing_wear_mm energy_cost_estimate"
+).split()
+_INT_MEASURES = {"runtime_hours", "production_count", "ambient_humidity", "defect_count"}
+
+NULL_MEASURE_REPORT = "\nunion all\n".join(
+    f"select '{m}' as measure, count(*) as rows, count(*) filter (where {m} is null) as nulls, "
+    + ("cast(0 as bigint)" if m in _INT_MEASURES else f"count(*) filter (where isnan({m}))")
+    + " as nans from readings"
+    for m in _MEASURE_NAMES
+)
+
+MISSING_EVENT_TIME = """
+select machine_id, location, count(*) as rows from readings
+where "timestamp" is null group by machine_id, location"""
+
+LATE_ARRIVAL_PROFILE = """
+select machine_id, count(*) as rows,
+  count(*) filter (where l > 600) as late_rows, count(*) filter (where l < 0) as ahead_rows,
+  max(l) as max_lateness_seconds
+from (select machine_id, cast(processing_timestamp as bigint) - cast("timestamp" as bigint) as l
+      from readings where "timestamp" is not null and processing_timestamp is not null)
+group by machine_id"""
+
+REPLAYED_READINGS = """
+select record_id, count(*) as rows from readings group by record_id having count(*) >= 2"""
+
+LATE_ROWS_BY_ARRIVAL = f"""
+with ps as (select processing_timestamp as p, max("timestamp") as m from readings group by 1),
+     wm as (select p, max(m) over (order by p rows between unbounded preceding and 1 preceding) - 600 as w from ps)
+select record_id, machine_id, location, {_ts('"timestamp"')} as event_time,
+       {_ts('r.processing_timestamp')} as arrival, {_ts('w')} as watermark
+from readings r join wm on r.processing_timestamp = wm.p
+where "timestamp" is not null and w is not null
+  and cast("timestamp" as bigint) - ((cast("timestamp" as bigint) % 300) + 300) % 300 + 300 <= w"""
+
+WINDOW_CLOSE_DELAY = f"""
+with r as (select cast("timestamp" as bigint) - ((cast("timestamp" as bigint) % 300) + 300) % 300 as ws,
+                  cast("timestamp" as bigint) as t, processing_timestamp as p, machine_id, location
+           from readings where "timestamp" is not null),
+     w as (select ws, count(distinct (machine_id, location)) as groups from r group by ws),
+     c as (select w.ws, w.groups, (select min(p) from r where r.t >= w.ws + 900) as close from w)
+select {_ts('ws')} as window_start, {_ts('ws + 300')} as window_end, groups,
+       {_ts('close')} as close_time, close - ws - 300 as delay_seconds
+from c"""
+
+TOPIC_PARTITIONS = "select distinct topic, \"partition\" from message_log"
+
+END_OFFSETS = """
+select topic, "partition", max("offset") + 1 as end_offset from message_log
+where topic = 'machine-data' group by topic, "partition\""""
+
+CONSUMER_LAG = """
+with latest as (
+  select group_id, topic, "partition", arg_max(committed_offset, (committed_at, committed_offset)) as committed_offset,
+         max(committed_at) as committed_at
+  from offset_commits group by all),
+ends as (select topic, "partition", max("offset") + 1 as end_offset from message_log group by all)
+select l.group_id, l.topic, l."partition", l.committed_offset,
+       cast(l.committed_at as timestamp) as committed_at, e.end_offset,
+       e.end_offset - l.committed_offset as lag
+from latest l left join ends e on l.topic = e.topic and l."partition" = e."partition\""""
+
+LOG_PARTITION_PROFILE = """
+select topic, "partition", count(*) as records, min("offset") as first_offset, max("offset") as last_offset,
+  max("offset") - min("offset") + 1 - count(*) as gaps,
+  cast(min("timestamp") as timestamp) as first_time, cast(max("timestamp") as timestamp) as last_time,
+  count(*) filter (where value is null) as null_values,
+  count(*) filter (where octet_length(value) = 0) as empty_values,
+  count(*) filter (where key is not null) as keyed,
+  cast(coalesce(sum(octet_length(value)), 0) as bigint) as value_bytes
+from message_log group by topic, "partition\""""
+
+LOG_ARRIVAL_RATE = """
+select topic, cast(date_trunc('minute', cast("timestamp" as timestamp)) as timestamp) as minute,
+  count(*) as records, count(distinct "partition") as partitions,
+  cast(coalesce(sum(octet_length(value)), 0) as bigint) as value_bytes
+from message_log group by all"""
+
+COMMIT_REGRESSIONS = """
+select * from (
+  select group_id, topic, "partition", cast(committed_at as timestamp) as committed_at, committed_offset,
+    (select max(c2.committed_offset) from offset_commits c2
+     where c2.group_id = c.group_id and c2.topic = c.topic and c2."partition" = c."partition"
+       and c2.committed_at < c.committed_at) as previous_max
+  from offset_commits c)
+where committed_offset < previous_max"""
+
+SAMPLE_UNREAD_MESSAGES = """
+with starts as (
+  select "partition", arg_max(committed_offset, (committed_at, committed_offset)) as s
+  from offset_commits where group_id = 'topic-monitor' and topic = 'machine-data' group by 1)
+select m.key, m.value, m.topic, m."partition", m."offset", cast(m."timestamp" as timestamp) as "timestamp",
+       m.timestampType
+from message_log m join starts using ("partition")
+where m.topic = 'machine-data' and m."offset" >= starts.s
+order by m."partition", m."offset" limit 30"""
+
+FILTER_TOPICS = """
+select topic, payload, qos, dup, retain, packet_id, cast(received_at as timestamp) as received_at
+from device_messages where topic = 'machine' or starts_with(topic, 'machine/')"""
+
+DUPLICATE_DELIVERIES = """
+select topic, payload, count(*) as deliveries, count(*) filter (where dup) as flagged,
+  cast(min(received_at) as timestamp) as first_received, cast(max(received_at) as timestamp) as last_received
+from device_messages group by topic, payload having count(*) >= 2"""
+
+BY_QUERY: dict[str, str] = {
+    "window_metrics": WINDOW_METRICS,
+    "window_metrics_by_machine": WINDOW_METRICS_BY_MACHINE,
+    "finalized_metrics": FINALIZED_METRICS,
+    "pending_windows": PENDING_WINDOWS,
+    "epochs_to_timestamps": EPOCHS_TO_TIMESTAMPS,
+    "fill_defaults": FILL_DEFAULTS,
+    "clean_readings": CLEAN_READINGS,
+    "null_measure_report": NULL_MEASURE_REPORT,
+    "missing_event_time": MISSING_EVENT_TIME,
+    "late_arrival_profile": LATE_ARRIVAL_PROFILE,
+    "replayed_readings": REPLAYED_READINGS,
+    "late_rows_by_arrival": LATE_ROWS_BY_ARRIVAL,
+    "window_close_delay": WINDOW_CLOSE_DELAY,
+    "topic_partitions": TOPIC_PARTITIONS,
+    "end_offsets": END_OFFSETS,
+    "consumer_lag": CONSUMER_LAG,
+    "log_partition_profile": LOG_PARTITION_PROFILE,
+    "log_arrival_rate": LOG_ARRIVAL_RATE,
+    "commit_regressions": COMMIT_REGRESSIONS,
+    "sample_unread_messages": SAMPLE_UNREAD_MESSAGES,
+    "filter_topics": FILTER_TOPICS,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES,
+}
