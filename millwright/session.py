@@ -33,7 +33,16 @@ def checkpoint_root(spark: SparkSession) -> str:
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
-    return root
+    return local_path(root)
+
+
+def local_path(path: str) -> str:
+    """``file:`` URIs as plain local paths; other URIs unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):] or "/"
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
