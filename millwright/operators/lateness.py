@@ -233,7 +233,7 @@ def watermark_progress(log_df: DataFrame, start: str, runs: int, size: str = S.W
     )
     final = (
         groups.withColumn("steps", steps)
-        .select(F.element_at(closing, 1).getField("run").alias("run"))
+        .select(F.try_element_at(closing, F.lit(1)).getField("run").alias("run"))
         .where(F.col("run").isNotNull())
         .groupBy("run")
         .agg(F.count(F.lit(1)).alias("windows_final"))
