@@ -69,11 +69,49 @@ def reject_reason(raw: Column, null_reason: bool = False) -> Column:
 
 def object_variant(text: Column) -> Column:
     """The JSON object in ``text`` as MAP<STRING, VARIANT> (last duplicate key
-    wins); NULL when the text is not one object."""
-    return F.when(
-        strict_json(text) & json_kind_is_object(text),
-        F.try_parse_json(text).cast("map<string,variant>"),
-    )
+    wins); NULL when the text is not exactly one object.
+
+    Two parses per value: the object-wrapped parse doubles as the source of
+    the object itself, so the text is not parsed a third time.
+    """
+    wrapped = _wrapped_object(text)
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    inner = F.try_variant_get(wrapped, "$.v", "variant")
+    ok = wrapped.isNotNull() & in_array.isNotNull() & json_kind_is_object(text)
+    return F.when(ok, inner.cast("map<string,variant>"))
+
+
+NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+
+
+def variant_kind(value: Column) -> Column:
+    """The JSON kind of a variant: ``BIGINT`` (integer literal),
+    ``DECIMAL(p,s)`` (literal with a fraction part), ``DOUBLE`` (exponent
+    form), ``STRING``, ``BOOLEAN``, ``VOID`` (null), ``OBJECT<...>``,
+    ``ARRAY<...>``."""
+    return F.schema_of_variant(value)
+
+
+def is_json_number(value: Column) -> Column:
+    kind = variant_kind(value)
+    return kind.isin(*NUMERIC_KINDS) | kind.startswith("DECIMAL")
+
+
+def fits_typed_field(value: Column, spark_type: str) -> Column:
+    """Whether a present JSON value keeps its value when typed as
+    ``spark_type`` (``double``, ``int``, ``map`` of doubles, ``string``)."""
+    if spark_type == "string":
+        return F.lit(True)
+    if spark_type == "double":
+        return is_json_number(value)
+    if spark_type == "int":
+        whole = F.try_variant_get(value, "$", "bigint")
+        return (variant_kind(value) == "BIGINT") & whole.between(-(2**31), 2**31 - 1)
+    if spark_type == "map":
+        entries = F.map_values(value.cast("map<string,variant>"))
+        numeric = F.forall(entries, lambda x: F.is_variant_null(x) | is_json_number(x))
+        return variant_kind(value).startswith("OBJECT") & F.coalesce(numeric, F.lit(False))
+    raise ValueError(spark_type)
 
 
 def decodes_as_json(raw: Column) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from millwright import schema as S
 from millwright.operators import metrics as M
 from millwright.operators.scan import running_extreme
+from millwright.session import checkpoint_root
 
 
 def _window_start(seconds: Column, size: int) -> Column:
@@ -126,28 +127,29 @@ def assign_runs(log_df: DataFrame, start: str, runs: int, every: str = "1 hour")
     return log_df.withColumn("run", F.least(F.greatest(index, F.lit(1)), F.lit(runs)).cast("int"))
 
 
-def run_watermarks(timed: DataFrame, runs: int, delay: str = S.LATENESS) -> DataFrame:
+def run_watermarks(groups: DataFrame, runs: int, delay: str = S.LATENESS) -> DataFrame:
     """Per run 1..runs: records, records with event time, the largest event
-    time so far, the watermark after the run, W(k), and before it, W(k-1).
+    time so far (``max_t``), the watermark after the run, W(k) (``wm``), and
+    before it, W(k-1) (``wm_before``).
 
-    ``timed`` has ``run`` and ``t`` (event time, epoch seconds).  The result
-    has one row per scheduled run, a bound set by the schedule.
+    ``groups`` is :func:`run_groups` output.  The result has one row per
+    scheduled run, a bound set by the schedule, not by the data.
     """
     lag = S.window_seconds(delay)
-    spark = timed.sparkSession
+    spark = groups.sparkSession
     schedule = spark.range(1, runs + 1).select(F.col("id").cast("int").alias("run"))
-    per_run = timed.groupBy("run").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count("t").alias("with_event_time"),
-        F.max("t").alias("newest"),
+    per_run = groups.groupBy("run").agg(
+        F.sum("n").alias("records"),
+        F.sum(F.when(F.col("ws").isNotNull(), F.col("n"))).alias("with_event_time"),
+        F.max("max_t").alias("newest"),
     )
     so_far = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, 0)
     return (
         schedule.join(per_run, "run", "left")
         .select(
             "run",
-            F.coalesce("records", F.lit(0)).alias("records"),
-            F.coalesce("with_event_time", F.lit(0)).alias("with_event_time"),
+            F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+            F.coalesce("with_event_time", F.lit(0)).cast("bigint").alias("with_event_time"),
             F.max("newest").over(so_far).alias("max_t"),
         )
         .withColumn("wm", F.col("max_t").cast("long") - F.lit(lag))
@@ -155,84 +157,136 @@ def run_watermarks(timed: DataFrame, runs: int, delay: str = S.LATENESS) -> Data
     )
 
 
-def judged_records(
-    log_df: DataFrame,
-    start: str,
-    runs: int,
-    every: str = "1 hour",
-    delay: str = S.LATENESS,
-    size: str = S.WINDOW,
-    topic: str = S.LOG_TOPIC,
-) -> tuple[DataFrame, DataFrame]:
-    """Records of ``topic`` with their run, event time ``t``, window start
-    ``ws`` and a ``dropped`` flag (window end at or before the watermark the
-    run starts with), plus the per-run watermark table."""
-    width = S.window_seconds(size)
+M_FIELDS = list(S.METRIC_INPUTS)
+
+
+def _timed_records(
+    log_df: DataFrame, start: str, runs: int, every: str, topic: str
+) -> DataFrame:
+    """Records of ``topic`` with their run, event time ``t`` and the typed
+    fields the metrics read (measures zero-filled)."""
     parsed = log_df.where(F.col("topic") == F.lit(topic)).select(
         "partition",
         "offset",
         "timestamp",
         F.from_json(F.col("value").cast("string"), S.subset(M_FIELDS)).alias("r"),
     )
-    timed = assign_runs(parsed, start, runs, every).select(
+    zero = {"temperature": "double", "vibration": "double", "power_consumption_kw": "double", "defect_count": "int"}
+    return assign_runs(parsed, start, runs, every).select(
         "partition",
         "offset",
         "run",
         F.col("r.timestamp").alias("t"),
-        *[F.col(f"r.{c}").alias(c) for c in M_FIELDS if c != "timestamp"],
+        F.col("r.machine_id").alias("machine_id"),
+        F.col("r.location").alias("location"),
+        *[F.coalesce(F.col(f"r.{c}"), F.lit(0).cast(t)).alias(c) for c, t in zero.items()],
     )
-    marks = run_watermarks(timed, runs, delay)
+
+
+def run_groups(
+    log_df: DataFrame,
+    start: str,
+    runs: int,
+    every: str = "1 hour",
+    size: str = S.WINDOW,
+    topic: str = S.LOG_TOPIC,
+) -> DataFrame:
+    """One row per (run, window start ``ws``, machine_id, location) with the
+    record count, largest event time and partial metric sums.
+
+    Records of one run, window and key share their lateness verdict, so the
+    schedule reports work on this aggregate instead of on records: the log
+    is parsed once, and the aggregate's shuffle is reused by every report
+    built on it.  Records without event time have a NULL ``ws``.
+    """
+    width = S.window_seconds(size)
+    timed = _timed_records(log_df, start, runs, every, topic)
+    return timed.groupBy(
+        "run", _window_start(F.col("t"), width).alias("ws"), "machine_id", "location"
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("t").alias("max_t"),
+        F.sum("temperature").alias("sum_temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.sum("vibration").alias("sum_vibration"),
+        F.max("vibration").alias("max_vibration"),
+        F.sum("power_consumption_kw").alias("sum_power"),
+        F.sum("defect_count").alias("sum_defects"),
+    )
+
+
+def judged_groups(
+    log_df: DataFrame, start: str, runs: int, every: str = "1 hour", delay: str = S.LATENESS,
+    size: str = S.WINDOW, topic: str = S.LOG_TOPIC,
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`run_groups` with a ``dropped`` flag (the window ends at or
+    before the watermark its run starts with), plus the run table."""
+    width = S.window_seconds(size)
+    # Several reports read the aggregate; a reliable checkpoint (in the
+    # session's shared checkpoint folder) computes it once and cuts the
+    # lineage back to the log.
+    checkpoint_root(log_df.sparkSession)
+    groups = run_groups(log_df, start, runs, every, size, topic).checkpoint(eager=True)
+    marks = run_watermarks(groups, runs, delay)
     # ``marks`` has one row per scheduled run, so broadcasting it is bounded.
-    judged = timed.join(F.broadcast(marks.select("run", "wm_before")), "run", "left").withColumn(
-        "ws", _window_start(F.col("t"), width)
-    ).withColumn(
+    judged = groups.join(F.broadcast(marks.select("run", "wm_before")), "run", "left").withColumn(
         "dropped",
-        F.coalesce(
-            F.col("t").isNotNull() & (F.col("ws") + F.lit(width) <= F.col("wm_before")), F.lit(False)
-        ),
+        F.coalesce(F.col("ws").isNotNull() & (F.col("ws") + F.lit(width) <= F.col("wm_before")), F.lit(False)),
     )
     return judged, marks
 
 
-M_FIELDS = list(S.METRIC_INPUTS)
-
-
-def late_rows_dropped(log_df: DataFrame, start: str, runs: int, **kw) -> DataFrame:
-    """Records the lateness bound drops when the stream runs on schedule."""
-    judged, _ = judged_records(log_df, start, runs, **kw)
-    return judged.where("dropped").select(
-        "partition",
-        "offset",
-        "run",
-        F.timestamp_seconds("t").alias("event_time"),
-        F.timestamp_seconds("ws").alias("window_start"),
-        F.timestamp_seconds("wm_before").alias("watermark"),
+def late_rows_dropped(
+    log_df: DataFrame, start: str, runs: int, every: str = "1 hour", delay: str = S.LATENESS,
+    size: str = S.WINDOW, topic: str = S.LOG_TOPIC,
+) -> DataFrame:
+    """Records the lateness bound drops when the stream runs on schedule:
+    those whose window ends at or before the watermark their run starts with."""
+    width = S.window_seconds(size)
+    timed = _timed_records(log_df, start, runs, every, topic)
+    groups = timed.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.max("t").alias("max_t")).withColumn(
+        "ws", F.lit(0)
+    )
+    marks = run_watermarks(groups, runs, delay).select("run", "wm_before")
+    ws = _window_start(F.col("t"), width)
+    return (
+        timed.join(F.broadcast(marks), "run", "left")
+        .where(F.col("t").isNotNull() & (ws + F.lit(width) <= F.col("wm_before")))
+        .select(
+            "partition",
+            "offset",
+            "run",
+            F.timestamp_seconds("t").alias("event_time"),
+            F.timestamp_seconds(ws).alias("window_start"),
+            F.timestamp_seconds("wm_before").alias("watermark"),
+        )
     )
 
 
-def watermark_progress(log_df: DataFrame, start: str, runs: int, size: str = S.WINDOW, **kw) -> DataFrame:
+def watermark_progress(
+    log_df: DataFrame, start: str, runs: int, every: str = "1 hour", delay: str = S.LATENESS,
+    size: str = S.WINDOW, topic: str = S.LOG_TOPIC,
+) -> DataFrame:
     """Per scheduled run: records read, with event time, largest event time
     so far, watermark, records dropped as late, windows made final."""
     width = S.window_seconds(size)
-    judged, marks = judged_records(log_df, start, runs, size=size, **kw)
-    dropped = judged.groupBy("run").agg(F.count_if("dropped").alias("dropped"))
-    groups = (
-        judged.where(F.col("t").isNotNull() & ~F.col("dropped"))
+    judged, marks = judged_groups(log_df, start, runs, every, delay, size, topic)
+    dropped = judged.where("dropped").groupBy("run").agg(F.sum("n").alias("dropped"))
+    windows = (
+        judged.where(F.col("ws").isNotNull() & ~F.col("dropped"))
         .select((F.col("ws") + F.lit(width)).alias("we"), "machine_id", "location")
         .distinct()
     )
     # The run table as one array (one entry per scheduled run), evaluated once
     # as a scalar subquery; each window looks up the run whose watermark step
     # passes its end, with no join.
-    steps = marks.agg(
-        F.sort_array(F.collect_list(F.struct("run", "wm", "wm_before")))
-    ).scalar()
+    steps = marks.agg(F.sort_array(F.collect_list(F.struct("run", "wm", "wm_before")))).scalar()
     closing = F.filter(
         F.col("steps"),
         lambda x: (F.col("we") <= x["wm"]) & (x["wm_before"].isNull() | (F.col("we") > x["wm_before"])),
     )
     final = (
-        groups.withColumn("steps", steps)
+        windows.withColumn("steps", steps)
         .select(F.try_element_at(closing, F.lit(1)).getField("run").alias("run"))
         .where(F.col("run").isNotNull())
         .groupBy("run")
@@ -243,8 +297,8 @@ def watermark_progress(log_df: DataFrame, start: str, runs: int, size: str = S.W
         .join(final, "run", "left")
         .select(
             "run",
-            F.col("records").cast("bigint").alias("records"),
-            F.col("with_event_time").cast("bigint").alias("with_event_time"),
+            "records",
+            "with_event_time",
             F.timestamp_seconds("max_t").alias("max_event_time"),
             F.timestamp_seconds("wm").alias("watermark"),
             F.coalesce("dropped", F.lit(0)).cast("bigint").alias("dropped"),
@@ -253,11 +307,29 @@ def watermark_progress(log_df: DataFrame, start: str, runs: int, size: str = S.W
     )
 
 
-def scheduled_metrics(log_df: DataFrame, start: str, runs: int, size: str = S.WINDOW, **kw) -> DataFrame:
+def scheduled_metrics(
+    log_df: DataFrame, start: str, runs: int, every: str = "1 hour", delay: str = S.LATENESS,
+    size: str = S.WINDOW, topic: str = S.LOG_TOPIC,
+) -> DataFrame:
     """The metrics table after the last scheduled run, computed in batch:
     records not dropped, windows closed by the final watermark."""
-    judged, marks = judged_records(log_df, start, runs, size=size, **kw)
+    width = S.window_seconds(size)
+    judged, marks = judged_groups(log_df, start, runs, every, delay, size, topic)
     final_wm = marks.where(F.col("run") == runs).select("wm").scalar()
-    kept = judged.where(~F.col("dropped")).withColumnRenamed("t", S.EVENT_TIME)
-    metrics = M.metrics_from_readings(kept, size)
-    return metrics.where(F.col("window_end") <= F.timestamp_seconds(final_wm))
+    kept = judged.where(F.col("ws").isNotNull() & ~F.col("dropped"))
+    merged = kept.groupBy("ws", "machine_id", "location").agg(
+        (F.sum("sum_temperature") / F.sum("n")).alias("avg_temperature"),
+        F.max("max_temperature").alias("max_temperature"),
+        (F.sum("sum_vibration") / F.sum("n")).alias("avg_vibration"),
+        F.max("max_vibration").alias("max_vibration"),
+        (F.sum("sum_power") / F.sum("n")).alias("avg_power"),
+        F.sum("sum_defects").cast("bigint").alias("total_defects"),
+        F.sum("n").cast("bigint").alias("record_count"),
+    )
+    return merged.where(F.col("ws") + F.lit(width) <= final_wm).select(
+        F.timestamp_seconds("ws").alias("window_start"),
+        F.timestamp_seconds(F.col("ws") + F.lit(width)).alias("window_end"),
+        "machine_id",
+        "location",
+        *M.MEASURE_COLUMNS,
+    )

@@ -22,7 +22,7 @@ from millwright.operators import quality as Q
 from millwright.operators import readings as R
 from millwright.session import use_utc
 from millwright.sources.log import read_log
-from millwright.sources.tables import read_table
+from millwright.sources.tables import read_table, spread_for_parsing
 
 # The hourly schedule of the metrics stream replayed by the lateness reports.
 SCHEDULE_START = "2026-03-02 00:00"
@@ -38,14 +38,17 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "readings")
 
 
-def _log(spark: SparkSession, folder: str) -> DataFrame:
+def _log(spark: SparkSession, folder: str, parse: bool = False) -> DataFrame:
+    """The log table; with ``parse``, spread for per-record JSON work."""
     use_utc(spark)
-    return read_log(spark, folder)
+    log = read_log(spark, folder)
+    return spread_for_parsing(log) if parse else log
 
 
-def _messages(spark: SparkSession, folder: str) -> DataFrame:
+def _messages(spark: SparkSession, folder: str, parse: bool = True) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, "device_messages")
+    messages = read_table(spark, folder, "device_messages")
+    return spread_for_parsing(messages) if parse else messages
 
 
 def _commits(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +56,9 @@ def _commits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _log_readings(spark: SparkSession, folder: str, fields=S.READING_FIELDS) -> DataFrame:
-    log = _log(spark, folder)
-    topic_only = log.where(log.topic == S.LOG_TOPIC)
+    log = read_log(spark, folder)
+    topic_only = spread_for_parsing(log.where(log.topic == S.LOG_TOPIC))
+    use_utc(spark)
     return R.parse_readings(topic_only, S.subset(fields))
 
 
@@ -194,34 +198,34 @@ def commit_regressions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.log_bad_records(_log(spark, folder))
+    return Q.log_bad_records(_log(spark, folder, parse=True))
 
 
 def record_id_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.record_id_repeats(_log(spark, folder))
+    return Q.record_id_repeats(_log(spark, folder, parse=True))
 
 
 def unknown_keys_report(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.unknown_keys_report(_log(spark, folder))
+    return Q.unknown_keys_report(_log(spark, folder, parse=True))
 
 
 def mistyped_fields_report(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.mistyped_fields_report(_log(spark, folder))
+    return Q.mistyped_fields_report(_log(spark, folder, parse=True))
 
 
 def late_rows_dropped(spark: SparkSession, folder: str) -> DataFrame:
-    return L.late_rows_dropped(_log(spark, folder), SCHEDULE_START, SCHEDULE_RUNS, every=SCHEDULE_EVERY)
+    return L.late_rows_dropped(_log(spark, folder, parse=True), SCHEDULE_START, SCHEDULE_RUNS, every=SCHEDULE_EVERY)
 
 
 def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
-    return L.watermark_progress(_log(spark, folder), SCHEDULE_START, SCHEDULE_RUNS, every=SCHEDULE_EVERY)
+    return L.watermark_progress(_log(spark, folder, parse=True), SCHEDULE_START, SCHEDULE_RUNS, every=SCHEDULE_EVERY)
 
 
 # Device messages ------------------------------------------------------------
 
 
 def filter_topics(spark: SparkSession, folder: str) -> DataFrame:
-    return I.filter_topics(_messages(spark, folder), S.SUBSCRIPTION)
+    return I.filter_topics(_messages(spark, folder, parse=False), S.SUBSCRIPTION)
 
 
 def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,7 +242,7 @@ def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.duplicate_deliveries(_messages(spark, folder))
+    return Q.duplicate_deliveries(_messages(spark, folder, parse=False))
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,3 +35,21 @@ def stream_table(
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all task slots before CPU-heavy per-row
+    work (JSON parsing and validation).
+
+    A small table stored as one Parquet row group is scanned by one task;
+    when the input has fewer partitions than the session's default
+    parallelism its rows are redistributed round-robin.  Inputs that already
+    span enough partitions (any large table) are left as they are, so no
+    shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
