@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright import schema as S
 from millwright.functions.jsontext import decodes_as_json
+from millwright.operators.scan import running_extreme
 
 log = logging.getLogger("millwright.monitor")
 
@@ -187,21 +188,26 @@ def log_arrival_rate(log_df: DataFrame) -> DataFrame:
     )
 
 
-def commit_regressions(commits: DataFrame) -> DataFrame:
+def commit_regressions(commits: DataFrame, block_hours: int = 24) -> DataFrame:
     """Commits whose offset is below the largest offset committed strictly
     earlier by the same group on the same topic and partition.
 
-    One window per (group, topic, partition) over its commits; commits are a
-    small side table (one per many records), ordered by commit time.
+    The earlier maximum is a running maximum per (group, topic, partition)
+    in commit-time order, computed in time blocks so that a partition with
+    most of the commits is still spread over many tasks.
     """
-    at = F.unix_micros("committed_at")
-    earlier = (
-        Window.partitionBy("group_id", "topic", "partition")
-        .orderBy(at)
-        .rangeBetween(Window.unboundedPreceding, -1)
+    keys = ["group_id", "topic", "partition"]
+    stamped = commits.withColumn("_at", F.unix_micros("committed_at"))
+    scanned = running_extreme(
+        stamped,
+        "_at",
+        "committed_offset",
+        "previous_max",
+        "max",
+        inclusive=False,
+        block=block_hours * 3600 * 1_000_000,
+        partition_by=keys,
     )
-    return (
-        commits.withColumn("previous_max", F.max("committed_offset").over(earlier))
-        .where(F.col("committed_offset") < F.col("previous_max"))
-        .select("group_id", "topic", "partition", "committed_at", "committed_offset", "previous_max")
+    return scanned.where(F.col("committed_offset") < F.col("previous_max")).select(
+        "group_id", "topic", "partition", "committed_at", "committed_offset", "previous_max"
     )
