@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from millwright import schema as S
 from millwright.operators import metrics as M
+from millwright.operators import readings as R
 from millwright.operators.scan import running_extreme
 from millwright.session import checkpoint_root
 
@@ -118,12 +119,14 @@ def utc_epoch(moment: str) -> int:
     return int(dt.timestamp())
 
 
-def assign_runs(log_df: DataFrame, start: str, runs: int, every: str = "1 hour") -> DataFrame:
+def assign_runs(
+    log_df: DataFrame, start: str, runs: int, every: str = "1 hour", time_col: str = "timestamp"
+) -> DataFrame:
     """Add ``run`` (1..runs): the scheduled run that reads each record, by
     the record's log time.  Run k reads period k after ``start``; the first
     run also takes earlier records and the last one later records."""
     period = S.window_seconds(every)
-    index = F.floor((F.unix_seconds("timestamp") - F.lit(utc_epoch(start))) / F.lit(period)) + 1
+    index = F.floor((F.unix_seconds(time_col) - F.lit(utc_epoch(start))) / F.lit(period)) + 1
     return log_df.withColumn("run", F.least(F.greatest(index, F.lit(1)), F.lit(runs)).cast("int"))
 
 
@@ -165,21 +168,17 @@ def _timed_records(
 ) -> DataFrame:
     """Records of ``topic`` with their run, event time ``t`` and the typed
     fields the metrics read (measures zero-filled)."""
-    parsed = log_df.where(F.col("topic") == F.lit(topic)).select(
-        "partition",
-        "offset",
-        "timestamp",
-        F.from_json(F.col("value").cast("string"), S.subset(M_FIELDS)).alias("r"),
-    )
+    records = log_df.where(F.col("topic") == F.lit(topic)).withColumnRenamed("timestamp", "log_time")
+    typed = R.parse_readings(records, S.subset(M_FIELDS), keep=("partition", "offset", "log_time"))
     zero = {"temperature": "double", "vibration": "double", "power_consumption_kw": "double", "defect_count": "int"}
-    return assign_runs(parsed, start, runs, every).select(
+    return assign_runs(typed, start, runs, every, time_col="log_time").select(
         "partition",
         "offset",
         "run",
-        F.col("r.timestamp").alias("t"),
-        F.col("r.machine_id").alias("machine_id"),
-        F.col("r.location").alias("location"),
-        *[F.coalesce(F.col(f"r.{c}"), F.lit(0).cast(t)).alias(c) for c, t in zero.items()],
+        F.col(S.EVENT_TIME).alias("t"),
+        "machine_id",
+        "location",
+        *[F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in zero.items()],
     )
 
 

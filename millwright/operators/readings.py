@@ -19,7 +19,9 @@ from millwright import schema as S
 from millwright.functions.timecols import epoch_to_timestamp
 
 
-def parse_readings(df: DataFrame, schema: StructType = S.READING, value: str = "value") -> DataFrame:
+def parse_readings(
+    df: DataFrame, schema: StructType = S.READING, value: str = "value", keep: Iterable[str] = ()
+) -> DataFrame:
     """Bytes → string → typed struct → one column per schema field.
 
     The log metadata is dropped; a NULL or undecodable value gives a row of
@@ -27,7 +29,11 @@ def parse_readings(df: DataFrame, schema: StructType = S.READING, value: str = "
     JSON reader then skips the others.
     """
     parsed = F.from_json(F.col(value).cast("string"), schema)
-    return df.select(parsed.alias("r")).select("r.*")
+    # Expanded through a generator: a later filter on a parsed field (such as
+    # "has an event time") then stays above the parse instead of being pushed
+    # below it as a second JSON parse of every record.  A NULL struct still
+    # yields one row of NULLs.
+    return df.select(*[F.col(c) for c in keep], F.inline(F.array(parsed)))
 
 
 def with_event_time(df: DataFrame, source: str = S.EVENT_TIME, name: str = "event_time") -> DataFrame:
