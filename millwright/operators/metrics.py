@@ -144,9 +144,9 @@ def pending_windows(
     return metrics.where(F.col("window_end") > lateness_cutoff(readings, delay, event_time))
 
 
-def event_time_range(metrics: DataFrame, start: str, end: str) -> DataFrame:
-    """Metrics rows whose window lies inside ``[start, end]`` (UTC literals)."""
+def event_time_range(metrics: DataFrame, start_seconds: int, end_seconds: int) -> DataFrame:
+    """Metrics rows whose window lies inside ``[start, end]`` (epoch seconds)."""
     return metrics.where(
-        (F.col("window_start") >= F.to_timestamp(F.lit(start)))
-        & (F.col("window_end") <= F.to_timestamp(F.lit(end)))
+        (F.col("window_start") >= F.timestamp_seconds(F.lit(start_seconds)))
+        & (F.col("window_end") <= F.timestamp_seconds(F.lit(end_seconds)))
     )

@@ -145,17 +145,13 @@ def log_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Window metrics of one event-time range recomputed from the whole log
-    (no lateness cut).  :func:`millwright.plans.streams.replace_range`
+    (no lateness cut).  :func:`millwright.plans.streams.backfill_job` also
     writes such a result over the same range of a metrics table."""
     readings = _log_readings(spark, folder, S.METRIC_INPUTS)
     lo, hi = L.utc_epoch(BACKFILL_START), L.utc_epoch(BACKFILL_END)
     # Rows of windows inside [lo, hi] have lo <= t < hi: prune before the shuffle.
     inside = readings.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
-    metrics = M.metrics_from_readings(inside)
-    return metrics.where(
-        (F.col("window_start") >= F.timestamp_seconds(F.lit(lo)))
-        & (F.col("window_end") <= F.timestamp_seconds(F.lit(hi)))
-    )
+    return M.event_time_range(M.metrics_from_readings(inside), lo, hi)
 
 
 def topic_partitions(spark: SparkSession, folder: str) -> DataFrame:

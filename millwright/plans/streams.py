@@ -74,28 +74,26 @@ def metrics_job(
 
 def replace_range(spark: SparkSession, rows: DataFrame, table_folder: str, start: str, end: str) -> None:
     """Write recomputed metrics over ``[start, end]`` into a metrics table
-    stored by window date and hour (``window_day``, ``window_hour``),
+    stored by window day and hour (``window_day``, ``window_hour``),
     replacing the rows of that range instead of appending duplicates.
 
-    Only the date-hour partitions the range touches are rewritten (dynamic
+    Only the day-hour partitions the range touches are rewritten (dynamic
     partition overwrite); rows of those partitions outside the range are
-    kept.
+    kept.  The merged partitions are staged in a fresh folder first, as a
+    table cannot be overwritten while it is being read.
     """
     from millwright.operators.lateness import utc_epoch
 
     lo, hi = F.timestamp_seconds(F.lit(utc_epoch(start))), F.timestamp_seconds(F.lit(utc_epoch(end)))
-    day = F.to_date("window_start").alias("window_day")
-    hour = F.hour("window_start").alias("window_hour")
-    fresh = rows.select(*S.METRIC_COLUMNS, day, hour)
+    fresh = with_hour_partitions(rows)
     touched = fresh.select("window_day", "window_hour").distinct()
-    try:
+    merged = fresh
+    if _files(spark, table_folder):
         current = spark.read.parquet(table_folder)
         outside = current.join(touched, ["window_day", "window_hour"], "left_semi").where(
             ~((F.col("window_start") >= lo) & (F.col("window_end") <= hi))
         )
         merged = fresh.unionByName(outside.select(*fresh.columns))
-    except Exception:
-        merged = fresh
     staged = fresh_folder(spark, "replace-range")
     merged.write.mode("overwrite").partitionBy("window_day", "window_hour").parquet(staged)
     (
@@ -107,6 +105,36 @@ def replace_range(spark: SparkSession, rows: DataFrame, table_folder: str, start
     )
 
 
+def with_hour_partitions(metrics: DataFrame) -> DataFrame:
+    """Metrics rows with the ``window_day`` / ``window_hour`` columns a
+    metrics table is partitioned by (UTC)."""
+    return metrics.select(
+        *S.METRIC_COLUMNS,
+        F.to_date("window_start").alias("window_day"),
+        F.hour("window_start").alias("window_hour"),
+    )
+
+
+def backfill_job(
+    spark: SparkSession, log_folder: str, table_folder: str, start: str, end: str, topic: str = S.LOG_TOPIC
+) -> DataFrame:
+    """Recompute the metrics of ``[start, end]`` from the whole log (no
+    lateness cut) and replace that range in the metrics table; returns the
+    recomputed rows."""
+    from millwright.operators import metrics as M
+    from millwright.operators import readings as R
+    from millwright.operators.lateness import utc_epoch
+
+    use_utc(spark)
+    lo, hi = utc_epoch(start), utc_epoch(end)
+    log = read_log(spark, log_folder).where(F.col("topic") == F.lit(topic))
+    typed = R.parse_readings(log, S.subset(S.METRIC_INPUTS))
+    inside = typed.where((F.col(S.EVENT_TIME) >= lo) & (F.col(S.EVENT_TIME) < hi))
+    rows = M.event_time_range(M.metrics_from_readings(inside), lo, hi)
+    replace_range(spark, rows, table_folder, start, end)
+    return rows
+
+
 # Runs over stored tables ----------------------------------------------------
 
 
@@ -190,7 +218,7 @@ def detail_preview(spark: SparkSession, folder: str, rows: int = 3) -> DataFrame
             detail_stream(log), rows, "10 seconds", join_path(work, "checkpoint"), keep=shown, available_now=True
         )
     )
-    return spark.read.parquet(shown)
+    return spark.read.parquet(shown).drop("batch")
 
 
 def inspect_and_process(
