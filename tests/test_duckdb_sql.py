@@ -3,7 +3,7 @@
 import pytest
 
 from millwright.plans import batch
-from millwright.plans.reference_sql import BY_QUERY
+from millwright.plans.duckdb_sql import BY_QUERY
 from tests.frames import assert_same_rows, duck
 
 
