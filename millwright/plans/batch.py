@@ -248,6 +248,4 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 def device_clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted device messages, stamped, typed and cleaned (the detail path)."""
     validated = I.validate_payloads(I.filter_topics(_messages(spark, folder)))
-    stamped = I.stamp_envelope(I.accepted(validated))
-    typed = R.parse_readings(stamped, S.READING, value="record")
-    return R.clean_readings(typed)
+    return R.clean_readings(I.stamped_readings(I.accepted(validated)))

@@ -151,3 +151,12 @@ def test_duplicate_deliveries_rule(spark, data_root):
         key = (r.topic, bytes(r.payload))
         counts[key] = counts.get(key, 0) + 1
     assert got == {k: v for k, v in counts.items() if v >= 2}
+
+
+def test_stamped_readings_type_the_payload_as_sent(spark):
+    # Payloads made up for the test: an INT sent with a fraction part, and
+    # envelope keys the stamp must replace.
+    rows = [("machine/s", b'{"defect_count": 2.0, "runtime_hours": 3, "record_id": "old", "source_topic": "x"}')]
+    r = I.stamped_readings(_messages(spark, rows), id=F.lit("new-id"), now=F.lit(77)).first()
+    assert r.defect_count is None and r.runtime_hours == 3
+    assert (r.record_id, r.source_topic, r.processing_timestamp) == ("new-id", "machine/s", 77)
