@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millwright import schema as S
 from millwright.session import join_path
-from millwright.sources.tables import stream_table
+from millwright.sources.tables import broadcast_if_small, stream_table
 
 
 def read_log(spark: SparkSession, folder: str, name: str = "message_log") -> DataFrame:
@@ -69,8 +69,8 @@ def read_messages(
     if starting_offsets != "latest" or start_offsets_folder is None:
         raise ValueError("latest offsets on a folder log need start_offsets_folder")
     starts = _pinned_start_offsets(spark, source, table, topic, start_offsets_folder)
-    # One row per partition of the topic: bounded by the partition count.
-    joined = stream.join(F.broadcast(starts), ["topic", "partition"], "left")
+    # One row per partition of the topic; broadcast after checking its size.
+    joined = stream.join(broadcast_if_small(starts), ["topic", "partition"], "left")
     return joined.where(
         F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
     ).select(*S.LOG_COLUMNS)

@@ -53,3 +53,11 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= slots:
         return df
     return df.repartition(slots)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows
+    (counted first); otherwise unchanged, so the join shuffles instead."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
