@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright import schema as S
-from millwright.session import fresh_folder, join_path, use_utc
+from millwright.session import ensure_folder, fresh_folder, join_path, use_utc
 from millwright.sources.tables import stream_table
 from millwright.streaming.bridge import bridge_query
 from millwright.streaming.fanout import run_queries
-from millwright.plans.streams import metrics_job
+from millwright.plans.streams import metrics_job, metrics_schema
 
 log = logging.getLogger("millwright.pipeline")
 
@@ -77,7 +77,9 @@ def start_ingest(spark: SparkSession, config: PipelineConfig) -> StreamingQuery:
 
 
 def start_metrics(spark: SparkSession, config: PipelineConfig) -> StreamingQuery:
-    # The pipeline owns its log, so the metrics query reads it from the start.
+    # The pipeline owns its log, so the metrics query reads it from the start;
+    # the folder is created first so the query can watch it while empty.
+    ensure_folder(spark, join_path(config.log_folder, "message_log.parquet"))
     return metrics_job(
         spark,
         config.log_folder,
@@ -93,8 +95,12 @@ def start_metrics(spark: SparkSession, config: PipelineConfig) -> StreamingQuery
     )
 
 
-def run_pipeline(spark: SparkSession, config: PipelineConfig) -> DataFrame:
-    """Run both queries and return the metrics table afterwards."""
+def run_pipeline(spark: SparkSession, config: PipelineConfig, run_for: float | None = None) -> DataFrame:
+    """Run both queries and return the metrics table afterwards.
+
+    Continuous runs last until either query stops or fails (then both are
+    stopped), or for ``run_for`` seconds when given.
+    """
     use_utc(spark)
     if config.available_now:
         run_queries([start_ingest(spark, config)], until="all")
@@ -102,8 +108,8 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig) -> DataFrame:
     else:
         ingest = start_ingest(spark, config)
         metrics = start_metrics(spark, config)
-        run_queries([ingest, metrics], until="any")
-    return spark.read.parquet(config.metrics_folder)
+        run_queries([ingest, metrics], until="any", timeout=run_for)
+    return spark.read.schema(metrics_schema()).parquet(config.metrics_folder)
 
 
 def device_to_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -245,11 +245,12 @@ def inspect_and_process(
     _run(query)
     added = [f for f in _files(spark, sink) if f not in before]
     if not added:
-        return spark.createDataFrame([], _metrics_schema())
-    return spark.read.schema(_metrics_schema()).parquet(*added)
+        return spark.createDataFrame([], metrics_schema())
+    return spark.read.schema(metrics_schema()).parquet(*added)
 
 
-def _metrics_schema():
+def metrics_schema():
+    """Schema of the metrics table."""
     from pyspark.sql import types as T
 
     fields = []

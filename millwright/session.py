@@ -61,3 +61,12 @@ def join_path(base: str, *parts: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return join_path(folder, f"{name}.parquet")
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) on whatever file system it names, so a
+    file stream can watch it before anything has been written there."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hadoop_path)

@@ -19,7 +19,8 @@ from millwright.sources.tables import broadcast_if_small, stream_table
 
 def read_log(spark: SparkSession, folder: str, name: str = "message_log") -> DataFrame:
     """Batch read of a stored log table (one row per record)."""
-    return spark.read.parquet(join_path(folder, f"{name}.parquet")).select(*S.LOG_COLUMNS)
+    path = join_path(folder, f"{name}.parquet")
+    return spark.read.option("recursiveFileLookup", "true").parquet(path).select(*S.LOG_COLUMNS)
 
 
 def kafka_options(
@@ -136,7 +137,7 @@ def write_messages(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         records = log_records(batch, topic, batch_id, partitions)
-        records.write.mode("overwrite").parquet(join_path(sink, "message_log.parquet", f"batch={batch_id}"))
+        records.write.mode("overwrite").parquet(join_path(sink, "message_log.parquet", f"batch-{batch_id:08d}"))
 
     return writer.foreachBatch(land).start()
 

@@ -34,7 +34,8 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return reader.parquet(path)
+    # A growing folder may hold files in sub-folders (one per write).
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:

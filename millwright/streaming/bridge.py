@@ -41,7 +41,7 @@ def bridge_query(
             stamped = I.stamp_envelope(I.accepted(validated))
             records = I.records_for_log(stamped)
             out = log_records(records, topic, batch_id, partitions)
-            out.write.mode("overwrite").parquet(join_path(log_folder, "message_log.parquet", f"batch={batch_id}"))
+            out.write.mode("overwrite").parquet(join_path(log_folder, "message_log.parquet", f"batch-{batch_id:08d}"))
             quarantine = join_path(quarantine_folder, f"batch={batch_id}")
             I.rejected(validated).write.mode("overwrite").parquet(quarantine)
         finally:

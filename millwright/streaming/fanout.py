@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -39,13 +40,12 @@ def run_queries(queries: Sequence[StreamingQuery], until: str = "any", timeout:
             for q in queries:
                 q.awaitTermination(timeout) if timeout else q.awaitTermination()
         else:
-            spark = queries[0].sparkSession if queries else None
-            if spark is not None:
-                spark.streams.resetTerminated()
-                if timeout:
-                    spark.streams.awaitAnyTermination(timeout)
-                else:
-                    spark.streams.awaitAnyTermination()
+            # Wait on these queries only (not every query of the session).
+            deadline = None if timeout is None else time.monotonic() + timeout
+            while all(q.isActive for q in queries):
+                if deadline is not None and time.monotonic() >= deadline:
+                    break
+                queries[0].awaitTermination(1)
     except BaseException as exc:
         error = exc
     finally:

@@ -70,3 +70,18 @@ def test_pipeline_is_finalized_metrics_of_accepted_messages(spark, folder):
     typed = R.parse_readings(batch.stamp_envelope(spark, folder), S.subset(S.METRIC_INPUTS), value="record")
     expected = M.finalized_metrics(M.metrics_from_readings(typed), typed)
     assert_same_rows(result.collect(), expected.collect(), "device_to_metrics")
+
+
+def test_pipeline_runs_continuously_and_stops_together(spark, data_root, tmp_path):
+    config = pipeline.PipelineConfig(
+        device_folder=f"{data_root}/odd",
+        work_folder=str(tmp_path / "work"),
+        available_now=False,
+        ingest_every="1 second",
+        metrics_every="2 seconds",
+    )
+    result = pipeline.run_pipeline(spark, config, run_for=45)
+    assert not spark.streams.active
+    assert result.columns == list(S.METRIC_COLUMNS)
+    records = read_log(spark, config.log_folder)
+    assert records.count() == batch.stamp_envelope(spark, f"{data_root}/odd").count()
