@@ -69,7 +69,7 @@ def reject_reason(raw: Column, null_reason: bool = False) -> Column:
 
 def object_variant(text: Column) -> Column:
     """The JSON object in ``text`` as MAP<STRING, VARIANT> (last duplicate key
-    wins); NULL when the text is not exactly one object.
+    wins); NULL when the text is not valid UTF-8 holding exactly one object.
 
     Two parses per value: the object-wrapped parse doubles as the source of
     the object itself, so the text is not parsed a third time.
@@ -77,7 +77,7 @@ def object_variant(text: Column) -> Column:
     wrapped = _wrapped_object(text)
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     inner = F.try_variant_get(wrapped, "$.v", "variant")
-    ok = wrapped.isNotNull() & in_array.isNotNull() & json_kind_is_object(text)
+    ok = F.is_valid_utf8(text) & wrapped.isNotNull() & in_array.isNotNull() & json_kind_is_object(text)
     return F.when(ok, inner.cast("map<string,variant>"))
 
 

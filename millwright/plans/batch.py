@@ -229,8 +229,10 @@ def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stamp_envelope(spark: SparkSession, folder: str) -> DataFrame:
-    validated = I.validate_payloads(I.filter_topics(_messages(spark, folder)))
-    return I.stamp_envelope(I.accepted(validated))
+    checked = I.checked_and_stamped(I.filter_topics(_messages(spark, folder)))
+    return checked.where(F.col("reject_reason").isNull()).select(
+        "topic", "record", "record_id", "processing_timestamp"
+    )
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:

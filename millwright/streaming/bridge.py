@@ -4,6 +4,7 @@ quarantine of rejected messages out."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright import schema as S
@@ -36,16 +37,15 @@ def bridge_query(
     allow_duplicate_keys(messages.sparkSession)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        validated = I.validate_payloads(I.filter_topics(batch, pattern)).persist()
+        checked = I.checked_and_stamped(I.filter_topics(batch, pattern)).persist()
         try:
-            stamped = I.stamp_envelope(I.accepted(validated))
-            records = I.records_for_log(stamped)
-            out = log_records(records, topic, batch_id, partitions)
+            accepted = checked.where(F.col("reject_reason").isNull())
+            out = log_records(I.records_for_log(accepted), topic, batch_id, partitions)
             out.write.mode("overwrite").parquet(join_path(log_folder, "message_log.parquet", f"batch-{batch_id:08d}"))
-            quarantine = join_path(quarantine_folder, f"batch={batch_id}")
-            I.rejected(validated).write.mode("overwrite").parquet(quarantine)
+            rejected = checked.where(F.col("reject_reason").isNotNull()).select(*batch.columns, "reject_reason")
+            rejected.write.mode("overwrite").parquet(join_path(quarantine_folder, f"batch-{batch_id:08d}"))
         finally:
-            validated.unpersist()
+            checked.unpersist()
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
     if trigger:

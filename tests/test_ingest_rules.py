@@ -160,3 +160,15 @@ def test_stamped_readings_type_the_payload_as_sent(spark):
     r = I.stamped_readings(_messages(spark, rows), id=F.lit("new-id"), now=F.lit(77)).first()
     assert r.defect_count is None and r.runtime_hours == 3
     assert (r.record_id, r.source_topic, r.processing_timestamp) == ("new-id", "machine/s", 77)
+
+
+def test_checked_and_stamped_agrees_with_separate_steps(spark, data_root):
+    messages = spark.read.parquet(f"{data_root}/odd/device_messages.parquet")
+    checked = I.checked_and_stamped(messages, id=F.lit("x"), now=F.lit(1))
+    reasons = [(bytes(r.payload), r.reject_reason) for r in checked.collect()]
+    assert reasons == [(bytes(r.payload), r.reject_reason) for r in I.validate_payloads(messages).collect()]
+    assert checked.where(F.col("reject_reason").isNull() & F.col("record").isNull()).count() == 0
+    assert checked.where(F.col("reject_reason").isNotNull() & F.col("record").isNotNull()).count() == 0
+    accepted = checked.where(F.col("reject_reason").isNull()).select("topic", "record")
+    separate = I.stamp_envelope(I.accepted(I.validate_payloads(messages)), id=F.lit("x"), now=F.lit(1))
+    assert sorted(map(tuple, accepted.collect())) == sorted((r.topic, r.record) for r in separate.collect())
