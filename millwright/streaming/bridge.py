@@ -12,6 +12,7 @@ from millwright.functions.jsontext import allow_duplicate_keys
 from millwright.operators import ingest as I
 from millwright.session import join_path
 from millwright.sources.log import log_records
+from millwright.sources.tables import spread_for_parsing
 
 
 def bridge_query(
@@ -37,7 +38,8 @@ def bridge_query(
     allow_duplicate_keys(messages.sparkSession)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        checked = I.checked_and_stamped(I.filter_topics(batch, pattern)).persist()
+        spread = spread_for_parsing(I.filter_topics(batch, pattern))
+        checked = I.checked_and_stamped(spread).persist()
         try:
             accepted = checked.where(F.col("reject_reason").isNull())
             out = log_records(I.records_for_log(accepted), topic, batch_id, partitions)
