@@ -176,33 +176,62 @@ def append_log_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_log(spark, log_folder).select("topic", "key", "value", "partition", "offset")
 
 
-def detail_and_metrics_fan_out(spark: SparkSession, folder: str, until: str = "all") -> DataFrame:
-    """One log stream feeding a detail sink (every 10 s) and the metrics
-    sink (every minute, checkpointed), run until both have processed the
-    stored log; returns the detail sink's rows."""
+def fan_out_job(
+    spark: SparkSession,
+    log_source: str,
+    detail_sink: str,
+    metrics_sink: str,
+    checkpoint: str,
+    *,
+    source_format: str = "parquet",
+    starting_offsets: str = "latest",
+    detail_every: str = "10 seconds",
+    metrics_every: str = "1 minute",
+    available_now: bool = False,
+    topic: str = S.LOG_TOPIC,
+) -> list[StreamingQuery]:
+    """One cleaned log stream feeding the detail sink (every ``detail_every``)
+    and the metrics sink (every ``metrics_every``), each query with its own
+    checkpoint.  Wait on the returned queries with
+    :func:`millwright.streaming.fanout.run_queries`, which stops them all
+    when one ends."""
     use_utc(spark)
-    work = fresh_folder(spark, "fan-out")
-    log = read_messages(spark, folder, S.LOG_TOPIC, "earliest")
-    detail_sink, metrics_sink = join_path(work, "detail"), join_path(work, "metrics")
+    log = read_messages(
+        spark, log_source, topic, starting_offsets, format=source_format,
+        start_offsets_folder=join_path(checkpoint, "start"),
+    )
 
     def detail(stream: DataFrame) -> StreamingQuery:
-        return (
+        writer = (
             detail_stream(stream)
             .writeStream.outputMode("append")
-            .option("checkpointLocation", join_path(work, "checkpoint-detail"))
-            .trigger(availableNow=True)
+            .option("checkpointLocation", join_path(checkpoint, "detail"))
             .format("parquet")
             .option("path", detail_sink)
-            .start()
         )
+        trigger = {"availableNow": True} if available_now else {"processingTime": detail_every}
+        return writer.trigger(**trigger).start()
 
     def metrics(stream: DataFrame) -> StreamingQuery:
         inputs = metric_inputs_from_log(stream)
         return write_metrics(
-            finalized_stream(inputs), metrics_sink, join_path(work, "checkpoint-metrics"), available_now=True
+            finalized_stream(inputs), metrics_sink, join_path(checkpoint, "metrics"),
+            metrics_every, available_now=available_now,
         )
 
-    run_queries(fan_out(log, [detail, metrics]), until=until)
+    return fan_out(log, [detail, metrics])
+
+
+def detail_and_metrics_fan_out(spark: SparkSession, folder: str) -> DataFrame:
+    """The fan-out over the stored log, run until both sinks have processed
+    it; returns the detail sink's rows."""
+    work = fresh_folder(spark, "fan-out")
+    detail_sink, metrics_sink = join_path(work, "detail"), join_path(work, "metrics")
+    queries = fan_out_job(
+        spark, folder, detail_sink, metrics_sink, join_path(work, "checkpoint"),
+        starting_offsets="earliest", available_now=True,
+    )
+    run_queries(queries, until="all")
     return spark.read.parquet(detail_sink)
 
 
