@@ -109,14 +109,22 @@ def sample_messages(
 def first_decodable(sample: DataFrame) -> DataFrame:
     """From the sample's lowest partition only, the first record (by offset)
     whose value is UTF-8 text holding one JSON value of any kind.  Zero or one
-    row: ``partition, offset, value`` (as text)."""
-    lowest = sample.agg(F.min("partition")).scalar()
-    return (
-        sample.where(F.col("partition") == lowest)
-        .where(decodes_as_json(F.col("value")))
-        .orderBy("offset")
-        .limit(1)
-        .select("partition", "offset", F.col("value").cast("string").alias("value"))
+    row: ``partition, offset, value`` (as text).
+
+    One aggregate over the sample: the first decodable record in (partition,
+    offset) order is the answer when it lies in the lowest partition;
+    otherwise that partition has none and later partitions are not tried.
+    """
+    decodable = decodes_as_json(F.col("value"))
+    position = F.struct("partition", "offset")
+    found = sample.agg(
+        F.min("partition").alias("lowest"),
+        F.min_by(F.struct("partition", "offset", "value"), F.when(decodable, position)).alias("first"),
+    )
+    return found.where(F.col("first.partition") == F.col("lowest")).select(
+        F.col("first.partition").alias("partition"),
+        F.col("first.offset").alias("offset"),
+        F.col("first.value").cast("string").alias("value"),
     )
 
 
