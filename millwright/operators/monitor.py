@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from millwright import schema as S
 from millwright.functions.jsontext import decodes_as_json
 from millwright.operators.scan import running_extreme
+from millwright.session import checkpoint_root
 
 log = logging.getLogger("millwright.monitor")
 
@@ -137,11 +138,20 @@ def topic_monitor(
 ) -> dict[str, DataFrame]:
     """The scheduled inspection: topic set, end offsets of ``topic``, a
     sample of unread records from ``group``'s commits and the first decodable
-    sampled record.  Each part is logged; a missing topic is not an error.
-    Returns the parts by name, ``end_offsets`` being the main result."""
-    topics = log_df.select("topic").distinct()
-    ends = end_offsets(log_df, topic)
-    sample = sample_messages(log_df, topic, n, group_start_offsets(commits, group, topic))
+    sampled record.  Each part is logged; a missing topic is not an error,
+    while client errors propagate and fail the run.  Returns the parts by
+    name, ``end_offsets`` being the main result.
+
+    The log is scanned twice: once for the per-partition end offsets (one
+    row per topic partition, checkpointed and reused for the topic set) and
+    once for the sample (at most ``n`` rows, checkpointed and reused for the
+    first decodable record).
+    """
+    checkpoint_root(log_df.sparkSession)
+    summary = all_end_offsets(log_df).checkpoint(eager=True)
+    topics = summary.select("topic").distinct()
+    ends = summary.where(F.col("topic") == F.lit(topic))
+    sample = sample_messages(log_df, topic, n, group_start_offsets(commits, group, topic)).checkpoint(eager=True)
     first = first_decodable(sample)
     log.info("log topics: %s", sorted(r.topic for r in topics.collect()))
     log.info("end offsets of %s: %s", topic, [tuple(r) for r in ends.collect()])
