@@ -23,6 +23,33 @@ def read_log(spark: SparkSession, folder: str, name: str = "message_log") -> Dat
     return spark.read.option("recursiveFileLookup", "true").parquet(path).select(*S.LOG_COLUMNS)
 
 
+def kafka_batch_options(
+    bootstrap_servers: str,
+    topics: str = ".*",
+    starting_offsets: str = "earliest",
+    ending_offsets: str = "latest",
+    **extra: str,
+) -> dict[str, str]:
+    """Options of Spark's Kafka batch source over the topics matching the
+    ``topics`` pattern, between two offset specs (``earliest``, ``latest``
+    or per-partition JSON such as ``{"machine-data": {"0": 42}}``)."""
+    opts = {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribePattern": topics,
+        "startingOffsets": starting_offsets,
+        "endingOffsets": ending_offsets,
+    }
+    opts.update(extra)
+    return opts
+
+
+def read_log_kafka(spark: SparkSession, bootstrap_servers: str, topics: str = ".*", **options: str) -> DataFrame:
+    """Batch read of the log straight from Kafka (the log frame), for the
+    inspection reports; needs Spark's Kafka connector on the classpath."""
+    opts = kafka_batch_options(bootstrap_servers, topics, **options)
+    return spark.read.format("kafka").options(**opts).load().select(*S.LOG_COLUMNS)
+
+
 def kafka_options(
     bootstrap_servers: str, topic: str, starting_offsets: str = "latest", **extra: str
 ) -> dict[str, str]:

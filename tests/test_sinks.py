@@ -43,3 +43,53 @@ def test_connector_options():
     assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "machine-data", "startingOffsets": "latest"}
     bq = bigquery_options(S.METRICS_TABLE, "my-project", "staging")
     assert bq == {"table": "my-project.machine_sensor_data.aggregated_metrics", "temporaryGcsBucket": "staging"}
+
+
+def test_kafka_batch_options():
+    from millwright.sources.log import kafka_batch_options
+
+    opts = kafka_batch_options("b:9092", "machine-.*", ending_offsets='{"machine-data": {"0": 42}}')
+    assert opts["subscribePattern"] == "machine-.*" and opts["startingOffsets"] == "earliest"
+    assert opts["endingOffsets"] == '{"machine-data": {"0": 42}}'
+
+
+def _metrics_source(spark, data_root):
+    from millwright.sources.tables import stream_table
+    from millwright.streaming.metrics import finalized_stream, metric_inputs
+
+    readings = stream_table(spark, f"{data_root}/odd", "readings", S.READING)
+    return finalized_stream(metric_inputs(readings))
+
+
+def test_metrics_to_catalog_table(spark, data_root, tmp_path):
+    from millwright.sources.sinks import write_metrics
+    from millwright.streaming.fanout import run_queries
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS machine_sensor_data")
+    query = write_metrics(
+        _metrics_source(spark, data_root), "", str(tmp_path / "cp"), format="table",
+        table="machine_sensor_data.metrics_test", available_now=True,
+    )
+    run_queries([query], until="all")
+    table = spark.table("machine_sensor_data.metrics_test")
+    assert table.columns == list(S.METRIC_COLUMNS)
+    assert_same_rows(table.collect(), batch.finalized_metrics(spark, f"{data_root}/odd").collect(), "table sink")
+
+
+def test_metrics_with_rocksdb_state(spark, data_root, tmp_path):
+    from millwright.sources.sinks import write_metrics
+    from millwright.streaming.fanout import run_queries
+    from millwright.streaming.metrics import ROCKSDB
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, ROCKSDB)
+    try:
+        query = write_metrics(
+            _metrics_source(spark, data_root), str(tmp_path / "out"), str(tmp_path / "cp"), available_now=True
+        )
+        run_queries([query], until="all")
+    finally:
+        spark.conf.set(key, previous)
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert_same_rows(got.collect(), batch.finalized_metrics(spark, f"{data_root}/odd").collect(), "rocksdb")
