@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from millwright import schema as S
 
 
-def _measure_aggregates() -> list[Column]:
+def default_measures() -> list[Column]:
+    """The seven window measures: mean and peak temperature and vibration,
+    mean power, total defects and the row count."""
     return [
         F.avg("temperature").alias("avg_temperature"),
         F.max("temperature").alias("max_temperature"),
@@ -54,26 +56,29 @@ def window_metrics(
     size: str = S.WINDOW,
     keys: Sequence[str] = S.GROUP_KEYS,
     event_time: str = S.CLEAN_EVENT_TIME,
+    measures: Sequence[Column] | None = None,
 ) -> DataFrame:
-    """Group clean readings by tumbling window and keys; seven measures.
+    """Group clean readings by tumbling window and keys; compute ``measures``
+    (aliased aggregate columns; :func:`default_measures` by default).
 
     ``df`` holds clean (zero-filled) readings with a TIMESTAMP event time; it
     may be a batch or a streaming DataFrame (with a watermark for append
     output).  The result keeps Spark's ``window`` struct; see
     :func:`flatten_window`.
     """
-    return df.groupBy(F.window(F.col(event_time), size).alias("window"), *[F.col(k) for k in keys]).agg(
-        *_measure_aggregates()
-    )
+    aggs = list(measures) if measures is not None else default_measures()
+    return df.groupBy(F.window(F.col(event_time), size).alias("window"), *[F.col(k) for k in keys]).agg(*aggs)
 
 
 def flatten_window(df: DataFrame, keys: Sequence[str] = S.GROUP_KEYS) -> DataFrame:
-    """``window_start``, ``window_end``, the keys, then the measures."""
+    """``window_start``, ``window_end``, the keys, then the measures (every
+    other column, in order)."""
+    rest = [c for c in df.columns if c != "window" and c not in keys]
     return df.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         *[F.col(k) for k in keys],
-        *[F.col(c) for c in MEASURE_COLUMNS],
+        *[F.col(c) for c in rest],
     )
 
 
@@ -109,7 +114,7 @@ def metrics_from_readings(
     grouped = (
         inputs.where(F.col(event_time).isNotNull())
         .groupBy(start, *[F.col(k) for k in keys])
-        .agg(*_measure_aggregates())
+        .agg(*default_measures())
     )
     return grouped.select(
         F.timestamp_seconds(F.col("ws")).alias("window_start"),

@@ -128,3 +128,13 @@ def test_encode_round_trip_keeps_nulls(spark, data_root):
     from tests.frames import assert_same_rows
 
     assert_same_rows(back, readings.collect(), "encode")
+
+
+def test_window_metrics_with_own_measures(spark):
+    readings = _golden(spark).withColumn(S.CLEAN_EVENT_TIME, F.timestamp_seconds("timestamp"))
+    inputs = M.zero_filled_inputs(readings)
+    own = [F.min("temperature").alias("min_temperature"), F.count(F.lit(1)).alias("n")]
+    rows = M.flatten_window(M.window_metrics(inputs, measures=own)).collect()
+    assert rows[0].asDict().keys() == {"window_start", "window_end", "machine_id", "location", "min_temperature", "n"}
+    got = {(r.window_start.minute, r.machine_id, r.location): (r.min_temperature, r.n) for r in rows}
+    assert got[(0, "M-1", "Factory A")] == (0.0, 2) and got[(0, "M-1", "Factory B")] == (-5.0, 2)
