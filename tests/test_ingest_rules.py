@@ -172,3 +172,30 @@ def test_checked_and_stamped_agrees_with_separate_steps(spark, data_root):
     accepted = checked.where(F.col("reject_reason").isNull()).select("topic", "record")
     separate = I.stamp_envelope(I.accepted(I.validate_payloads(messages)), id=F.lit("x"), now=F.lit(1))
     assert sorted(map(tuple, accepted.collect())) == sorted((r.topic, r.record) for r in separate.collect())
+
+
+def test_stamped_record_keeps_payload_text_when_it_can(spark):
+    # Payloads made up for the test, one per way of building the record.
+    rows = [
+        ("machine/s", b'{"defect_count": 2.0, "temperature": 1.50}'),
+        ("machine/s", b'{\n  "a": [1, {"b": null}]\n}\n'),
+        ("machine/s", b"{}"),
+        ("machine/s", b'{"a": 1, "a": 2}'),
+        ("machine/s", b'{"record_id": "old", "x": 2.0}'),
+    ]
+    stamped = I.stamp_envelope(_messages(spark, rows), id=F.lit("id-1"), now=F.lit(9)).collect()
+    records = [r.record for r in stamped]
+    envelope = {"record_id": "id-1", "source_topic": "machine/s", "processing_timestamp": 9}
+    assert records[0].startswith('{"defect_count": 2.0, "temperature": 1.50')
+    assert records[1].startswith('{\n  "a": [1, {"b": null}]\n')
+    for payload, record in zip([p for _, p in rows], records):
+        parsed = json.loads(record)
+        expected = json.loads(payload)
+        expected.update(envelope)
+        assert parsed == expected
+    assert records[3].count('"a"') == 1 and records[4].count('"record_id"') == 1
+    typed = spark.createDataFrame([(records[0],)], "value string")
+    from millwright.operators.readings import parse_readings
+
+    row = parse_readings(typed).first()
+    assert row.defect_count is None and row.temperature == 1.5
