@@ -239,6 +239,12 @@ def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
     return I.encode_messages(_readings(spark, folder).select(*S.READING_FIELDS))
 
 
+def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The bridge's side output: messages on subscribed topics whose payload
+    is rejected, with the reason, kept for inspection or replay."""
+    return I.rejected(I.validate_payloads(I.filter_topics(_messages(spark, folder))))
+
+
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return Q.duplicate_deliveries(_messages(spark, folder, parse=False))
 

@@ -199,3 +199,16 @@ def test_stamped_record_keeps_payload_text_when_it_can(spark):
 
     row = parse_readings(typed).first()
     assert row.defect_count is None and row.temperature == 1.5
+
+
+def test_quarantined_messages(spark, data_root):
+    from millwright.plans import batch
+
+    got = sorted((r.topic, bytes(r.payload), r.reject_reason) for r in batch.quarantined_messages(spark, f"{data_root}/odd").collect())
+    messages = spark.read.parquet(f"{data_root}/odd/device_messages.parquet").collect()
+    expected = sorted(
+        (r.topic, bytes(r.payload), P.reject_reason(bytes(r.payload)))
+        for r in messages
+        if (r.topic == "machine" or r.topic.startswith("machine/")) and P.reject_reason(bytes(r.payload))
+    )
+    assert got == expected and got
