@@ -85,3 +85,22 @@ def test_pipeline_runs_continuously_and_stops_together(spark, data_root, tmp_pat
     assert result.columns == list(S.METRIC_COLUMNS)
     records = read_log(spark, config.log_folder)
     assert records.count() == batch.stamp_envelope(spark, f"{data_root}/odd").count()
+
+
+def test_console_preview_runs(spark, folder, tmp_path):
+    from millwright.sources.log import read_messages
+    from millwright.sources.sinks import preview_stream
+    from millwright.streaming.detail import detail_stream
+    from millwright.streaming.fanout import run_queries
+
+    log = read_messages(spark, folder, S.LOG_TOPIC, "earliest")
+    query = preview_stream(detail_stream(log), 3, "10 seconds", str(tmp_path / "cp"), available_now=True)
+    run_queries([query], until="all")
+    assert query.exception() is None
+    assert query.lastProgress["numInputRows"] > 0
+
+
+def test_preview_keeps_first_rows_of_each_batch(spark, folder):
+    shown = streams.detail_preview(spark, folder)
+    assert shown.count() == 3
+    assert shown.columns == list(R.CLEAN_ORDER)
