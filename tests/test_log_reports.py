@@ -6,7 +6,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from millwright import schema as S
 from millwright.operators import monitor as O
 from millwright.operators import quality as Q
 from tests import pymodels as P

@@ -6,7 +6,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from millwright import schema as S
 from millwright.streaming.fanout import fan_out, run_queries
 from millwright.streaming.metrics import finalized_stream, metric_inputs
 
