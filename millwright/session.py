@@ -27,7 +27,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            # The session names the shared folder; make DataFrame.checkpoint use it.
+            spark.sparkContext.setCheckpointDir(configured)
+            root = spark.sparkContext.getCheckpointDir() or configured
     if not root:
         root = tempfile.mkdtemp(prefix="millwright-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
