@@ -29,7 +29,9 @@ log = logging.getLogger("millwright.pipeline")
 
 @dataclass
 class PipelineConfig:
-    """Where the pipeline reads, writes and keeps its checkpoints."""
+    """Where the pipeline reads, writes and keeps its checkpoints.  With
+    ``kafka_servers`` the log is the Kafka topic ``log_topic``; otherwise it
+    is a Parquet folder under ``work_folder``."""
 
     device_folder: str
     work_folder: str
@@ -44,6 +46,7 @@ class PipelineConfig:
     window: str = S.WINDOW
     lateness: str = S.LATENESS
     sink_options: dict = field(default_factory=dict)
+    kafka_servers: str | None = None
 
     @property
     def log_folder(self) -> str:
@@ -73,18 +76,14 @@ def start_ingest(spark: SparkSession, config: PipelineConfig) -> StreamingQuery:
         topic=config.log_topic,
         partitions=config.log_partitions,
         trigger=trigger,
+        log_format="kafka" if config.kafka_servers else "parquet",
+        kafka_servers=config.kafka_servers,
     )
 
 
 def start_metrics(spark: SparkSession, config: PipelineConfig) -> StreamingQuery:
-    # The pipeline owns its log, so the metrics query reads it from the start;
-    # the folder is created first so the query can watch it while empty.
-    ensure_folder(spark, join_path(config.log_folder, "message_log.parquet"))
-    return metrics_job(
-        spark,
-        config.log_folder,
-        config.metrics_folder,
-        config.checkpoint("metrics"),
+    # The pipeline owns its log, so the metrics query reads it from the start.
+    common = dict(
         starting_offsets="earliest",
         every=config.metrics_every,
         available_now=config.available_now,
@@ -93,6 +92,14 @@ def start_metrics(spark: SparkSession, config: PipelineConfig) -> StreamingQuery
         delay=config.lateness,
         **config.sink_options,
     )
+    checkpoint = config.checkpoint("metrics")
+    if config.kafka_servers:
+        return metrics_job(
+            spark, config.kafka_servers, config.metrics_folder, checkpoint, source_format="kafka", **common
+        )
+    # A folder log is created first so the query can watch it while empty.
+    ensure_folder(spark, join_path(config.log_folder, "message_log.parquet"))
+    return metrics_job(spark, config.log_folder, config.metrics_folder, checkpoint, **common)
 
 
 def run_pipeline(spark: SparkSession, config: PipelineConfig, run_for: float | None = None) -> DataFrame:

@@ -25,6 +25,8 @@ def bridge_query(
     topic: str = S.LOG_TOPIC,
     partitions: int = 8,
     trigger: dict | None = None,
+    log_format: str = "parquet",
+    kafka_servers: str | None = None,
 ) -> StreamingQuery:
     """Filter, validate and stamp device messages; append accepted ones as
     keyless records of ``topic`` to the log folder and rejected ones, with
@@ -33,17 +35,29 @@ def bridge_query(
     Each micro-batch is stamped once (ids and times are then fixed for both
     outputs) and written to folders named by batch id, which a replay of
     the batch after a failure overwrites: no message is skipped or written
-    twice across restarts.
+    twice across restarts.  With ``log_format="kafka"`` the records go to
+    ``topic`` on ``kafka_servers`` instead (Kafka's own partitioning and
+    offsets; a replayed batch may then repeat records, as Kafka writes are
+    at least once).
     """
+    if log_format == "kafka" and not kafka_servers:
+        raise ValueError("a Kafka log needs kafka_servers")
     allow_duplicate_keys(messages.sparkSession)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         spread = spread_for_parsing(I.filter_topics(batch, pattern))
         checked = I.checked_and_stamped(spread).persist()
         try:
-            accepted = checked.where(F.col("reject_reason").isNull())
-            out = log_records(I.records_for_log(accepted), topic, batch_id, partitions)
-            out.write.mode("overwrite").parquet(join_path(log_folder, "message_log.parquet", f"batch-{batch_id:08d}"))
+            accepted = I.records_for_log(checked.where(F.col("reject_reason").isNull()))
+            if log_format == "kafka":
+                accepted.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option(
+                    "topic", topic
+                ).save()
+            else:
+                out = log_records(accepted, topic, batch_id, partitions)
+                out.write.mode("overwrite").parquet(
+                    join_path(log_folder, "message_log.parquet", f"batch-{batch_id:08d}")
+                )
             rejected = checked.where(F.col("reject_reason").isNotNull()).select(*batch.columns, "reject_reason")
             rejected.write.mode("overwrite").parquet(join_path(quarantine_folder, f"batch-{batch_id:08d}"))
         finally:
