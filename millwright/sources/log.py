@@ -125,11 +125,6 @@ def _pinned_start_offsets(
     return spark.read.parquet(marker)
 
 
-def encode_for_log(df: DataFrame) -> DataFrame:
-    """Keyless records: a NULL ``key`` beside the encoded ``value``."""
-    return df.select(F.lit(None).cast("binary").alias("key"), F.col("value"))
-
-
 def write_messages(
     df: DataFrame,
     sink: str,
