@@ -2,15 +2,19 @@
 stream and its preview, the bridge into the log, and running several sinks
 off one source."""
 
-from millwright.streaming.metrics import bound_lateness, finalized_stream, resume_metrics
-from millwright.streaming.detail import detail_stream
+from millwright.streaming.bridge import bridge_query
+from millwright.streaming.detail import detail_stream, preview
 from millwright.streaming.fanout import fan_out, run_queries
+from millwright.streaming.metrics import bound_lateness, finalized_stream, resume_metrics, use_rocksdb_state
 
 __all__ = [
     "bound_lateness",
+    "bridge_query",
     "detail_stream",
     "fan_out",
     "finalized_stream",
+    "preview",
     "resume_metrics",
     "run_queries",
+    "use_rocksdb_state",
 ]
