@@ -45,11 +45,15 @@ def metrics_job(
     topic: str = S.LOG_TOPIC,
     size: str = S.WINDOW,
     delay: str = S.LATENESS,
+    max_per_trigger: int | None = None,
     **sink_options,
 ) -> StreamingQuery:
     """Log topic → typed metric inputs → lateness-bounded window metrics →
     append to the metrics table, checkpointed.  On a first run (no
-    checkpoint) reading starts at the end of the log by default."""
+    checkpoint) reading starts at the end of the log by default.
+    ``max_per_trigger`` bounds a micro-batch (offsets for Kafka, files for a
+    folder log); note that where batches end changes which late rows the
+    watermark drops."""
     use_utc(spark)
     log = read_messages(
         spark,
@@ -58,6 +62,8 @@ def metrics_job(
         starting_offsets,
         format=source_format,
         start_offsets_folder=join_path(checkpoint, "start"),
+        max_files_per_trigger=max_per_trigger if source_format != "kafka" else None,
+        max_offsets_per_trigger=max_per_trigger if source_format == "kafka" else None,
     )
     metrics = finalized_stream(metric_inputs_from_log(log), size, delay)
     return write_metrics(

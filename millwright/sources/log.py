@@ -73,10 +73,15 @@ def read_messages(
     table: str = "message_log",
     start_offsets_folder: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to one log topic as a stream of log-frame rows.
 
+    ``max_offsets_per_trigger`` (Kafka) and ``max_files_per_trigger``
+    (folder log) bound each micro-batch, so a first run over a long backlog
+    proceeds in batches of a known size rather than one huge batch.
+
     ``format="kafka"``: ``source`` is the bootstrap server list and Kafka
     itself starts at ``starting_offsets`` and resumes from the checkpoint.
 
@@ -88,7 +93,10 @@ def read_messages(
     keeps the same starting point, and records below them are filtered out.
     """
     if format == "kafka":
-        opts = kafka_options(source, topic, starting_offsets, **(options or {}))
+        extra = dict(options or {})
+        if max_offsets_per_trigger:
+            extra["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+        opts = kafka_options(source, topic, starting_offsets, **extra)
         return spark.readStream.format("kafka").options(**opts).load()
     stream = stream_table(spark, source, table, S.LOG_FRAME, max_files_per_trigger)
     stream = stream.where(F.col("topic") == F.lit(topic))

@@ -75,3 +75,21 @@ def test_fan_out_stops_all_when_one_fails(spark, tmp_path):
     with pytest.raises(Exception):
         run_queries(queries, until="any", timeout=120)
     assert not any(q.isActive for q in queries)
+
+
+def test_metrics_job_in_bounded_batches(spark, tmp_path):
+    from millwright.plans.streams import metrics_job
+    from millwright.session import join_path
+
+    # Log records made up for the test: one per file, in event-time order.
+    log = str(tmp_path / "log")
+    frame = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    for i, t in enumerate([10, 400, 900, 1500]):
+        value = ('{"machine_id": "M-1", "location": "A", "timestamp": %d}' % t).encode()
+        row = [(None, value, "machine-data", 0, i, None, 0)]
+        spark.createDataFrame(row, frame).coalesce(1).write.parquet(join_path(log, "message_log.parquet", f"f{i}"))
+    sink, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    query = metrics_job(spark, log, sink, cp, starting_offsets="earliest", available_now=True, max_per_trigger=1)
+    run_queries([query], until="all")
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 4
+    assert {r.window_start.minute for r in spark.read.parquet(sink).collect()} == {0, 5}
