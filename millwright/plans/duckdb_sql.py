@@ -182,7 +182,23 @@ select topic, payload, count(*) as deliveries, count(*) filter (where dup) as fl
   cast(min(received_at) as timestamp) as first_received, cast(max(received_at) as timestamp) as last_received
 from device_messages group by topic, payload having count(*) >= 2"""
 
+# Unicode white space for the key normal form: ASCII white space, vertical tab,
+# next line, no-break space, ogham space, the en quad to hair spaces, line and
+# paragraph separators, narrow no-break, medium mathematical and ideographic space.
+_SPACES = r"[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+KEY_SPELLING_VARIANTS = f"""
+with v as (
+  select 'machine_id' as "column", machine_id as spelling from readings where machine_id is not null
+  union all
+  select 'location' as "column", location as spelling from readings where location is not null),
+c as (select "column", spelling, count(*) as rows from v group by all),
+n as (select *, lower(trim(regexp_replace(spelling, '{_SPACES}', ' ', 'g'))) as normal from c)
+select "column", normal, spelling, rows from n
+where ("column", normal) in (select "column", normal from n group by all having count(*) >= 2)"""
+
 BY_QUERY: dict[str, str] = {
+    "key_spelling_variants": KEY_SPELLING_VARIANTS,
     "window_metrics": WINDOW_METRICS,
     "window_metrics_by_machine": WINDOW_METRICS_BY_MACHINE,
     "finalized_metrics": FINALIZED_METRICS,
