@@ -93,3 +93,19 @@ def test_metrics_job_in_bounded_batches(spark, tmp_path):
     run_queries([query], until="all")
     assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 4
     assert {r.window_start.minute for r in spark.read.parquet(sink).collect()} == {0, 5}
+
+
+def test_state_partitions_fixed_in_checkpoint(spark, tmp_path):
+    from millwright.sources.sinks import write_metrics
+
+    source = str(tmp_path / "in")
+    os.makedirs(source)
+    _land(spark, source, 0, [10, 310])
+    stream = spark.readStream.schema(SCHEMA).parquet(source)
+    metrics = finalized_stream(metric_inputs(stream))
+    cp = tmp_path / "cp"
+    query = write_metrics(metrics, str(tmp_path / "out"), str(cp), available_now=True, state_partitions=3)
+    run_queries([query], until="all")
+    offsets = (cp / "offsets" / "0").read_text()
+    assert '"spark.sql.shuffle.partitions":"3"' in offsets
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
