@@ -16,17 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright import schema as S
+from millwright.functions.timecols import window_start_seconds
 from millwright.operators import metrics as M
 from millwright.operators import readings as R
 from millwright.operators.scan import running_extreme
 from millwright.session import checkpoint_root
 
 
-def _window_start(seconds: Column, size: int) -> Column:
-    s = seconds.cast("long")
-    return s - F.pmod(s, F.lit(size))
-
-
 def late_rows_by_arrival(
     readings: DataFrame, delay: str = S.LATENESS, size: str = S.WINDOW
 ) -> DataFrame:
@@ -45,7 +41,7 @@ def late_rows_by_arrival(
         "location",
         event.alias("t"),
         arrival.alias("p"),
-        (_window_start(event, width) + F.lit(width)).alias("window_end"),
+        (window_start_seconds(event, width) + F.lit(width)).alias("window_end"),
     )
     return (
         rows.join(marks, "p", "inner")
@@ -76,7 +72,7 @@ def window_close_delay(
     lag, width = S.window_seconds(delay), S.window_seconds(size)
     event = F.col(S.EVENT_TIME)
     timed = readings.where(event.isNotNull()).select(
-        _window_start(event, width).alias("ws"),
+        window_start_seconds(event, width).alias("ws"),
         F.col("processing_timestamp").cast("long").alias("p"),
         "machine_id",
         "location",
@@ -201,7 +197,7 @@ def run_groups(
     width = S.window_seconds(size)
     timed = _timed_records(log_df, start, runs, every, topic)
     return timed.groupBy(
-        "run", _window_start(F.col("t"), width).alias("ws"), "machine_id", "location"
+        "run", window_start_seconds(F.col("t"), width).alias("ws"), "machine_id", "location"
     ).agg(
         F.count(F.lit(1)).alias("n"),
         F.max("t").alias("max_t"),
@@ -247,7 +243,7 @@ def late_rows_dropped(
         "ws", F.lit(0)
     )
     marks = run_watermarks(groups, runs, delay).select("run", "wm_before")
-    ws = _window_start(F.col("t"), width)
+    ws = window_start_seconds(F.col("t"), width)
     return (
         timed.join(F.broadcast(marks), "run", "left")
         .where(F.col("t").isNotNull() & (ws + F.lit(width) <= F.col("wm_before")))
