@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.llm import bpe, exact_dedup, line_dedup, token_store
+from millwright.llm import bpe, exact_dedup, graph_ann, line_dedup, near_dedup, token_store, toxicity, warc
 from millwright.llm.common import stored
 from millwright.session import fresh_folder
 from millwright.sources.tables import read_table
@@ -47,3 +47,39 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     written = token_store.write_tokens(docs, fresh_folder(spark, "token-shards"), tokenizer_file("byte_bpe_50k.json"))
     return token_store.read_tokens(spark, stored(written, "token-shard-list"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept from training: a fifth of them, by checksum of the id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The model fitted on the labelled documents that are not held out."""
+    labelled = docs.select("doc_id", "text").join(labels.where(~held_out()).select("doc_id", "toxic"), "doc_id")
+    return toxicity.train(labelled)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(docs, read_table(spark, folder, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written as WARC archives and read back: type, size and digest of each record."""
+    files = stored(warc.write_archives(read_table(spark, folder, "pages"), fresh_folder(spark, "archives")), "archive-list")
+    records = warc.read_archives(spark, files, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return graph_ann.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the group of near copies it belongs to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return near_dedup.mark_near_copies(docs, width=4, percent=80)
