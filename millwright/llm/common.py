@@ -33,3 +33,10 @@ def with_results(docs: DataFrame, results: dict[str, Column]) -> DataFrame:
     taken = {name.lower() for name in results}
     own = [docs[f"`{c}`"] for c in docs.columns if c.lower() not in taken]
     return docs.select(*own, *(column.alias(name) for name, column in results.items()))
+
+
+def sampled(df: DataFrame, key: Column, most: int) -> DataFrame:
+    """All rows of ``df``, or about ``most`` of them, chosen by a hash of ``key``."""
+    rows = df.count()
+    steps = 1 << 20
+    return df if rows <= most else df.where(F.pmod(F.xxhash64(key), F.lit(steps)) < most * steps // rows)

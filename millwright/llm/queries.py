@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.llm import bpe, exact_dedup, graph_ann, line_dedup, near_dedup, token_store, toxicity, warc
+from millwright.llm import bpe, exact_dedup, graph_ann, line_dedup, mixing, near_dedup, pii, token_store, toxicity, warc
 from millwright.llm.common import stored
 from millwright.session import fresh_folder
 from millwright.sources.tables import read_table
@@ -83,3 +83,30 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the group of near copies it belongs to."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return near_dedup.mark_near_copies(docs, width=4, percent=80)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data in every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.fit_judge(docs))
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, pii.KINDS), F.sha2(pii.span_list("base_spans"), 256).alias("base_sha256"), pii.span_list("spans").alias("spans")
+    )
+
+
+#: Share of each domain's tokens in the training mix.
+TARGET_MIX = {"good": 0.9, "poor": 0.08, "toxic": 0.02}
+
+
+def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled documents as (id, text, domain): toxic, or good or poor by their quality."""
+    domain = F.when(labels.toxic == 1, "toxic").when(labels.quality == 1, "good").when(labels.quality == 0, "poor")
+    return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id").withColumnRenamed("doc_id", "id")
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's rate in a mix with the target shares of good, poor and toxic text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = mixing.fit_domains(labelled_domains(docs, read_table(spark, folder, "labels")), list(TARGET_MIX))
+    return mixing.mix_to_targets(docs, model, list(TARGET_MIX.values()))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.common import stored, text_or_empty, with_results
+from millwright.llm.common import sampled, text_or_empty, with_results
 
 #: Letters of a gram: the predicted one and those before it.
 ORDER = 6
@@ -140,7 +140,7 @@ def train(
 ) -> ToxicityModel:
     """Fit the models on rows labelled 1 (toxic) or 0; other labels are left out.
 
-    Of each class at most ``max_documents`` documents are counted, and as many
+    Of each class about ``max_documents`` documents at most are counted, and as many
     others fit the curve; which ones follows from a hash of the id. That bounds
     the model, which goes to every task. Without documents of both classes every
     score is 0.5.
@@ -150,7 +150,7 @@ def train(
         text_or_empty(labelled[text_column]).alias("text"), labelled[label_column].cast("int").alias("toxic"), place.alias("place")
     ).where("toxic IN (0, 1)")
     counted = F.pmod("place", F.lit(4)) > 0
-    parts = [rows.where(counted & (F.col("toxic") == c)).orderBy("place").limit(max_documents) for c in (0, 1)]
+    parts = [sampled(rows.where(counted & (F.col("toxic") == c)), F.col("place"), max_documents) for c in (0, 1)]
     words = (
         parts[0]
         .union(parts[1])
@@ -171,7 +171,7 @@ def train(
     )
     table = grams.toArrow()
     model = fit_grams(list(zip(*(table.column(c).to_pylist() for c in ("gram", "toxic", "ordinary")), strict=True)))
-    curve = rows.where(~counted).orderBy("place").limit(max_documents)
+    curve = sampled(rows.where(~counted), F.col("place"), max_documents)
     pairs = curve.select("toxic", evidence_column(F.col("text"), model).alias("evidence")).toPandas()
     if pairs.toxic.nunique() < 2:
         model.slope = model.offset = 0.0
