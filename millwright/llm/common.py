@@ -19,7 +19,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     needs to split a hot key.
     """
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -34,6 +34,10 @@ MULTIPLIERS = np.random.default_rng(1).integers(0, 1 << 63, LENGTH, np.uint64) *
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 #: Members of a bucket compared with one another in one go.
 BLOCK = 1_000
+#: Pairs up to which signatures are compared in one numpy operation.
+SMALL_BUCKET = 10_000
+#: Smallest shingle hashes kept of each set, to estimate similarities in a bucket.
+LEAST = 256
 CACHED_WORDS = 500_000
 RESULTS = ("n_shingles", "component_id", "kept")
 
@@ -77,16 +81,46 @@ def signature(shingles: np.ndarray) -> bytes:
     return (least >> np.uint64(16)).astype(np.uint8).tobytes()
 
 
+def least_hashes(shingles: np.ndarray) -> bytes:
+    """The set's LEAST smallest hashes, or all, by their upper halves."""
+    return (shingles[:LEAST] >> np.uint64(32)).astype(np.uint32).tobytes()
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    """Whether two sets may have the similarity, judged by their smallest hashes.
+
+    Sets with up to LEAST hashes are judged whole; for larger ones the estimate
+    may fall four standard deviations short.
+    """
+    common = np.intersect1d(a, b)
+    if len(a) < LEAST and len(b) < LEAST:
+        return len(common) >= (similarity - 0.01) * (len(a) + len(b) - len(common))
+    joint = np.union1d(a, b)[:LEAST]
+    slack = 4 * np.sqrt(similarity * (1 - similarity) / LEAST)
+    return (common <= joint[-1]).sum() >= (similarity - slack) * len(joint)
+
+
+def first_shared_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The number of the first key that each two signatures share."""
+    differ = (a != b).reshape(-1, CHUNKS, CHUNK)
+    chunk = (differ.sum(axis=2) <= 1).argmax(axis=1)
+    return CHUNK * chunk + differ[np.arange(len(chunk)), chunk].argmax(axis=1)
+
+
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """In how many bytes each signature of ``a`` differs from each of ``b``."""
+    if len(a) * len(b) < SMALL_BUCKET:
+        return (a[:, None] != b).sum(axis=2, dtype=np.uint8)
     return sum((a[:, i, None] != b[None, :, i]).astype(np.uint8) for i in range(LENGTH))
 
 
 def compare_bucket(rows: dict[str, np.ndarray], similarity: float, nearest: bool) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of members in different components and within the distance, as places.
 
-    With ``nearest`` each member gets its nearest partner only. Members of two
-    blocks meet across the blocks, those of one block within it.
+    With ``nearest`` each member gets its nearest partner only. Without, a pair
+    that shares several keys comes up for the first one only, and pairs that the
+    smallest hashes rule out are left out. Members of two blocks meet across the
+    blocks, those of one block within it.
     """
     block, size = rows["block"], rows["n"]
     first = np.flatnonzero(block == block.min())
@@ -103,13 +137,18 @@ def compare_bucket(rows: dict[str, np.ndarray], similarity: float, nearest: bool
         left, right = left[good], right[good]
     else:
         left, right = np.nonzero(far <= LENGTH)
+        own = first_shared_key(rows["signature"][first[left]], rows["signature"][second[right]]) == rows["k"][0]
+        left, right = left[own], right[own]
+        least = [np.frombuffer(hashes, np.uint32) for hashes in rows["least"]]
+        similar = [may_be_similar(least[a], least[b], similarity) for a, b in zip(first[left], second[right], strict=True)]
+        left, right = left[similar], right[similar]
     return first[left], second[right]
 
 
 def bucket_pairs(members: DataFrame, similarity: float, nearest: bool) -> DataFrame:
     """Distinct candidate pairs (a, b), a < b, of bucket members in different components.
 
-    ``members``: key, rep, component, n, signature, bucket. A bucket of more than
+    ``members``: key, k, rep, component, n, signature, least, bucket. A bucket of more than
     BLOCK members is dealt into blocks, and every two blocks meet in a task.
     """
     blocks = F.ceil(F.col("bucket") / BLOCK).cast("int")
@@ -117,7 +156,7 @@ def bucket_pairs(members: DataFrame, similarity: float, nearest: bool) -> DataFr
         "other", F.explode(F.sequence(F.lit(0), blocks - 1))
     )
     met = placed.select(
-        "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "rep", "component", "n", "signature"
+        "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "k", "rep", "component", "n", "signature", "least"
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +169,9 @@ def bucket_pairs(members: DataFrame, similarity: float, nearest: bool) -> DataFr
             begins = np.flatnonzero(np.append(True, (groups[1:] != groups[:-1]).any(axis=1)))
             # The last group may go on in the next batch.
             ends = np.append(begins[1:], len(groups)) if batch is None else begins[1:]
-            rows = {c: table.column(c).to_numpy() for c in ("block", "rep", "component", "n")}
+            rows = {c: table.column(c).to_numpy() for c in ("block", "k", "rep", "component", "n")}
             rows["signature"] = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, LENGTH)
+            rows["least"] = table.column("least").to_numpy(zero_copy_only=False)
             found = []
             for begin, end in zip(begins, ends, strict=False):
                 group = {name: column[begin:end] for name, column in rows.items()}
@@ -197,14 +237,16 @@ def mark_near_copies(
         "numbered-documents",
     )
 
-    @F.arrow_udf("struct<shingles: binary, n: long, signature: binary>")
+    @F.arrow_udf("struct<shingles: binary, n: long, signature: binary, least: binary>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows = []
             for text in batch:
                 shingles = shingle_set(text.as_py(), width)
-                rows.append({"shingles": hashlib.md5(shingles.tobytes()).digest(), "n": len(shingles), "signature": signature(shingles)})
-            yield pa.array(rows, pa.struct([("shingles", pa.binary()), ("n", pa.int64()), ("signature", pa.binary())]))
+                whole = hashlib.md5(shingles.tobytes()).digest()
+                rows.append({"shingles": whole, "n": len(shingles), "signature": signature(shingles), "least": least_hashes(shingles)})
+            kinds = {"shingles": pa.binary(), "n": pa.int64(), "signature": pa.binary(), "least": pa.binary()}
+            yield pa.array(rows, pa.struct(list(kinds.items())))
 
     sketches = stored(texts.select("row", "id", sketch("text").alias("s")).select("row", "id", "s.*"), "sketches")
     # One row stands for all documents with the same set.
@@ -212,7 +254,8 @@ def mark_near_copies(
         sketches.where("n > 0").groupBy("shingles").agg(F.min("row").alias("rep"), F.first("n").alias("n"), F.first("signature").alias("signature")),
         "distinct-sets",
     )
-    components = link_sets(reps, texts.select("row", "text"), width, percent)
+    least = sketches.select(F.col("row").alias("rep"), "least")
+    components = link_sets(reps, least, texts.select("row", "text"), width, percent)
 
     component = F.coalesce("component", "rep", "row")
     own = sketches.join(reps.select("shingles", "rep"), "shingles", "left").join(
@@ -236,13 +279,13 @@ def mark_near_copies(
     return whole.select(*own_columns, *RESULTS)
 
 
-def link_sets(reps: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def link_sets(reps: DataFrame, least: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, component) of every set in ``reps`` that is linked to another one."""
     key = (
         f"transform(sequence(0, {LENGTH - 1}), k -> xxhash64(k, substring(signature, {CHUNK} * (k div {CHUNK}) + 1, k % {CHUNK}),"
         f" substring(signature, k + 2, {CHUNK - 1} - k % {CHUNK})))"
     )
-    keyed = reps.select("rep", F.explode(F.expr(key)).alias("key"))
+    keyed = reps.select("rep", F.posexplode(F.expr(key)).alias("k", "key"))
     buckets = stored(
         keyed.groupBy("key").agg(F.min("rep").alias("hub"), F.count("*").alias("bucket")).where("bucket > 1"), "buckets"
     )
@@ -266,16 +309,17 @@ def link_sets(reps: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     tested = stored(pairs, "hub-pairs")
     links = stored(confirm(tested, texts, width, percent), "links")
     components = connected_components(links)
-    # The nearest partner of each member settles most; the last round leaves no pair out.
-    for nearest in (True, True, False):
+    # The nearest partner of each member settles most; the second round leaves no pair out.
+    for nearest in (True, False):
         labelled = members.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
-            "key", "rep", "bucket", F.coalesce("component", "rep").alias("component")
+            "key", "k", "rep", "bucket", F.coalesce("component", "rep").alias("component")
         )
         mixed = stored(
             labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key"),
             "mixed-buckets",
         )
         rest = labelled.join(mixed, "key", "left_semi").join(sets, "rep")
+        rest = rest.withColumn("least", F.lit(b"")) if nearest else rest.join(least, "rep")
         fresh = stored(bucket_pairs(rest, percent / 100, nearest).join(tested, ["a", "b"], "left_anti"), "bucket-pairs")
         new = stored(confirm(fresh, texts, width, percent), "links")
         tested = tested.unionByName(fresh)
