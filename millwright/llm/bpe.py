@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from millwright.llm.common import BLANKS, text_or_empty, with_results
 
 #: Fragments whose ids a task remembers; it starts afresh beyond that.
-CACHED_FRAGMENTS = 300_000
+CACHED_FRAGMENTS = 1_000_000
 
 
 @lru_cache
@@ -45,6 +45,16 @@ def inner_pairs(vocabulary: dict[str, int], word_end: str = "") -> set[tuple[int
     return pairs
 
 
+def fragment_pattern(pairs: set[tuple[int, int]]) -> str:
+    """A fragment: white space, then all up to the next white space at a certain cut."""
+    blanks = {ord(b) for b in BLANKS}
+    joined = {first for first, second in pairs if second in blanks and first not in blanks}
+    # A letter outside ASCII ends in a byte that others share, so all count as joined with it.
+    before = "".join(re.escape(chr(b)) for b in sorted(joined) if b < 128) + (r"\x80-\U0010ffff" if max(joined, default=0) > 127 else "")
+    inside = f"(?:[^{BLANKS}]+(?:(?<=[{before}])[{BLANKS}]+)?)+" if before else f"[^{BLANKS}]+"
+    return f"[{BLANKS}]*{inside}|[{BLANKS}]+"
+
+
 class FragmentEncoder:
     """Encodes texts with a tokenizer given as the JSON of its file."""
 
@@ -57,11 +67,7 @@ class FragmentEncoder:
         self.tokenizer.no_padding()
         model = json.loads(tokenizer_json)["model"]
         pairs = inner_pairs(model["vocab"], model.get("end_of_word_suffix") or "")
-        blanks = {ord(b) for b in BLANKS}
-        joined = {second for first, second in pairs if second in blanks and first not in blanks}
-        cuts = "".join(re.escape(b) for b in BLANKS if ord(b) not in joined)
-        #: A fragment: white space at a certain cut, then all up to the next one.
-        self.fragment = re.compile(f"[{cuts}]*[^{cuts}]+|[{cuts}]+" if cuts else r"(?s).+")
+        self.fragment = re.compile(fragment_pattern(pairs))
         self.ids: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
