@@ -19,7 +19,7 @@ from millwright.operators import monitor as O
 from millwright.session import fresh_folder, join_path, use_utc
 from millwright.sources.log import read_log, read_messages, write_messages
 from millwright.sources.sinks import preview_stream, write_metrics
-from millwright.sources.tables import read_table, stream_table
+from millwright.sources.tables import read_if_there, read_table, stream_table
 from millwright.streaming.bridge import bridge_query
 from millwright.streaming.detail import detail_stream
 from millwright.streaming.fanout import fan_out, run_queries
@@ -303,10 +303,8 @@ def metrics_schema():
 
 
 def _files(spark: SparkSession, folder: str) -> set[str]:
-    try:
-        return set(spark.read.parquet(folder).inputFiles())
-    except Exception:
-        return set()
+    table = read_if_there(spark, folder)
+    return set(table.inputFiles()) if table is not None else set()
 
 
 def scheduled_inspect_and_process(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(configured)
             root = spark.sparkContext.getCheckpointDir() or configured
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="millwright-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.sparkContext.setCheckpointDir(root)

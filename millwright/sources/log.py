@@ -8,13 +8,15 @@ is in use.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright import schema as S
-from millwright.session import join_path
-from millwright.sources.tables import broadcast_if_small, stream_table
+from millwright.session import join_path, table_path
+from millwright.sources.tables import broadcast_if_small, read_if_there, stream_table
 
 
 def read_log(spark: SparkSession, folder: str, name: str = "message_log") -> DataFrame:
@@ -118,14 +120,11 @@ def _pinned_start_offsets(
     from millwright.operators.monitor import end_offsets
 
     marker = join_path(folder, "start_offsets")
-    try:
-        return spark.read.parquet(marker)
-    except Exception:
-        pass
-    try:
-        log = read_log(spark, source, table)
-        ends = end_offsets(log, topic)
-    except Exception:
+    if (pinned := read_if_there(spark, marker)) is not None:
+        return pinned
+    if read_if_there(spark, table_path(source, table)) is not None:
+        ends = end_offsets(read_log(spark, source, table), topic)
+    else:
         ends = spark.createDataFrame([], "topic string, partition int, end_offset bigint")
     ends.withColumnRenamed("end_offset", "start_offset").coalesce(1).write.mode(
         "errorifexists"
@@ -148,11 +147,10 @@ def write_messages(
 
     ``format="kafka"`` writes through Spark's Kafka sink to ``topic`` on the
     servers ``sink``.  ``format="parquet"`` appends to the log folder
-    ``sink``: each micro-batch is spread over ``partitions`` log partitions
-    and given offsets ``batch_id * 2**32 + position``, which grow in write
-    order within a partition (with gaps, as log offsets may have).  A batch
-    replayed after a failure overwrites its own output, so no record is
-    written twice.
+    ``sink``: each micro-batch is dealt over ``partitions`` log partitions
+    by as many tasks as it has, with offsets that grow from batch to batch
+    (with gaps, as log offsets may have).  A batch replayed after a failure
+    leaves its complete output as it is, so no record is written or read twice.
     """
     cols = df.columns
     frame = df if "key" in cols else df.withColumn("key", F.lit(None).cast("binary"))
@@ -167,22 +165,46 @@ def write_messages(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         records = log_records(batch, topic, batch_id, partitions)
-        records.write.mode("overwrite").parquet(join_path(sink, "message_log.parquet", f"batch-{batch_id:08d}"))
+        write_batch_once(records, join_path(sink, "message_log.parquet"), batch_id)
 
     return writer.foreachBatch(land).start()
 
 
+def write_batch_once(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a micro-batch as ``<folder>/batch-<id>``, unless it is there already.
+
+    The files are written under a hidden name and appear together by a rename,
+    so readers see complete batches only, and a replay never adds new files.
+    """
+    spark = rows.sparkSession
+    name = f"batch-{batch_id:08d}"
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(join_path(folder, name))
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    hidden = join_path(folder, f"_writing-{name}-{uuid.uuid4().hex}")
+    rows.write.parquet(hidden)
+    if not files.rename(jvm.org.apache.hadoop.fs.Path(hidden), target):
+        raise OSError(f"could not move {hidden} to {name}")
+
+
 def log_records(batch: DataFrame, topic: str, batch_id: int, partitions: int) -> DataFrame:
-    """Give one batch of records their topic, partition, offset and time."""
-    spread = batch.repartition(partitions)
+    """Give one batch of records their topic, partition, offset and time.
+
+    Task ``t`` writes to log partition ``t % partitions``. An offset holds the
+    batch, the task's turn within its partition (12 bits) and the record's
+    place in the task (28 bits), so offsets are unique and grow with batches.
+    """
     task = F.spark_partition_id()
     position = F.monotonically_increasing_id() - (task.cast("long") * F.lit(1 << 33))
-    return spread.select(
+    turn = F.floor(task / partitions).cast("long")
+    return batch.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
-        task.alias("partition"),
-        (F.lit(batch_id).cast("long") * F.lit(1 << 32) + position).alias("offset"),
+        (task % partitions).alias("partition"),
+        (F.lit(batch_id << 40).cast("long") + turn * F.lit(1 << 28) + position).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet files at ``path`` and in folders below it, or None if nothing
+    has been written there. Any other failure is raised."""
+    try:
+        return spark.read.option("recursiveFileLookup", "true").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,
@@ -38,24 +50,6 @@ def stream_table(
     return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all task slots before CPU-heavy per-row
-    work (JSON parsing and validation).
-
-    A small table stored as one Parquet row group is scanned by one task;
-    when the input has fewer partitions than the session's default
-    parallelism its rows are redistributed round-robin.  Inputs that already
-    span enough partitions (any large table) are left as they are, so no
-    shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows
     (counted first); otherwise unchanged, so the join shuffles instead."""

@@ -11,8 +11,7 @@ from millwright import schema as S
 from millwright.functions.jsontext import allow_duplicate_keys
 from millwright.operators import ingest as I
 from millwright.session import join_path
-from millwright.sources.log import log_records
-from millwright.sources.tables import spread_for_parsing
+from millwright.sources.log import log_records, write_batch_once
 
 
 def bridge_query(
@@ -33,9 +32,9 @@ def bridge_query(
     their reason, to the quarantine folder.
 
     Each micro-batch is stamped once (ids and times are then fixed for both
-    outputs) and written to folders named by batch id, which a replay of
-    the batch after a failure overwrites: no message is skipped or written
-    twice across restarts.  With ``log_format="kafka"`` the records go to
+    outputs) and written to folders named by batch id. A replay of the batch
+    after a failure leaves a complete folder as it is: no message is skipped,
+    written twice or read twice across restarts.  With ``log_format="kafka"`` the records go to
     ``topic`` on ``kafka_servers`` instead (Kafka's own partitioning and
     offsets; a replayed batch may then repeat records, as Kafka writes are
     at least once).
@@ -45,8 +44,7 @@ def bridge_query(
     allow_duplicate_keys(messages.sparkSession)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        spread = spread_for_parsing(I.filter_topics(batch, pattern))
-        checked = I.checked_and_stamped(spread).persist()
+        checked = I.checked_and_stamped(I.filter_topics(batch, pattern)).persist()
         try:
             accepted = I.records_for_log(checked.where(F.col("reject_reason").isNull()))
             if log_format == "kafka":
@@ -55,11 +53,9 @@ def bridge_query(
                 ).save()
             else:
                 out = log_records(accepted, topic, batch_id, partitions)
-                out.write.mode("overwrite").parquet(
-                    join_path(log_folder, "message_log.parquet", f"batch-{batch_id:08d}")
-                )
+                write_batch_once(out, join_path(log_folder, "message_log.parquet"), batch_id)
             rejected = checked.where(F.col("reject_reason").isNotNull()).select(*batch.columns, "reject_reason")
-            rejected.write.mode("overwrite").parquet(join_path(quarantine_folder, f"batch-{batch_id:08d}"))
+            write_batch_once(rejected, quarantine_folder, batch_id)
         finally:
             checked.unpersist()
 

@@ -37,8 +37,11 @@ def run_queries(queries: Sequence[StreamingQuery], until: str = "any", timeout:
     error: BaseException | None = None
     try:
         if until == "all":
-            for q in queries:
-                q.awaitTermination(timeout) if timeout else q.awaitTermination()
+            deadline = None if timeout is None else time.monotonic() + timeout
+            while (running := [q for q in queries if q.isActive]) and all(q.exception() is None for q in queries):
+                if deadline is not None and time.monotonic() >= deadline:
+                    break
+                running[0].awaitTermination(1)
         else:
             # Wait on these queries only (not every query of the session).
             deadline = None if timeout is None else time.monotonic() + timeout
