@@ -8,14 +8,13 @@ caller acts on it.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright import schema as S
 from millwright.operators import ingest as I
 from millwright.operators import lateness as L
+from millwright.operators import machines
 from millwright.operators import metrics as M
 from millwright.operators import monitor as O
 from millwright.operators import quality as Q
@@ -112,6 +111,18 @@ def key_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return Q.key_spelling_variants(_readings(spark, folder))
 
 
+def deduplicated_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return machines.deduplicated_readings(_readings(spark, folder))
+
+
+def machine_status_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return machines.status_episodes(_readings(spark, folder))
+
+
+def reading_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return machines.reading_anomalies(_readings(spark, folder))
+
+
 def late_rows_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     return L.late_rows_by_arrival(_readings(spark, folder))
 
@@ -129,11 +140,11 @@ def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def machine_data_view(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed log readings plus ``event_time``, registered as ``machine_data``;
-    the schema is logged."""
+    the schema is printed."""
     parsed = R.with_event_time(_log_readings(spark, folder))
     view = R.register_view(parsed, "machine_data")
-    logging.getLogger("millwright").info("machine_data schema: %s", view.schema.simpleString())
-    return spark.sql("SELECT * FROM machine_data")
+    view.printSchema()
+    return view
 
 
 def log_window_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -197,8 +197,57 @@ n as (select *, lower(trim(regexp_replace(spelling, '{_SPACES}', ' ', 'g'))) as
 select "column", normal, spelling, rows from n
 where ("column", normal) in (select "column", normal from n group by all having count(*) >= 2)"""
 
+_READING_FIELDS = """machine_id, temperature, vibration, runtime_hours, status, "timestamp", location,
+  operator_id, power_consumption_kw, last_maintenance_date, maintenance_due_date, production_count,
+  error_code, error_description, motor_current_amps, ambient_humidity, defect_count, bearing_wear_mm"""
+
+DEDUPLICATED_READINGS = f"""
+select {_READING_FIELDS}, gps_coordinates, energy_cost_estimate, record_id, source_topic, processing_timestamp
+from readings
+qualify row_number() over (
+  partition by {_READING_FIELDS}, energy_cost_estimate, source_topic,
+    gps_coordinates is null, list_sort(map_entries(gps_coordinates))
+  order by processing_timestamp, record_id) = 1"""
+
+MACHINE_STATUS_EPISODES = f"""
+with r as (
+  select machine_id, status, "timestamp" as t,
+    row_number() over (partition by machine_id order by "timestamp", processing_timestamp nulls first, record_id) as i
+  from readings where machine_id is not null and "timestamp" is not null),
+b as (
+  select *, lead(t) over w as following,
+    case when i > 1 and (status is distinct from lag(status) over w or t - lag(t) over w > 600) then 1 else 0 end as breaks
+  from r window w as (partition by machine_id order by i)),
+e as (select *, sum(breaks) over (partition by machine_id order by i) as episode from b)
+select machine_id, any_value(status) as status, {_ts('min(t)')} as started_at, {_ts('max(t)')} as ended_at,
+  count(*) as readings, arg_max_null(following, i) - max(t) as gap_seconds
+from e group by machine_id, episode"""
+
+READING_ANOMALIES = f"""
+with v as (
+  unpivot (select record_id, machine_id, location, "timestamp" as t, temperature, vibration, power_consumption_kw
+           from readings where machine_id is not null and "timestamp" is not null)
+  on temperature, vibration, power_consumption_kw into name measure value value),
+f as (select * from v where isfinite(value)),
+b as (
+  select *, avg(value) over w as mean, 3 * stddev_samp(value) over w as reach, count(*) over w as n
+  from f window w as (partition by machine_id, measure order by t range between 3600 preceding and 1 preceding))
+select record_id, machine_id, location, {_ts('t')} as event_time, measure, value, mean as baseline_mean,
+  mean + sign(value - mean) * reach as breached_limit, n as baseline_count
+from b where n >= 10 and abs(value - mean) > reach + 0.000001"""
+
+MACHINE_CURRENT_STATE = f"""
+select * from ({CLEAN_READINGS})
+where machine_id is not null and event_timestamp is not null
+qualify row_number() over (
+  partition by machine_id
+  order by event_timestamp desc, processing_timestamp desc nulls last, record_id desc nulls last) = 1"""
+
 BY_QUERY: dict[str, str] = {
     "key_spelling_variants": KEY_SPELLING_VARIANTS,
+    "deduplicated_readings": DEDUPLICATED_READINGS,
+    "machine_status_episodes": MACHINE_STATUS_EPISODES,
+    "reading_anomalies": READING_ANOMALIES,
     "window_metrics": WINDOW_METRICS,
     "window_metrics_by_machine": WINDOW_METRICS_BY_MACHINE,
     "finalized_metrics": FINALIZED_METRICS,
