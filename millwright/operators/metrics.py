@@ -149,9 +149,11 @@ def pending_windows(
     return metrics.where(F.col("window_end") > lateness_cutoff(readings, delay, event_time))
 
 
-def event_time_range(metrics: DataFrame, start_seconds: int, end_seconds: int) -> DataFrame:
-    """Metrics rows whose window lies inside ``[start, end]`` (epoch seconds)."""
-    return metrics.where(
+def metrics_in_range(readings: DataFrame, start_seconds: int, end_seconds: int) -> DataFrame:
+    """Metrics of the windows inside ``[start, end]`` (epoch seconds), from typed readings."""
+    time = F.col(S.EVENT_TIME)
+    inside = readings.where((time >= start_seconds) & (time < end_seconds))
+    return metrics_from_readings(inside).where(
         (F.col("window_start") >= F.timestamp_seconds(F.lit(start_seconds)))
         & (F.col("window_end") <= F.timestamp_seconds(F.lit(end_seconds)))
     )

@@ -156,10 +156,7 @@ def backfill_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     (no lateness cut).  :func:`millwright.plans.streams.backfill_job` also
     writes such a result over the same range of a metrics table."""
     readings = _log_readings(spark, folder, S.METRIC_INPUTS)
-    lo, hi = L.utc_epoch(BACKFILL_START), L.utc_epoch(BACKFILL_END)
-    # Rows of windows inside [lo, hi] have lo <= t < hi: prune before the shuffle.
-    inside = readings.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
-    return M.event_time_range(M.metrics_from_readings(inside), lo, hi)
+    return M.metrics_in_range(readings, L.utc_epoch(BACKFILL_START), L.utc_epoch(BACKFILL_END))
 
 
 def topic_partitions(spark: SparkSession, folder: str) -> DataFrame:

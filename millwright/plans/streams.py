@@ -15,15 +15,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millwright import schema as S
 from millwright.operators import ingest as I
+from millwright.operators import metrics as M
 from millwright.operators import monitor as O
+from millwright.operators import readings as R
+from millwright.operators.lateness import utc_epoch
 from millwright.session import fresh_folder, join_path, use_utc
 from millwright.sources.log import read_log, read_messages, write_messages
+from millwright.sources.repairs import read_repaired, replace_range
 from millwright.sources.sinks import preview_stream, write_metrics
 from millwright.sources.tables import read_if_there, read_table, stream_table
 from millwright.streaming.bridge import bridge_query
 from millwright.streaming.detail import detail_stream
 from millwright.streaming.fanout import fan_out, run_queries
 from millwright.streaming.metrics import finalized_stream, metric_inputs, metric_inputs_from_log
+from millwright.streaming.state import current_state, maintain_current_state
 
 
 def _run(query: StreamingQuery) -> None:
@@ -78,67 +83,23 @@ def metrics_job(
     )
 
 
-def replace_range(spark: SparkSession, rows: DataFrame, table_folder: str, start: str, end: str) -> None:
-    """Write recomputed metrics over ``[start, end]`` into a metrics table
-    stored by window day and hour (``window_day``, ``window_hour``),
-    replacing the rows of that range instead of appending duplicates.
-
-    Only the day-hour partitions the range touches are rewritten (dynamic
-    partition overwrite); rows of those partitions outside the range are
-    kept.  The merged partitions are staged in a fresh folder first, as a
-    table cannot be overwritten while it is being read.
-    """
-    from millwright.operators.lateness import utc_epoch
-
-    lo, hi = F.timestamp_seconds(F.lit(utc_epoch(start))), F.timestamp_seconds(F.lit(utc_epoch(end)))
-    fresh = with_hour_partitions(rows)
-    touched = fresh.select("window_day", "window_hour").distinct()
-    merged = fresh
-    if _files(spark, table_folder):
-        current = spark.read.parquet(table_folder)
-        outside = current.join(touched, ["window_day", "window_hour"], "left_semi").where(
-            ~((F.col("window_start") >= lo) & (F.col("window_end") <= hi))
-        )
-        merged = fresh.unionByName(outside.select(*fresh.columns))
-    staged = fresh_folder(spark, "replace-range")
-    merged.write.mode("overwrite").partitionBy("window_day", "window_hour").parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("window_day", "window_hour")
-        .parquet(table_folder)
-    )
-
-
-def with_hour_partitions(metrics: DataFrame) -> DataFrame:
-    """Metrics rows with the ``window_day`` / ``window_hour`` columns a
-    metrics table is partitioned by (UTC)."""
-    return metrics.select(
-        *S.METRIC_COLUMNS,
-        F.to_date("window_start").alias("window_day"),
-        F.hour("window_start").alias("window_hour"),
-    )
-
-
 def backfill_job(
     spark: SparkSession, log_folder: str, table_folder: str, start: str, end: str, topic: str = S.LOG_TOPIC
 ) -> DataFrame:
-    """Recompute the metrics of ``[start, end]`` from the whole log (no
-    lateness cut) and replace that range in the metrics table; returns the
-    recomputed rows."""
-    from millwright.operators import metrics as M
-    from millwright.operators import readings as R
-    from millwright.operators.lateness import utc_epoch
-
+    """Recompute the metrics of ``[start, end]`` from the whole log, without a lateness
+    cut, and let them replace that range of the table that :func:`metrics_job` writes.
+    Returns the whole table as :func:`metrics_table` reads it."""
     use_utc(spark)
     lo, hi = utc_epoch(start), utc_epoch(end)
     log = read_log(spark, log_folder).where(F.col("topic") == F.lit(topic))
     typed = R.parse_readings(log, S.subset(S.METRIC_INPUTS))
-    inside = typed.where((F.col(S.EVENT_TIME) >= lo) & (F.col(S.EVENT_TIME) < hi))
-    rows = M.event_time_range(M.metrics_from_readings(inside), lo, hi)
-    replace_range(spark, rows, table_folder, start, end)
-    return rows
+    replace_range(M.metrics_in_range(typed, lo, hi), table_folder, lo, hi)
+    return metrics_table(spark, table_folder)
+
+
+def metrics_table(spark: SparkSession, table_folder: str) -> DataFrame:
+    """The metrics table with the ranges that backfills have replaced."""
+    return read_repaired(spark, table_folder, metrics_schema())
 
 
 # Runs over stored tables ----------------------------------------------------
@@ -157,6 +118,16 @@ def write_metrics_table(spark: SparkSession, folder: str, table: str = S.METRICS
     return spark.read.parquet(sink)
 
 
+def machine_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The state table after all stored readings have been streamed into it."""
+    use_utc(spark)
+    work = fresh_folder(spark, "current-state")
+    readings = stream_table(spark, folder, "readings", S.READING)
+    table = join_path(work, "state")
+    _run(maintain_current_state(readings, table, join_path(work, "checkpoint"), available_now=True))
+    return current_state(spark, table)
+
+
 def bridge_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Device messages streamed through the bridge into a log folder;
     returns the records written (``key, value, topic``)."""

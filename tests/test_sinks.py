@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from millwright import schema as S
@@ -21,15 +23,55 @@ def test_backfill_replaces_range_without_duplicates(spark, data_root, tmp_path):
     )
     # Suspect output made up for the test: inflated counts inside the range.
     suspect = full.withColumn("record_count", F.when(inside, F.col("record_count") * 10).otherwise(F.col("record_count")))
-    streams.with_hour_partitions(suspect).write.partitionBy("window_day", "window_hour").parquet(table)
+    suspect.write.parquet(table)
     assert spark.read.parquet(table).where(inside).count() > 0
-    rows = streams.backfill_job(spark, folder, table, start, end)
-    after = spark.read.parquet(table).select(*S.METRIC_COLUMNS)
+    after = streams.backfill_job(spark, folder, table, start, end)
     assert_same_rows(after.collect(), full.collect(), "table after backfill")
+    rows = after.where(inside)
     assert_same_rows(rows.collect(), batch.backfill_window_metrics(spark, folder).collect(), "backfill rows")
     again = streams.backfill_job(spark, folder, table, start, end)
-    assert again.count() == rows.count()
-    assert spark.read.parquet(table).count() == full.count()
+    assert_same_rows(again.collect(), full.collect(), "table after a second backfill")
+
+
+def test_backfill_of_a_streamed_table_that_goes_on_growing(spark, tmp_path):
+    log, table, checkpoint = (str(tmp_path / n) for n in ("log", "metrics", "checkpoint"))
+
+    def arrive(name, *times):
+        # Log records made up for the test.
+        rows = [(f'{{"machine_id":"M-1","timestamp":{t}}}'.encode(), S.LOG_TOPIC, 0, t) for t in times]
+        records = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long")
+        frame = records.selectExpr(
+            "binary(null) AS key", "value", "topic", "partition", "offset", "timestamp_seconds(offset) AS timestamp",
+            "0 AS timestampType",
+        )
+        frame.write.parquet(f"{log}/message_log.parquet/{name}")
+
+    def starts(metrics):
+        return sorted(int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) for r in metrics.collect())
+
+    def stream():
+        run = streams.metrics_job(spark, log, table, checkpoint, starting_offsets="earliest", available_now=True)
+        run.awaitTermination()
+
+    arrive("first", 0, 3600, 7200, 10800)
+    stream()
+    assert starts(streams.metrics_table(spark, table)) == [0, 3600, 7200]
+    nothing = streams.backfill_job(spark, log, table, "1970-01-01 01:30", "1970-01-01 01:45")
+    assert starts(nothing) == [0, 3600, 7200]
+    # No record of this topic: the range becomes empty.
+    emptied = streams.backfill_job(spark, log, table, "1970-01-01 01:00", "1970-01-01 02:00", topic="none")
+    assert starts(emptied) == [0, 7200]
+    arrive("second", 14400)
+    stream()
+    assert starts(streams.metrics_table(spark, table)) == [0, 7200, 10800]
+    restored = streams.backfill_job(spark, log, table, "1970-01-01 00:00", "1970-01-01 02:00")
+    assert starts(restored) == [0, 3600, 7200, 10800]
+
+
+def test_backfill_of_a_missing_table_fails(spark, data_root, tmp_path):
+    with pytest.raises(AnalysisException):
+        streams.backfill_job(spark, f"{data_root}/odd", str(tmp_path / "none"), batch.BACKFILL_START, batch.BACKFILL_END)
+    assert not (tmp_path / "none").exists()
 
 
 def test_backfill_rows_lie_in_range(spark, data_root):

@@ -8,7 +8,9 @@ from millwright.operators import metrics as M
 from millwright.operators import readings as R
 from millwright.plans import batch, pipeline, streams
 from millwright.sources.log import read_log
-from tests.frames import assert_same_rows
+from millwright.plans.duckdb_sql import MACHINE_CURRENT_STATE
+from millwright.streaming.state import current_state, maintain_current_state
+from tests.frames import assert_same_rows, duck
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +106,26 @@ def test_preview_keeps_first_rows_of_each_batch(spark, folder):
     shown = streams.detail_preview(spark, folder)
     assert shown.count() == 3
     assert shown.columns == list(R.CLEAN_ORDER)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_current_state_matches_sql(spark, data_root, scale):
+    state = streams.machine_current_state(spark, f"{data_root}/{scale}")
+    assert state.columns == list(R.CLEAN_ORDER)
+    assert_same_rows(state.collect(), duck(f"{data_root}/{scale}", MACHINE_CURRENT_STATE), "machine_current_state")
+
+
+def test_current_state_resumes_and_ignores_late_readings(spark, tmp_path):
+    source, table, checkpoint = (str(tmp_path / n) for n in ("readings", "state", "checkpoint"))
+
+    def arrive(*readings):
+        # Readings made up for the test.
+        rows = spark.createDataFrame(list(readings), "machine_id string, timestamp int, status string")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in S.READING if f.name not in rows.columns]
+        rows.select("*", *missing).select(*S.READING_FIELDS).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(S.READING).parquet(source)
+        maintain_current_state(stream, table, checkpoint, available_now=True).awaitTermination()
+        return {r.machine_id: r.status for r in current_state(spark, table).collect()}
+
+    assert arrive(("M-1", 100, "idle"), ("M-2", 100, "active"), (None, 500, "x")) == {"M-1": "idle", "M-2": "active"}
+    assert arrive(("M-1", 50, "late"), ("M-2", 200, "idle")) == {"M-1": "idle", "M-2": "idle"}
