@@ -97,19 +97,29 @@ def is_json_number(value: Column) -> Column:
     return kind.isin(*NUMERIC_KINDS) | kind.startswith("DECIMAL")
 
 
+#: Strings that typed parsing reads as a number in a DOUBLE field or a map.
+NUMBER_WORDS = ("NaN", "Infinity", "+Infinity", "+INF", "-Infinity", "-INF")
+
+
+def types_as_double(value: Column) -> Column:
+    """Whether typed parsing reads a JSON value as a DOUBLE."""
+    word = (variant_kind(value) == "STRING") & F.try_variant_get(value, "$", "string").isin(*NUMBER_WORDS)
+    return is_json_number(value) | word
+
+
 def fits_typed_field(value: Column, spark_type: str) -> Column:
     """Whether a present JSON value keeps its value when typed as
     ``spark_type`` (``double``, ``int``, ``map`` of doubles, ``string``)."""
     if spark_type == "string":
         return F.lit(True)
     if spark_type == "double":
-        return is_json_number(value)
+        return types_as_double(value)
     if spark_type == "int":
         whole = F.try_variant_get(value, "$", "bigint")
         return (variant_kind(value) == "BIGINT") & whole.between(-(2**31), 2**31 - 1)
     if spark_type == "map":
         entries = F.map_values(value.cast("map<string,variant>"))
-        numeric = F.forall(entries, lambda x: F.is_variant_null(x) | is_json_number(x))
+        numeric = F.forall(entries, lambda x: F.is_variant_null(x) | types_as_double(x))
         return variant_kind(value).startswith("OBJECT") & F.coalesce(numeric, F.lit(False))
     raise ValueError(spark_type)
 

@@ -55,16 +55,20 @@ def _is_number(v) -> bool:
     return isinstance(v, (int, float)) and not isinstance(v, bool)
 
 
+def _types_as_double(v) -> bool:
+    return _is_number(v) or v in ("NaN", "Infinity", "+Infinity", "+INF", "-Infinity", "-INF")
+
+
 def mistyped(kind: str, v) -> bool:
     """Would typed parsing turn this present, non-null value into NULL?"""
     if kind == "string":
         return False
     if kind == "double":
-        return not _is_number(v)
+        return not _types_as_double(v)
     if kind == "int":
         return not (isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31)
     if kind == "map":
-        return not (isinstance(v, dict) and all(x is None or _is_number(x) for x in v.values()))
+        return not (isinstance(v, dict) and all(x is None or _types_as_double(x) for x in v.values()))
     raise ValueError(kind)
 
 

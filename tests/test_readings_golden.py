@@ -1,6 +1,7 @@
 """Golden cases for typed parsing, cleaning and window metrics."""
 
 import datetime as dt
+import json
 import math
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from millwright import schema as S
 from millwright.operators import ingest as I
 from millwright.operators import metrics as M
+from millwright.operators import quality as Q
 from millwright.operators import readings as R
 
 
@@ -138,3 +140,27 @@ def test_window_metrics_with_own_measures(spark):
     assert rows[0].asDict().keys() == {"window_start", "window_end", "machine_id", "location", "min_temperature", "n"}
     got = {(r.window_start.minute, r.machine_id, r.location): (r.min_temperature, r.n) for r in rows}
     assert got[(0, "M-1", "Factory A")] == (0.0, 2) and got[(0, "M-1", "Factory B")] == (-5.0, 2)
+
+
+def test_numbers_that_json_has_no_word_for_are_encoded_bare(spark):
+    # Readings made up for the test; the strings look like encoded fields.
+    row = {f: None for f in S.READING_FIELDS} | {
+        "machine_id": '"temperature":"NaN"', "status": "NaN", "temperature": float("nan"), "vibration": float("-inf"),
+        "gps_coordinates": {"lat": float("inf"), 'a":"NaN"': 1.0},
+    }
+    readings = spark.createDataFrame([tuple(row.values())], S.READING)
+    text = bytes(I.encode_messages(readings).first().value).decode()
+    decoded = json.loads(text)
+    assert set(decoded) == set(row)
+    assert math.isnan(decoded.pop("temperature")) and row.pop("temperature")
+    assert decoded == row
+
+
+def test_words_for_numbers_are_not_mistyped(spark):
+    # Log values made up for the test.
+    texts = ['{"temperature":"NaN","gps_coordinates":{"lat":"-INF"}}', '{"temperature":"nan","gps_coordinates":{"lat":"x"}}']
+    log = spark.createDataFrame([(t.encode(), S.LOG_TOPIC) for t in texts], "value binary, topic string")
+    counts = {r.field: (r.present, r.mistyped) for r in Q.mistyped_fields_report(log).collect()}
+    assert counts["temperature"] == counts["gps_coordinates"] == (2, 1)
+    typed = R.parse_readings(log).collect()
+    assert [r.temperature is None for r in typed] == [r.gps_coordinates is None for r in typed] == [False, True]
