@@ -5,17 +5,26 @@
 With ``--output`` the result is written to PATH as Parquet (the path must
 not exist yet); otherwise its first rows are printed.  ``python -m
 millwright --list`` names the jobs.
+
+Three jobs keep their own sink and checkpoint, so each run takes what is new since
+the last one. With ``--once`` they stop when they have caught up:
+
+    python -m millwright metrics_job LOG --sink TABLE --checkpoint FOLDER [--format kafka] [--once]
+    python -m millwright inspect_and_process LOG --commits COMMITS --sink TABLE --checkpoint FOLDER
+    python -m millwright run_pipeline DEVICES --sink FOLDER [--once]
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from millwright.plans import batch, pipeline, streams
+from millwright.streaming.fanout import run_queries
 
 
 def jobs() -> dict:
@@ -29,6 +38,33 @@ def jobs() -> dict:
     return found
 
 
+def metrics_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    query = streams.metrics_job(
+        spark, args.folder, args.sink, args.checkpoint, source_format=args.format,
+        starting_offsets=args.start, available_now=args.once,
+    )
+    run_queries([query])
+    return streams.metrics_table(spark, args.sink)
+
+
+def inspect_and_process(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    commits = spark.read.parquet(args.commits)
+    return streams.inspect_and_process(spark, args.folder, commits, args.sink, args.checkpoint)
+
+
+def run_pipeline(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    config = pipeline.PipelineConfig(device_folder=args.folder, work_folder=args.sink, available_now=args.once)
+    return pipeline.run_pipeline(spark, config)
+
+
+#: Jobs with a sink of their own, and the arguments that each needs.
+KEPT_JOBS = {
+    "metrics_job": (metrics_job, ("sink", "checkpoint")),
+    "inspect_and_process": (inspect_and_process, ("sink", "checkpoint", "commits")),
+    "run_pipeline": (run_pipeline, ("sink",)),
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="millwright", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
@@ -36,15 +72,25 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output")
     parser.add_argument("--rows", type=int, default=20)
     parser.add_argument("--list", action="store_true")
+    for option in ("--sink", "--checkpoint", "--commits"):
+        parser.add_argument(option)
+    parser.add_argument("--format", default="parquet", choices=["parquet", "kafka"])
+    parser.add_argument("--start", default="latest", choices=["latest", "earliest"])
+    parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(registry)))
+        print("\n".join(sorted([*registry, *KEPT_JOBS])))
         return 0
-    if args.job not in registry or not args.folder:
+    if args.job not in [*registry, *KEPT_JOBS] or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder")
+    run, needed = KEPT_JOBS.get(args.job, (None, ()))
+    if missing := [name for name in needed if not getattr(args, name)]:
+        parser.error(f"{args.job} needs --{' and --'.join(missing)}")
+    logging.basicConfig()
+    logging.getLogger("millwright").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"millwright-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.folder)
+    result = run(spark, args) if run else registry[args.job](spark, args.folder)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

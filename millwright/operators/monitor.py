@@ -155,7 +155,8 @@ def topic_monitor(
     first = first_decodable(sample)
     log.info("log topics: %s", sorted(r.topic for r in topics.collect()))
     log.info("end offsets of %s: %s", topic, [tuple(r) for r in ends.collect()])
-    log.info("sample of %s: %d records", topic, sample.count())
+    for r in sample.collect():
+        log.info("unread record of %s: partition %s, offset %s, value %r", topic, r.partition, r.offset, r.value)
     log.info("first decodable sampled record: %s", [tuple(r) for r in first.collect()])
     return {"topics": topics, "end_offsets": ends, "sample": sample, "first_decodable": first}
 
