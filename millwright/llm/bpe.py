@@ -49,10 +49,22 @@ def fragment_pattern(pairs: set[tuple[int, int]]) -> str:
     """A fragment: white space, then all up to the next white space at a certain cut."""
     blanks = {ord(b) for b in BLANKS}
     joined = {first for first, second in pairs if second in blanks and first not in blanks}
-    # A letter outside ASCII ends in a byte that others share, so all count as joined with it.
-    before = "".join(re.escape(chr(b)) for b in sorted(joined) if b < 128) + (r"\x80-\U0010ffff" if max(joined, default=0) > 127 else "")
-    inside = f"(?:[^{BLANKS}]+(?:(?<=[{before}])[{BLANKS}]+)?)+" if before else f"[^{BLANKS}]+"
-    return f"[{BLANKS}]*{inside}|[{BLANKS}]+"
+    letters = [chr(c) for c in range(0xD800)] + [chr(c) for c in range(0xE000, 0x10000)]
+    before = "".join(re.escape(c) for c in letters if c.encode()[-1] in joined)
+    # The rarer letters beyond are too many to list, so all count as joined with white space.
+    before += r"\U00010000-\U0010ffff" if max(joined, default=0) > 127 else ""
+    further = f"(?:(?<=[{before}])[{BLANKS}]+[^{BLANKS}]*)*" if before else ""
+    return f"[{BLANKS}]*[^{BLANKS}]+{further}|[{BLANKS}]+"
+
+
+def token_bytes(spec: dict) -> np.ndarray | None:
+    """How many bytes of a text each id stands for; None if the tokenizer changes or drops any."""
+    vocabulary = spec["model"]["vocab"]
+    pre = spec.get("pre_tokenizer") or {}
+    if spec.get("normalizer") or pre.get("type") != "ByteLevel" or pre.get("add_prefix_space") or not byte_letters().keys() <= vocabulary.keys():
+        return None
+    sizes = {i: len(token) for token, i in vocabulary.items()} | {t["id"]: len(t["content"].encode()) for t in spec.get("added_tokens", [])}
+    return np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
 
 
 class FragmentEncoder:
@@ -65,9 +77,10 @@ class FragmentEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        model = json.loads(tokenizer_json)["model"]
-        pairs = inner_pairs(model["vocab"], model.get("end_of_word_suffix") or "")
+        spec = json.loads(tokenizer_json)
+        pairs = inner_pairs(spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or "")
         self.fragment = re.compile(fragment_pattern(pairs))
+        self.token_bytes = token_bytes(spec)
         self.ids: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -82,10 +95,25 @@ class FragmentEncoder:
         missing = [f for f in dict.fromkeys(fragments) if f not in self.ids]
         for start in range(0, len(missing), CACHED_FRAGMENTS):
             part = missing[start : start + CACHED_FRAGMENTS]
-            for f, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.ids[f] = np.array(e.ids, "<u4").tobytes()
+            self.ids.update(zip(part, self.encode_fragments(part), strict=True))
         return b"".join(map(self.ids.__getitem__, fragments))
 
+    def encode_fragments(self, fragments: list[str]) -> Iterator[bytes]:
+        """The ids of each of a text's fragments, given in the text's order."""
+        if self.token_bytes is None:
+            for encoded in self.tokenizer.encode_batch_fast(fragments, add_special_tokens=False):
+                yield np.array(encoded.ids, "<u4").tobytes()
+            return
+        # No token spans a cut, so one call encodes all, and the bytes tell whose each id is.
+        encoded = self.tokenizer.encode_batch_fast(["".join(fragments)], add_special_tokens=False)[0]
+        ids = np.array(encoded.ids, "<u4")
+        ends = np.cumsum([len(f.encode()) for f in fragments])
+        cuts = 4 * (np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1)
+        data, start = ids.tobytes(), 0
+        for end in cuts.tolist():
+            yield data[start:end]
+            start = end
+
     def decode(self, ids: bytes) -> str:
         return self.tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
 
