@@ -86,6 +86,18 @@ def group_start_offsets(commits: DataFrame, group: str, topic: str) -> DataFrame
     return latest_commits(own).select("partition", F.col("committed_offset").alias("start_offset"))
 
 
+def sample_ranges(records: DataFrame, n: int, from_offsets: DataFrame | None = None) -> DataFrame:
+    """Per partition, the lowest and highest offset among the first ``n`` unread
+    records: ``partition, low, high``.  Reads no record values.  The ordered
+    limit runs as a per-partition top-n and a merge of those, never a full sort.
+    """
+    places = records.select("partition", "offset")
+    if from_offsets is not None:
+        places = places.join(from_offsets, "partition", "inner").where(F.col("offset") >= F.col("start_offset"))
+    first = places.select("partition", "offset").orderBy("partition", "offset").limit(n)
+    return first.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+
+
 def sample_messages(
     log_df: DataFrame,
     topic: str = S.LOG_TOPIC,
@@ -96,15 +108,17 @@ def sample_messages(
 
     ``from_offsets`` (``partition, start_offset``) gives where reading starts;
     partitions it does not list have nothing unread.  Without it every record
-    is unread.  The ordered limit runs as a per-partition top-n and a merge of
-    those, never a full sort.
+    is unread.
+
+    A first job finds the records' places, at most one offset range per log
+    partition; the result reads values in those ranges only, by a filter that
+    reaches the scan.
     """
     records = log_df.where(F.col("topic") == F.lit(topic))
-    if from_offsets is not None:
-        records = records.join(from_offsets, "partition", "inner").where(
-            F.col("offset") >= F.col("start_offset")
-        )
-    return records.select(*S.LOG_COLUMNS).orderBy("partition", "offset").limit(n)
+    wanted = F.lit(False)
+    for r in sample_ranges(records, n, from_offsets).collect():
+        wanted = wanted | ((F.col("partition") == r.partition) & F.col("offset").between(r.low, r.high))
+    return records.where(wanted).select(*S.LOG_COLUMNS).orderBy("partition", "offset").limit(n)
 
 
 def first_decodable(sample: DataFrame) -> DataFrame:
@@ -142,10 +156,9 @@ def topic_monitor(
     while client errors propagate and fail the run.  Returns the parts by
     name, ``end_offsets`` being the main result.
 
-    The log is scanned twice: once for the per-partition end offsets (one
-    row per topic partition, checkpointed and reused for the topic set) and
-    once for the sample (at most ``n`` rows, checkpointed and reused for the
-    first decodable record).
+    The log's values are read for the sample only (at most ``n`` rows,
+    checkpointed and reused for the first decodable record).  The end offsets
+    (one row per topic partition) are checkpointed and reused for the topic set.
     """
     checkpoint_root(log_df.sparkSession)
     summary = all_end_offsets(log_df).checkpoint(eager=True)

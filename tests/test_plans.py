@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from millwright.operators import monitor
 from millwright.plans import batch
 
 JOBS = sorted(
@@ -19,6 +20,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def full_scan_details(spark):
+    """Plans name all columns and filters of a scan."""
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    yield
+    spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_no_python_in_plan(spark, data_root, name):
     plan = _plan(getattr(batch, name)(spark, f"{data_root}/odd"))
@@ -39,14 +49,17 @@ def test_log_metrics_prune_and_push_topic(spark, data_root):
     assert plan.count("from_json") == 1, plan
 
 
-def test_readings_metrics_read_only_needed_columns(spark, data_root):
-    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    try:
-        plan = _plan(batch.window_metrics(spark, f"{data_root}/sf0.01"))
-    finally:
-        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+def test_readings_metrics_read_only_needed_columns(spark, data_root, full_scan_details):
+    plan = _plan(batch.window_metrics(spark, f"{data_root}/sf0.01"))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     columns = {c.split(":")[0] for c in schema.split(",")}
     assert columns == {"machine_id", "location", "timestamp", "temperature", "vibration",
                        "power_consumption_kw", "defect_count"}, schema
+
+
+def test_log_sample_reads_values_of_its_ranges_only(spark, data_root, full_scan_details):
+    log = spark.read.parquet(f"{data_root}/sf0.01/message_log.parquet")
+    places = _plan(monitor.sample_ranges(log.where("topic = 'machine-data'"), 30))
+    assert "value" not in re.search(r"ReadSchema: struct<([^>]*)>", places).group(1), places
+    pushed = re.search(r"PushedFilters: \[(.*?)\], ReadSchema", _plan(monitor.sample_messages(log, "machine-data", 30))).group(1)
+    assert "GreaterThanOrEqual(offset," in pushed, pushed
