@@ -75,6 +75,18 @@ def test_fragments_encode_like_whole_texts(docs, tokenizers_folder, name):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_cuts_hold_beside_any_white_space(tokenizers_folder, name):
+    own = bpe.FragmentEncoder(bpe.read_tokenizer(os.path.join(tokenizers_folder, name)))
+    # Made-up texts of letters that share bytes with white space, marks, and special tokens.
+    parts = [" ", "  ", "\n", "\t", "a", "B", "7", "à", "é", "\xa0", "\u2003", "中", "😀", "\u0300", "'s", "-", "<|endoftext|>"]
+    random = np.random.default_rng(5)
+    for _ in range(3_000):
+        text = "".join(random.choice(parts, random.integers(1, 40)))
+        ids = own.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == ids, text
+
+
 def test_rising_sequences_round_trip():
     for values in ([], [0], [5, 5, 5], [0, 1 << 40], sorted(np.random.default_rng(1).integers(0, 9_999, 500).tolist())):
         coded = token_store.EliasFano(*token_store.EliasFano.encode(np.array(values, np.int64)), len(values))
