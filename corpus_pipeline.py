@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.llm import bpe, exact_dedup, mixing, near_dedup, toxicity
 from millwright.llm.common import stored
-from millwright.llm.queries import labelled_domains, tokenizer_file, toxicity_model
+from millwright.llm.queries import labelled_domains, tokenizer_file, toxicity_model, with_token_counts
 from millwright.session import fresh_folder
 from millwright.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated until good and poor text have their target shares."""
     model = mixing.fit_domains(labelled_domains(docs, read_table(spark, folder, "labels")), list(MIX))
-    mixed = mixing.mix_to_targets(docs, model, list(MIX.values()), least_rate=1.0, carry=True)
+    mixed = mixing.mix_to_targets(with_token_counts(docs), model, list(MIX.values()), least_rate=1.0, carry=True)
     return mixing.repeated_to_rate(mixed).select(docs.columns)
 
 

@@ -55,6 +55,7 @@ def mix_to_targets(
     tolerance: float = 1e-6,
     id_column: str = "doc_id",
     text_column: str = "text",
+    tokens_column: str = "n_tokens",
     carry: bool = False,
 ) -> DataFrame:
     """Every document's rate in a mix whose domains have the ``targets`` as token shares.
@@ -64,19 +65,24 @@ def mix_to_targets(
     No rate is below ``least_rate``; 1 keeps every document. If the targets can't
     be met within that, the rates come as near as ``max_steps`` steps bring them.
 
+    ``tokens_column`` holds each document's number of tokens, counted with the
+    tokenizer that the mix is meant for: a word takes more tokens in some domains
+    than in others. Nulls count as 0.
+
     Returns the id column (with ``carry`` every column of ``docs``; those named
-    like a result are replaced), ``n_tokens`` (words), ``posteriors`` (one
-    probability a domain) and ``rate``. Null and empty texts have no tokens and
-    get the rate that the classifier's prior gives. Rows that repeat an id are
+    like a result are replaced), ``n_tokens``, ``posteriors`` (one probability a
+    domain) and ``rate``. Documents without tokens get the rate that their
+    probabilities give. Rows that repeat an id are
     documents each. An empty table gives no rows.
     """
     weights = np.array(targets, float) / sum(targets)
     columns = [c for c in docs.columns if c.lower() not in RESULTS] if carry else [id_column]
-    known = docs.select(F.struct(*(docs[f"`{c}`"] for c in columns)).alias("doc"), words(text_or_empty(docs[text_column])).alias(WORDS))
-    rows = stored(
-        model.transform(known).select("doc", F.size(WORDS).cast("long").alias("n_tokens"), vector_to_array("probability").alias("posteriors")),
-        "posteriors",
+    known = docs.select(
+        F.struct(*(docs[f"`{c}`"] for c in columns)).alias("doc"),
+        F.coalesce(docs[tokens_column].cast("long"), F.lit(0)).alias("n_tokens"),
+        words(text_or_empty(docs[text_column])).alias(WORDS),
     )
+    rows = stored(model.transform(known).select("doc", "n_tokens", vector_to_array("probability").alias("posteriors")), "posteriors")
     count = len(weights)
     steps: list[np.ndarray] = []
     p = [F.get("posteriors", F.lit(d)) for d in range(count)]

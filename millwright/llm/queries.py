@@ -105,8 +105,13 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id").withColumnRenamed("doc_id", "id")
 
 
+def with_token_counts(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``n_tokens``, counted with the word tokenizer."""
+    return bpe.encode_texts(docs, tokenizer_file("word_bpe_49k.json")).drop("token_ids")
+
+
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's rate in a mix with the target shares of good, poor and toxic text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     model = mixing.fit_domains(labelled_domains(docs, read_table(spark, folder, "labels")), list(TARGET_MIX))
-    return mixing.mix_to_targets(docs, model, list(TARGET_MIX.values()))
+    return mixing.mix_to_targets(with_token_counts(docs), model, list(TARGET_MIX.values()))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millwright.llm import bpe, exact_dedup, graph_ann, line_dedup, mixing, near_dedup, pii, token_store, toxicity, warc
+from millwright.llm import bpe, exact_dedup, graph_ann, line_dedup, mixing, near_dedup, pii, queries, token_store, toxicity, warc
 from millwright.llm.common import stored
 from millwright.session import fresh_folder
 
@@ -209,7 +209,29 @@ def test_mix_meets_its_targets(spark):
     labelled = spark.createDataFrame(rows, "id long, text string, domain string")
     model = mixing.fit_domains(labelled, ["good", "poor"])
     table = labelled.select(F.col("id").alias("doc_id"), "text").union(spark.createDataFrame([(None, None)], "doc_id long, text string"))
+    table = table.withColumn("n_tokens", F.size(F.split("text", " +")))
     found = mixing.mix_to_targets(table, model, [0.5, 0.5]).toPandas()
     totals = (np.stack(found.posteriors) * (found.rate * found.n_tokens).to_numpy()[:, None]).sum(axis=0)
     assert np.allclose(totals / totals.sum(), 0.5, atol=1e-3) and (found.rate >= 0).all() and len(found) == 201
     assert mixing.mix_to_targets(table.limit(0), model, [0.5, 0.5]).isEmpty()
+
+
+def test_mix_targets_are_shares_of_tokens(spark, tokenizers_folder, tmp_path):
+    from tokenizers import Tokenizer
+
+    # Made up: words of the poor texts take many tokens each, and one text has no blanks at all.
+    texts = {"good": "a calm and simple text about the sea ", "poor": "#~#=%& ^|^;;{ zxqj~~vk "}
+    rows = [(i, texts["poor" if i % 4 == 0 else "good"] * (5 + i % 3), int(i % 4 > 0), 0) for i in range(200)] + [(200, "海と山" * 50, 1, 0), (201, "grobnik " * 9, 0, 1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    table.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    table.select("doc_id", "quality", "toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizers_folder, "word_bpe_49k.json"))
+    counts = {i: len(tokenizer.encode(text, add_special_tokens=False).ids) for i, text, *_ in rows}
+    assert {r.doc_id: r.n_tokens for r in queries.mixing_rates(spark, str(tmp_path)).collect()} == counts
+
+    kept = table.where("toxic = 0")
+    model = mixing.fit_domains(queries.labelled_domains(kept.select("doc_id", "text"), table), ["good", "poor"])
+    mixed = mixing.mix_to_targets(queries.with_token_counts(kept), model, [0.8, 0.2], least_rate=1.0).collect()
+    tokens = {r.doc_id: r.rate * counts[r.doc_id] for r in mixed}
+    poor = sum(n for i, n in tokens.items() if i % 4 == 0 and i < 200)
+    assert abs(poor / sum(tokens.values()) - 0.2) < 0.01
