@@ -1,10 +1,10 @@
 """Personal data in texts: exact rules, and candidates judged by boosted trees.
 
 Four rules find e-mail addresses, IP addresses, payment cards and phone numbers.
-Looser generators propose further, overlapping spans. Gradient-boosted trees learn from
-the spans that the rules confirm or reject what such data look like in form and
-surroundings, and a threshold per kind, set on documents outside the training, decides
-which proposals join the rules' spans.
+Looser generators propose further, overlapping spans. No rule can confirm those, so
+gradient-boosted trees learn from the rules' spans written in looser forms at their
+places, against proposals that are ordinary numbers or texts. A threshold per kind, set
+on documents outside the training, decides which proposals join the rules' spans.
 
 Everything runs as Spark SQL expressions; the fitted trees become one too.
 """
@@ -44,6 +44,18 @@ GENERATORS = {
 #: Words that announce such data shortly before it.
 CUES = r"(?i)\b(?:e-?mail|mail|contact|ip|host|server|address|card|visa|payment|phone|tel|call|mobile|fax)\b"
 
+#: Numbers in use for something else: dates and years, ISBNs.
+DATED = r"^(?:[0-9]{1,2}[ .-][0-9]{1,2}[ .-])?(?:1[5-9]|20)[0-9]{2}(?![0-9])|^97[89][ -]?[0-9]"
+#: Whole and decimal numbers, also with their thousands set apart.
+PLAIN = r"^[0-9]+(?:\.[0-9]+)?$|^[0-9]{1,3}(?:[ .][0-9]{3})+$"
+#: A part above 255.
+TOO_LARGE = r"(?<![0-9])(?:[3-9][0-9]{2}|2[6-9][0-9]|25[6-9])(?![0-9])"
+#: Lengths of card numbers, the shorter ones with the figures they begin with.
+CARD_NUMBER = r"^(?:4[0-9]{12}|3[0689][0-9]{12}|3[47][0-9]{13}|[0-9]{16,19})$"
+
+#: What the generators propose though it is no personal data.
+ORDINARY = {"email": "5 @ 3.50", "ip": "10, 20, 30, 40", "card": "1234.5678.9012.3456", "phone": "2024-03-15 10"}
+
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -89,6 +101,35 @@ def matches(text: Column, pattern: str) -> Column:
     return F.when(F.rlike(text, F.lit(pattern)), F.aggregate(pairs, begin, step)["found"]).otherwise(F.array().cast(SPAN))
 
 
+def ordinary(span: Column) -> Column:
+    """Whether a proposed span can't be personal data of its kind, however it is written."""
+    value, number = span["value"], digits(span["value"])
+    inside_word = F.rlike(span["before"], F.lit(r"[\p{L}_]$")) | F.rlike(span["after"], F.lit(r"^[\p{L}_]"))
+    unnamed = F.rlike(value, F.lit(PLAIN)) & ~F.rlike(span["before"], F.lit(CUES))
+    return (
+        F.when(span["kind"] == "email", ~F.rlike(value, F.lit("[A-Za-z]{2}$")))
+        .when(span["kind"] == "ip", inside_word | F.contains(value, F.lit(",")) | F.rlike(value, F.lit(TOO_LARGE)))
+        .when(span["kind"] == "card", inside_word | ~luhn(number) | ~F.rlike(number, F.lit(CARD_NUMBER)))
+        .otherwise(inside_word | unnamed | F.rlike(value, F.lit(DATED)))
+    )
+
+
+def loose_forms(span: Column) -> Column:
+    """A rule's span as people also write it: signs spelled out, no +, other separators, a shorter card number."""
+    value, number = span["value"], digits(span["value"])
+    name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    spelled = lambda at, dot: F.concat(name, F.lit(at), F.replace(host, F.lit("."), F.lit(dot)))
+    start = F.concat(F.lit("37"), F.substring(number, 3, 12))
+    short = F.concat(start, F.element_at(F.filter(F.array(*(F.lit(str(d)) for d in range(10))), lambda d: luhn(F.concat(start, d))), 1))
+    local = F.regexp_replace(value, r"^\+", "")
+    return (
+        F.when(span["kind"] == "email", F.array(spelled(" [at] ", " [dot] "), spelled("(at)", "(dot)"), spelled(" (at) ", "."), spelled(" @ ", ".")))
+        .when(span["kind"] == "ip", F.array(F.replace(value, F.lit("."), F.lit(" . ")), F.replace(value, F.lit("."), F.lit(". "))))
+        .when(span["kind"] == "card", F.array(F.regexp_replace(number, "([0-9]{4})(?=[0-9])", "$1."), short, F.regexp_replace(short, "^(.{4})(.{6})", "$1 $2 ")))
+        .otherwise(F.array(local, F.concat(F.lit("00"), local), F.regexp_replace(local, "[ ().-]+", "-"), F.regexp_replace(value, r"^\+[0-9]+[ .-]+", "")))
+    )
+
+
 def features(span: Column) -> dict[str, Column]:
     """Form and surroundings of a proposed span as numbers."""
     value, number = span["value"], digits(span["value"])
@@ -101,10 +142,11 @@ def features(span: Column) -> dict[str, Column]:
         "largest_group": F.array_max(F.transform(F.split(value, "[^0-9A-Za-z]+"), F.length)),
         "figures_per_kind": F.size(F.array_distinct(F.split(number, ""))),
         "sign": F.rlike(value, F.lit(r"[@+]")).cast("int"),
-        "too_large_part": F.rlike(value, F.lit(r"(?<![0-9])(?:[3-9][0-9]{2}|2[6-9][0-9]|25[6-9])(?![0-9])")).cast("int"),
+        "too_large_part": F.rlike(value, F.lit(TOO_LARGE)).cast("int"),
         "joined_before": F.rlike(span["before"], F.lit(r"[\p{L}0-9_.,/+-]$")).cast("int"),
         "joined_after": F.rlike(span["after"], F.lit(r"^[\p{L}0-9_/-]")).cast("int"),
         "announced": F.rlike(span["before"], F.lit(CUES)).cast("int"),
+        "ordinary": ordinary(span).cast("int"),
     }
 
 
@@ -144,10 +186,13 @@ def overlaps(a: Column, b: Column) -> Column:
 def proposals(text: Column) -> Column:
     """Generated spans with their kind and the text around them."""
 
-    def described(kind: str) -> Column:
-        return F.transform(matches(text, GENERATORS[kind]), lambda span: with_context(kind, span))
+    return F.concat(*(with_context(text, kind, matches(text, GENERATORS[kind])) for kind in KINDS))
 
-    def with_context(kind: str, span: Column) -> Column:
+
+def with_context(text: Column, kind: str, spans: Column) -> Column:
+    """Spans of one kind with the text around them."""
+
+    def described(span: Column) -> Column:
         begin = F.greatest(span["start"] - 24, F.lit(0))
         return F.struct(
             F.lit(kind).alias("kind"),
@@ -158,7 +203,7 @@ def proposals(text: Column) -> Column:
             F.substring(text, span["end"] + 1, F.lit(12)).alias("after"),
         )
 
-    return F.concat(*map(described, KINDS))
+    return F.transform(spans, described)
 
 
 def fit_judge(
@@ -166,18 +211,32 @@ def fit_judge(
 ) -> SpanJudge:
     """Fit trees and thresholds on about ``max_documents`` documents at most.
 
-    A proposal counts as personal data if a rule confirms it. On a quarter of the
-    documents each kind's threshold is set to the lowest score from which at
-    least ``precision`` of the proposals are confirmed. A kind without such a
-    score, or a sample without both outcomes, adds nothing.
+    The rules' spans, written in looser forms at their places, are the examples of
+    personal data. Counterexamples are ordinary proposals, found or put in such places,
+    and proposals of another kind there. Other proposals that no rule confirms may be
+    personal data and are left out, so a loose form isn't lost for being common.
+
+    On a quarter of the documents each kind's threshold is set to the lowest score
+    from which at least ``precision`` of the examples are personal data. A kind
+    without such a score, or of which the rules find nothing, adds nothing.
     """
+    text = F.col("text")
     rows = sampled(docs.select(docs[id_column].alias("id"), text_or_empty(docs[text_column]).alias("text")), F.col("id"), max_documents)
-    base = rule_spans(F.col("text"))
-    found = rows.select("id", F.concat(*base.values()).alias("base"), proposals(F.col("text")).alias("proposed")).where(F.size("proposed") > 0)
-    confirmed = F.transform("proposed", lambda p: F.struct(p.alias("span"), F.exists("base", lambda b: overlaps(b, p)).cast("double").alias("label")))
-    spans = found.select("id", F.explode(confirmed).alias("c")).select("id", "c.*")
+    base = F.concat(*(with_context(text, kind, spans) for kind, spans in rule_spans(text).items()))
+    found = stored(rows.select("id", base.alias("base"), proposals(text).alias("proposed")).where((F.size("base") > 0) | (F.size("proposed") > 0)), "spans")
+
+    free = F.filter("proposed", lambda p: ~F.exists("base", lambda b: overlaps(b, p)))
+    rejected = found.select("id", F.explode(free).alias("span")).where(ordinary(F.col("span"))).select("id", "span", F.lit(0.0).alias("label"))
+
+    usual = F.element_at(F.create_map(*(F.lit(x) for pair in ORDINARY.items() for x in pair)), F.col("own.kind"))
+    written = found.select("id", F.explode("base").alias("own")).select("id", "own", F.explode(F.concat(loose_forms(F.col("own")), F.array(usual))).alias("value"))
+    begin = F.length("own.before")
+    place = F.struct(begin.alias("start"), (begin + F.length("value")).alias("end"))
+    there = written.select("id", "own.kind", place.alias("place"), proposals(F.concat("own.before", "value", "own.after")).alias("proposed"))
+    made = there.select("id", "kind", F.explode(F.filter("proposed", lambda p: overlaps(p, F.col("place")))).alias("span"))
+    examples = rejected.union(made.select("id", "span", ((F.col("span.kind") == F.col("kind")) & ~ordinary(F.col("span"))).cast("double")))
     table = stored(
-        spans.select((F.pmod(F.xxhash64("id"), F.lit(4)) == 0).alias("held"), F.col("span.kind").alias("name"), "label", *(c.cast("double").alias(n) for n, c in features(F.col("span")).items())),
+        examples.select((F.pmod(F.xxhash64("id"), F.lit(4)) == 0).alias("held"), F.col("span.kind").alias("name"), "label", *(c.cast("double").alias(n) for n, c in features(F.col("span")).items())),
         "span-features",
     )
     training = table.where(~F.col("held"))
@@ -194,7 +253,7 @@ def fit_judge(
 
     judge = SpanJudge([(w, tree(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees, strict=True)])
     held = VectorAssembler(inputCols=names, outputCol="features").transform(table.where("held"))
-    scored = model.transform(held).select("name", "label", F.round(F.element_at(vector_to_array("probability"), 2), 4).alias("score"))
+    scored = model.transform(held).select("name", "label", (F.floor(F.element_at(vector_to_array("probability"), 2) * 10_000) / 10_000).alias("score"))
     counts = scored.groupBy("name", "score").agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("score")).collect()
     for kind in KINDS:
         right = total = 0

@@ -185,6 +185,26 @@ def test_personal_data_rules(spark):
         assert [tuple(s) for s in r.base_spans] == want == [tuple(s) for s in r.spans]
 
 
+def test_common_loose_forms_of_personal_data_are_found(spark):
+    # Addresses and numbers are made up.
+    def card(start):
+        return next(n for n in (start + str(d) for d in range(10)) if sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(n))) % 10 == 0)
+
+    rows, want = [], {}
+    for i in range(600):
+        strict = [f"ann.{i}@mail{i % 7}.example.com", f"10.{i % 256}.3.{i % 99}", card(f"41{i:03}1234567890"), f"+1 (843) 555-{1000 + i}"][i % 4]
+        loose = [("email", f"bob{i} [at] host [dot] com"), ("phone", f"(843) 555-{2000 + i}"), ("card", card(f"37{i:03}123456789")), None][i // 4 % 4]
+        plain = ["on 2024-03-15 we", "for 1, 2, 3, 4 of", f"no {card(f'52{i:03}1234567890')[:-1]}x", "about 1 234 567 890 of"][i // 16 % 4]
+        text = f"so {strict} then {plain} came "
+        if loose:
+            want[i] = (loose[0], len(text), len(text) + len(loose[1]))
+        rows.append((i, text + (loose[1] if loose else "") + " and more"))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = pii.find_personal_data(table, pii.fit_judge(table)).collect()
+    added = {r.doc_id: [tuple(s) for s in r.spans if s not in r.base_spans] for r in found}
+    assert added == {i: [want[i]] if i in want else [] for i in range(600)}
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up syllables; "grobnik" with any ending stands for an insult.
     random = np.random.default_rng(3)
