@@ -12,18 +12,24 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.common import BLANKS, text_or_empty, with_results
+from millwright.llm.common import BLANKS, free_name, text_or_empty, with_results
 
-#: Fragments whose ids a task remembers; it starts afresh beyond that.
-CACHED_FRAGMENTS = 1_000_000
+#: Memory for the ids that a worker remembers; it starts afresh beyond that.
+CACHED_BYTES = 80_000_000
+#: What a remembered fragment takes besides its letters and ids.
+ENTRY_BYTES = 170
+#: Fragments of a text that are looked up or encoded together.
+AT_ONCE = 4096
 
 
 @lru_cache
@@ -67,6 +73,53 @@ def token_bytes(spec: dict) -> np.ndarray | None:
     return np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
 
 
+class WordIds(dict):
+    """Ids of the stretches of text between single blanks, for tokenizers that drop white space.
+
+    A stretch is cut on at its other white space and before its closing marks, where no
+    token spans the pair of bytes either. Plain words go straight to the merges and are
+    remembered; whatever else is left goes through the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer, pairs: set[tuple[int, int]], added: str):
+        super().__init__()
+        self.tokenizer, self.size = tokenizer, 0
+        letters = {b: c for c, b in byte_letters().items()}
+        plain = [chr(c) for c in range(0x100) if chr(c).isalpha() and chr(c) not in "ªºµ"]
+        marks = [m for m in string.punctuation if m not in added and not any((ord(e), ord(m)) in pairs for e in string.ascii_letters)]
+        self.parts = re.compile(f"([{''.join(plain)}]+)(?:(?<=[A-Za-z])([{re.escape(''.join(marks))}]+))?")
+        self.blanks = re.compile(f"[{BLANKS}]+")
+        #: What normalising and pre-tokenising make of a plain letter.
+        self.spelt = {ord(c): "".join(letters[b] for b in tokenizer.normalizer.normalize_str(c).encode()) for c in plain}
+
+    @staticmethod
+    def fits(tokenizer, pairs: set[tuple[int, int]]) -> bool:
+        """Whether white space has no ids and letters are always cut from marks."""
+        if not tokenizer.normalizer or not tokenizer.pre_tokenizer or any(ord(b) in pair for b in BLANKS for pair in pairs):
+            return False
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str("ab,. c")] == ["ab", ",.", "c"]
+
+    def __missing__(self, stretch: str) -> bytes:
+        found = self.parts.fullmatch(stretch)
+        if found:
+            word, marks = found.groups()
+            ids = self[word] + self[marks] if marks else pack_ids([token.id for token in self.tokenizer.model.tokenize(stretch.translate(self.spelt))])
+        elif len(pieces := self.blanks.split(stretch)) > 1:
+            return b"".join(map(self.__getitem__, pieces))
+        else:
+            ids = pack_ids(self.tokenizer.encode_batch_fast([stretch], add_special_tokens=False)[0].ids)
+        self.size += ENTRY_BYTES + len(stretch) + len(ids)
+        if self.size > CACHED_BYTES:
+            self.clear()
+            self.size = 0
+        self[stretch] = ids
+        return ids
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class FragmentEncoder:
     """Encodes texts with a tokenizer given as the JSON of its file."""
 
@@ -82,20 +135,30 @@ class FragmentEncoder:
         self.fragment = re.compile(fragment_pattern(pairs))
         self.token_bytes = token_bytes(spec)
         self.ids: dict[str, bytes] = {}
+        self.size = 0
+        added = "".join(t["content"] for t in spec.get("added_tokens", []))
+        self.words = WordIds(self.tokenizer, pairs, added) if WordIds.fits(self.tokenizer, pairs) else None
 
     def encode(self, text: str) -> bytes:
         """The ids of the text as little-endian unsigned 32-bit integers."""
+        if self.words is not None:
+            return b"".join(map(self.words.__getitem__, text.split(" ")))
         fragments = self.fragment.findall(text)
+        return b"".join(self.encode_some(fragments[i : i + AT_ONCE]) for i in range(0, len(fragments), AT_ONCE))
+
+    def encode_some(self, fragments: list[str]) -> bytes:
+        """The ids of neighbouring fragments; those not met before are encoded in one call."""
         try:
             return b"".join(map(self.ids.__getitem__, fragments))
         except KeyError:
             pass
-        if len(self.ids) > CACHED_FRAGMENTS:
+        if self.size > CACHED_BYTES:
             self.ids.clear()
+            self.size = 0
         missing = [f for f in dict.fromkeys(fragments) if f not in self.ids]
-        for start in range(0, len(missing), CACHED_FRAGMENTS):
-            part = missing[start : start + CACHED_FRAGMENTS]
-            self.ids.update(zip(part, self.encode_fragments(part), strict=True))
+        for fragment, ids in zip(missing, self.encode_fragments(missing), strict=True):
+            self.ids[fragment] = ids
+            self.size += ENTRY_BYTES + len(fragment) + len(ids)
         return b"".join(map(self.ids.__getitem__, fragments))
 
     def encode_fragments(self, fragments: list[str]) -> Iterator[bytes]:
@@ -130,42 +193,51 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def encode_column(text: Column, tokenizer_json: str) -> Column:
-    """Token ids of the text as little-endian unsigned 32-bit integers."""
+def encode_texts(docs: DataFrame, tokenizer_path: str, text_column: str = "text", decode: bool = False) -> DataFrame:
+    """``docs`` plus ``token_ids`` (binary, four bytes an id) and ``n_tokens``.
+
+    The ids equal those of encoding the whole text at once without special
+    tokens. Null and empty texts have no ids. With ``decode`` the text that the
+    tokenizer gives for the ids follows as ``decoded``, from the same worker. Columns
+    named like the results are replaced; rows never change in number.
+    """
+    tokenizer_json = read_tokenizer(tokenizer_path)
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<token_ids: binary, decoded: string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(tokenizer_json)
         for texts in batches:
-            yield pa.array([own.encode(t.as_py()) for t in texts], pa.binary())
+            ids = [own.encode(t.as_py()) for t in texts]
+            decoded = map(own.decode, ids) if decode else [None] * len(ids)
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["token_ids", "decoded"])
 
-    return encode(text_or_empty(text))
+    own = free_name("encoded", docs.columns)
+    found = docs.withColumn(own, encode(text_or_empty(docs[text_column])))
+    results = {"token_ids": F.col(own)["token_ids"], "n_tokens": (F.octet_length(F.col(own)["token_ids"]) / 4).cast("long")}
+    return with_results(found, results | ({"decoded": F.col(own)["decoded"]} if decode else {})).drop(own)
 
 
-def decode_column(ids: Column, tokenizer_json: str) -> Column:
-    """The text that the tokenizer gives for ids written by ``encode_column``."""
+def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
+    """``docs`` plus ``n_tokens``, as ``encode_texts`` gives it; the ids stay with the workers."""
+    tokenizer_json = read_tokenizer(tokenizer_path)
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(tokenizer_json)
-        for ids in batches:
-            yield pa.array([None if i.as_py() is None else own.decode(i.as_py()) for i in ids], pa.string())
-
-    return decode(ids)
-
-
-def encode_texts(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
-    """``docs`` plus ``token_ids`` (binary, four bytes an id) and ``n_tokens``.
+        for texts in batches:
+            yield pa.array([len(own.encode(t.as_py())) // 4 for t in texts], pa.int64())
 
-    The ids equal those of encoding the whole text at once without special
-    tokens. Null and empty texts have no ids. Columns named like the results are
-    replaced; rows never change in number.
-    """
-    ids = encode_column(docs[text_column], read_tokenizer(tokenizer_path))
-    encoded = with_results(docs, {"token_ids": ids})
-    return with_results(encoded, {"n_tokens": (F.octet_length("token_ids") / 4).cast("long")})
+    return with_results(docs, {"n_tokens": count(text_or_empty(docs[text_column]))})
 
 
 def decode_texts(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``encoded`` plus ``decoded``, the text of its ``token_ids``; null ids stay null."""
-    return with_results(encoded, {"decoded": decode_column(encoded["token_ids"], read_tokenizer(tokenizer_path))})
+    tokenizer_json = read_tokenizer(tokenizer_path)
+
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = encoder(tokenizer_json)
+        for ids in batches:
+            yield pa.array([None if i.as_py() is None else own.decode(i.as_py()) for i in ids], pa.string())
+
+    return with_results(encoded, {"decoded": decode(encoded["token_ids"])})

@@ -40,3 +40,26 @@ def sampled(df: DataFrame, key: Column, most: int) -> DataFrame:
     rows = df.count()
     steps = 1 << 20
     return df if rows <= most else df.where(F.pmod(F.xxhash64(key), F.lit(steps)) < most * steps // rows)
+
+
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, lengthened until none of the ``taken`` columns has it."""
+    while name.lower() in {t.lower() for t in taken}:
+        name += "_"
+    return name
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """The documents of ``labels`` (doc_id, ``label``) as (doc_id, text, ``label``), about ``most`` of each label.
+
+    The ids are chosen before any text is read. They are few, so they go to every
+    task, and no text is shuffled. Null labels and labels of missing documents are left out.
+    """
+    known = labels.select("doc_id", label).where(F.col(label).isNotNull())
+    steps = 1 << 20
+    rates = {r[label]: most * steps // r["count"] for r in known.groupBy(label).count().collect()}
+    if not rates:
+        return docs.select("doc_id", "text").join(known, "doc_id").limit(0)
+    share = F.create_map(*(F.lit(x) for pair in rates.items() for x in pair))[F.col(label)]
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < share)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -9,6 +9,8 @@ documents; a document's rate follows from its probabilities and the steps so far
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -29,25 +31,50 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), f"[{BLANKS}]+"), lambda w: w != "")
 
 
-def fit_domains(labelled: DataFrame, domains: list[str], max_documents: int = 10_000, hashes: int = 1 << 14) -> PipelineModel:
+@dataclass
+class DomainModel:
+    """Probabilities of the domains from a text's words."""
+
+    domains: int
+    #: The domains that the labelled rows had, in the classifier's order.
+    present: list[int]
+    classifier: PipelineModel | None
+
+    def posteriors(self, table: DataFrame) -> DataFrame:
+        """``table`` plus ``posteriors``: 0 for domains without labelled rows, and 1 for the only one with any.
+        Without labelled rows at all the domains are equally likely."""
+        if self.classifier is None:
+            known = self.present or range(self.domains)
+            return table.withColumn("posteriors", F.array(*(F.lit(1 / len(known) if d in known else 0.0) for d in range(self.domains))))
+        found = self.classifier.transform(table).withColumn("found", vector_to_array("probability"))
+        place = {d: i for i, d in enumerate(self.present)}
+        return found.withColumn("posteriors", F.array(*(F.get("found", F.lit(place[d])) if d in place else F.lit(0.0) for d in range(self.domains))))
+
+
+def fit_domains(labelled: DataFrame, domains: list[str], max_documents: int = 10_000, hashes: int = 1 << 14) -> DomainModel:
     """A classifier of (id, text, domain) rows by their hashed words.
 
     About ``max_documents`` rows at most are used. Rows of other domains are left out.
+    Domains without rows, and an empty table, are allowed; see ``DomainModel``.
     """
     places = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     rows = sampled(labelled.where(F.col("domain").isin(domains)), F.col("id"), max_documents)
-    table = stored(rows.select(words(text_or_empty("text")).alias(WORDS), places.cast("double").alias("label")), "domain-examples")
+    table = stored(rows.select(words(text_or_empty("text")).alias(WORDS), places.cast("int").alias("place")), "domain-examples")
+    present = sorted(r.place for r in table.select("place").distinct().collect())
+    if len(present) < 2:
+        return DomainModel(len(domains), present, None)
     stages = [
         HashingTF(inputCol=WORDS, outputCol=COUNTS, numFeatures=hashes),
         Normalizer(inputCol=COUNTS, outputCol=SHARES),
         LogisticRegression(featuresCol=SHARES, family="multinomial", regParam=1e-4, maxIter=30),
     ]
-    return Pipeline(stages=stages).fit(table)
+    label = F.array_position(F.array(*map(F.lit, present)), F.col("place")) - 1
+    return DomainModel(len(domains), present, Pipeline(stages=stages).fit(table.withColumn("label", label.cast("double"))))
 
 
 def mix_to_targets(
     docs: DataFrame,
-    model: PipelineModel,
+    model: DomainModel,
     targets: list[float],
     total_tokens: float | None = None,
     least_rate: float = 0.0,
@@ -64,6 +91,7 @@ def mix_to_targets(
     ``total_tokens``, by default the smallest number at which no domain shrinks.
     No rate is below ``least_rate``; 1 keeps every document. If the targets can't
     be met within that, the rates come as near as ``max_steps`` steps bring them.
+    The share of a domain that no document may belong to goes to the others.
 
     ``tokens_column`` holds each document's number of tokens, counted with the
     tokenizer that the mix is meant for: a word takes more tokens in some domains
@@ -82,7 +110,7 @@ def mix_to_targets(
         F.coalesce(docs[tokens_column].cast("long"), F.lit(0)).alias("n_tokens"),
         words(text_or_empty(docs[text_column])).alias(WORDS),
     )
-    rows = stored(model.transform(known).select("doc", "n_tokens", vector_to_array("probability").alias("posteriors")), "posteriors")
+    rows = stored(model.posteriors(known).select("doc", "n_tokens", "posteriors"), "posteriors")
     count = len(weights)
     steps: list[np.ndarray] = []
     p = [F.get("posteriors", F.lit(d)) for d in range(count)]
@@ -104,7 +132,9 @@ def mix_to_targets(
             break
         have, curvature = np.array(sums[:count]), np.array(sums[count:]).reshape(count, count)
         if want is None:
-            want = weights * (total_tokens or (have / weights).max())
+            reached = np.where(have > 0, weights, 0)
+            reached /= reached.sum()
+            want = reached * (total_tokens or (have[have > 0] / reached[have > 0]).max())
         short = want - have
         if np.abs(short).max() <= tolerance * want.sum():
             break

@@ -38,7 +38,7 @@ BLOCK = 1_000
 SMALL_BUCKET = 10_000
 #: Smallest shingle hashes kept of each set, to estimate similarities in a bucket.
 LEAST = 256
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 RESULTS = ("n_shingles", "component_id", "kept")
 
 _words: dict[bytes, int] = {}

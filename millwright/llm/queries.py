@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm import bpe, exact_dedup, graph_ann, line_dedup, mixing, near_dedup, pii, token_store, toxicity, warc
-from millwright.llm.common import stored
+from millwright.llm.common import labelled_texts, stored
 from millwright.session import fresh_folder
 from millwright.sources.tables import read_table
 
@@ -36,8 +36,7 @@ def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Documents encoded with the word tokenizer and decoded again, as digests."""
     path = tokenizer_file("word_bpe_49k.json")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    decoded = bpe.decode_texts(bpe.encode_texts(docs, path), path)
-    return decoded.select(
+    return bpe.encode_texts(docs, path, decode=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
@@ -55,9 +54,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """The model fitted on the labelled documents that are not held out."""
-    labelled = docs.select("doc_id", "text").join(labels.where(~held_out()).select("doc_id", "toxic"), "doc_id")
-    return toxicity.train(labelled)
+    """The model fitted on about 10,000 labelled documents of each class at most, none of them held out."""
+    return toxicity.train(labelled_texts(docs, labels.where(~held_out()), "toxic", 10_000))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,14 +98,14 @@ TARGET_MIX = {"good": 0.9, "poor": 0.08, "toxic": 0.02}
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents as (id, text, domain): toxic, or good or poor by their quality."""
+    """About 5,000 labelled documents of each domain at most as (id, text, domain): toxic, or good or poor by their quality."""
     domain = F.when(labels.toxic == 1, "toxic").when(labels.quality == 1, "good").when(labels.quality == 0, "poor")
-    return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id").withColumnRenamed("doc_id", "id")
+    return labelled_texts(docs, labels.select("doc_id", domain.alias("domain")), "domain", 5_000).withColumnRenamed("doc_id", "id")
 
 
 def with_token_counts(docs: DataFrame) -> DataFrame:
     """``docs`` plus ``n_tokens``, counted with the word tokenizer."""
-    return bpe.encode_texts(docs, tokenizer_file("word_bpe_49k.json")).drop("token_ids")
+    return bpe.count_tokens(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.llm import bpe, exact_dedup, graph_ann, line_dedup, mixing, near_dedup, pii, queries, token_store, toxicity, warc
-from millwright.llm.common import stored
+from millwright.llm.common import labelled_texts, stored
 from millwright.session import fresh_folder
 
 LONG = "word " * 30_000
@@ -236,6 +236,23 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_to_targets(table.limit(0), model, [0.5, 0.5]).isEmpty()
 
 
+def test_mix_without_documents_or_domains(spark):
+    schema = "id long, text string, domain string"
+    docs = spark.createDataFrame([(1, "calm text", 2), (2, None, 0), (2, "x " * 9_000, 9_000)], "doc_id long, text string, n_tokens long")
+    for rows, chances in (([], [0.5, 0.5]), ([(1, "calm text", "good")], [1.0, 0.0]), ([(1, "x", "other")], [0.5, 0.5])):
+        model = mixing.fit_domains(spark.createDataFrame(rows, schema), ["good", "poor"])
+        found = mixing.mix_to_targets(docs, model, [0.5, 0.5]).collect()
+        assert [r.posteriors for r in found] == [chances] * 3 and all(abs(r.rate - 1) < 1e-6 for r in found)
+        assert mixing.mix_to_targets(docs.limit(0), model, [0.5, 0.5]).isEmpty()
+
+
+def test_labelled_texts(spark, docs):
+    labels = spark.createDataFrame([(1, 1), (3, 0), (4, None), (99, 1), (None, 1), (5, 0)], "doc_id long, toxic int")
+    found = labelled_texts(docs, labels, "toxic", 100).collect()
+    assert sorted((r.doc_id, r.toxic) for r in found) == [(1, 1), (3, 0), (5, 0), (5, 0)]
+    assert labelled_texts(docs, labels.limit(0), "toxic", 100).isEmpty()
+
+
 def test_mix_targets_are_shares_of_tokens(spark, tokenizers_folder, tmp_path):
     from tokenizers import Tokenizer
 
