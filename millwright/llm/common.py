@@ -23,6 +23,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table that ``stored`` wrote, once nothing reads it any more."""
+    spark = table.sparkSession
+    for file in table.inputFiles()[:1]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(file).getParent()
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def text_or_empty(text: str | Column) -> Column:
     """The text, with null read as an empty text."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))

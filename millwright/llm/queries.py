@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.llm import bpe, exact_dedup, graph_ann, line_dedup, mixing, near_dedup, pii, token_store, toxicity, warc
+from millwright.llm import bpe, exact_dedup, graph_ann, line_dedup, mixing, near_dedup, packing, phrases, pii, token_store, toxicity, vector_codes, warc
 from millwright.llm.common import labelled_texts, stored
 from millwright.session import fresh_folder
 from millwright.sources.tables import read_table
@@ -93,6 +94,26 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 4096 tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json")).drop("token_ids")
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors as eight codes each, with what is lost by vector and by label."""
+    coded, books = vector_codes.encode_vectors(read_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(books.digest_text().encode()).hexdigest()
+    return vector_codes.with_group_errors(stored(coded.select("vec_id", "label", "codes", "error"), "coded-vectors"), "label").select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", F.col("group_error").alias("label_error"), F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two or three words that hold together most tightly in each language."""
+    return phrases.collocations(read_table(spark, folder, "documents").select("lang", "text"))
+
+
 #: Share of each domain's tokens in the training mix.
 TARGET_MIX = {"good": 0.9, "poor": 0.08, "toxic": 0.02}
 
