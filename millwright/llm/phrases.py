@@ -25,7 +25,7 @@ from millwright.llm.common import stored, text_or_empty
 #: fills up, more phrases seem proposed and are counted, and the result stays the same.
 TABLE_BITS = 1 << 26
 #: Words that a task counts before it passes counts on.
-SLICE_WORDS = 1_500_000
+SLICE_WORDS = 500_000
 #: Stands for the end of a piece; no UTF-8 text holds this byte.
 END = b"\xff"
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
