@@ -243,3 +243,32 @@ def commit_regressions(commits: DataFrame, block_hours: int = 24) -> DataFrame:
     return scanned.where(F.col("committed_offset") < F.col("previous_max")).select(
         "group_id", "topic", "partition", "committed_at", "committed_offset", "previous_max"
     )
+
+
+def consumer_delay(log_df: DataFrame, commits: DataFrame, block: int = 100_000) -> DataFrame:
+    """How many seconds each commit left its consumer group behind the log.
+
+    A record is unread at a commit if its offset is not below the committed one and it
+    was written by then. ``delay_seconds`` is the age of the oldest such record, 0 if
+    there is none, and NULL if the log has no record of that topic and partition.
+
+    The oldest record from an offset on is a running minimum over the offsets. If it is
+    younger than the commit, so are all others. ``block`` offsets are scanned together.
+    """
+    keys = ["topic", "partition"]
+    own = ["group_id", "committed_at", "committed_offset"]
+    records = log_df.select(*keys, F.col("offset").alias("at"), F.col("timestamp").alias("written"), *(F.lit(None).cast(commits.schema[c].dataType).alias(c) for c in own), F.lit(False).alias("is_commit"))
+    asked = commits.select(*keys, F.col("committed_offset").alias("at"), F.lit(None).cast("timestamp").alias("written"), *own, F.lit(True).alias("is_commit"))
+    found = running_extreme(records.unionByName(asked), "at", "written", "oldest", "min", inclusive=True, descending=True, block=block, partition_by=keys)
+    known = log_df.select(*keys).distinct().withColumn("known", F.lit(True))
+    oldest = F.when(F.col("oldest") <= F.col("committed_at"), F.col("oldest"))
+    behind = (F.unix_micros("committed_at") - F.unix_micros("oldest_unread_at")) / 1e6
+    return (
+        found.where("is_commit")
+        .join(known, keys, "left")
+        .withColumn("oldest_unread_at", oldest)
+        .select(
+            "group_id", *keys, "committed_at", "committed_offset", "oldest_unread_at",
+            F.when(F.col("known"), F.coalesce(behind, F.lit(0.0))).alias("delay_seconds"),
+        )
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright import schema as S
+from millwright.operators import counters
 from millwright.operators import ingest as I
 from millwright.operators import lateness as L
 from millwright.operators import machines
@@ -262,3 +263,15 @@ def device_clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted device messages, stamped, typed and cleaned (the detail path)."""
     validated = I.validate_payloads(I.filter_topics(_messages(spark, folder)))
     return R.clean_readings(I.stamped_readings(I.accepted(validated)))
+
+
+def machine_output_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return counters.machine_output_hourly(_readings(spark, folder))
+
+
+def machine_energy_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return counters.machine_energy_hourly(_readings(spark, folder))
+
+
+def consumer_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return O.consumer_delay(_log(spark, folder), _commits(spark, folder))

@@ -243,7 +243,48 @@ qualify row_number() over (
   partition by machine_id
   order by event_timestamp desc, processing_timestamp desc nulls last, record_id desc nulls last) = 1"""
 
+MACHINE_OUTPUT_HOURLY = f"""
+with r as (
+  select machine_id, "timestamp" as t, processing_timestamp as p, record_id as i, production_count as c, runtime_hours as h
+  from ({DEDUPLICATED_READINGS}) where machine_id is not null and "timestamp" is not null),
+units as (
+  select machine_id, t, p, i, c - lag(c) over w as step, c from r where c is not null
+  window w as (partition by machine_id order by t, p, i)),
+hours as (
+  select machine_id, t, p, i, h - lag(h) over w as step, h from r where h is not null
+  window w as (partition by machine_id order by t, p, i)),
+steps as (
+  select machine_id, t, 1 as n, 0 as u, 0 as h from r
+  union all select machine_id, t, 0, coalesce(case when step < 0 then c else step end, 0), 0 from units
+  union all select machine_id, t, 0, 0, coalesce(case when step < 0 then h else step end, 0) from hours)
+select machine_id, {_ts('t // 3600 * 3600')} as hour, sum(n) as readings, sum(u) as units_produced, sum(h) as hours_run
+from steps group by all"""
+
+MACHINE_ENERGY_HOURLY = f"""
+with r as (
+  select machine_id, cast("timestamp" as bigint) as t, power_consumption_kw as kw,
+    lead(cast("timestamp" as bigint)) over (partition by machine_id order by "timestamp", processing_timestamp, record_id) as following
+  from readings where machine_id is not null and "timestamp" is not null and isfinite(power_consumption_kw)),
+held as (select machine_id, kw, t, least(coalesce(following, t + 600), t + 600) as until from r),
+parts as (select *, unnest(range(t // 3600, (until - 1) // 3600 + 1)) as h from held where until > t)
+select machine_id, {_ts('h * 3600')} as hour,
+  sum(kw * (least(until, (h + 1) * 3600) - greatest(t, h * 3600))) / 3600 as energy_kwh,
+  sum(least(until, (h + 1) * 3600) - greatest(t, h * 3600)) as covered_seconds
+from parts group by machine_id, h"""
+
+CONSUMER_DELAY = """
+with c as (select row_number() over () as row, * from offset_commits)
+select any_value(group_id), any_value(c.topic), any_value(c.partition), any_value(committed_at), any_value(committed_offset),
+  min(l."timestamp") filter (l."offset" >= committed_offset and l."timestamp" <= committed_at) as oldest_unread_at,
+  case when count(l.topic) > 0 then coalesce(
+    epoch_us(any_value(committed_at)) - epoch_us(min(l."timestamp") filter (l."offset" >= committed_offset and l."timestamp" <= committed_at)), 0) / 1e6
+  end as delay_seconds
+from c left join message_log l on l.topic = c.topic and l.partition = c.partition group by row"""
+
 BY_QUERY: dict[str, str] = {
+    "machine_output_hourly": MACHINE_OUTPUT_HOURLY,
+    "machine_energy_hourly": MACHINE_ENERGY_HOURLY,
+    "consumer_delay": CONSUMER_DELAY,
     "key_spelling_variants": KEY_SPELLING_VARIANTS,
     "deduplicated_readings": DEDUPLICATED_READINGS,
     "machine_status_episodes": MACHINE_STATUS_EPISODES,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -151,6 +152,8 @@ def write_messages(
     by as many tasks as it has, with offsets that grow from batch to batch
     (with gaps, as log offsets may have).  A batch replayed after a failure
     leaves its complete output as it is, so no record is written or read twice.
+    Several queries may write to one log: each new checkpoint gets log
+    partitions of its own (see :func:`writer_number`).
     """
     cols = df.columns
     frame = df if "key" in cols else df.withColumn("key", F.lit(None).cast("binary"))
@@ -163,21 +166,49 @@ def write_messages(
         opts.update(options or {})
         return writer.format("kafka").options(**opts).start()
 
+    log = join_path(sink, "message_log.parquet")
+    writer_id = writer_number(df.sparkSession, log, checkpoint)
+
     def land(batch: DataFrame, batch_id: int) -> None:
-        records = log_records(batch, topic, batch_id, partitions)
-        write_batch_once(records, join_path(sink, "message_log.parquet"), batch_id)
+        write_batch_once(log_records(batch, topic, batch_id, partitions, writer_id), log, batch_id, writer_id)
 
     return writer.foreachBatch(land).start()
 
 
-def write_batch_once(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Write a micro-batch as ``<folder>/batch-<id>``, unless it is there already.
+def writer_number(spark: SparkSession, folder: str, checkpoint: str) -> int:
+    """The number of ``checkpoint`` among the queries that write to ``folder``.
+
+    It is claimed by creating a file, at the query's first start, and kept in the
+    checkpoint. So a second query, or one that starts over with a new checkpoint,
+    never takes its batches for those of another.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    own = path(join_path(checkpoint, "writer"))
+    files = own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(own) and (kept := files.listStatus(own)):
+        return int(kept[0].getPath().getName())
+    table = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    number = 0
+    while True:
+        try:
+            table.create(path(join_path(folder, "_writers", str(number))), False).close()
+            break
+        except Py4JJavaError as error:
+            if "AlreadyExists" not in error.java_exception.getClass().getName() and "already exists" not in str(error.java_exception.getMessage()):
+                raise
+            number += 1
+    files.create(path(own, str(number)), False).close()
+    return number
+
+
+def write_batch_once(rows: DataFrame, folder: str, batch_id: int, writer: int = 0) -> None:
+    """Write a micro-batch as ``<folder>/batch-<writer>-<id>``, unless it is there already.
 
     The files are written under a hidden name and appear together by a rename,
     so readers see complete batches only, and a replay never adds new files.
     """
     spark = rows.sparkSession
-    name = f"batch-{batch_id:08d}"
+    name = f"batch-{writer:04d}-{batch_id:08d}"
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(join_path(folder, name))
     files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -189,11 +220,11 @@ def write_batch_once(rows: DataFrame, folder: str, batch_id: int) -> None:
         raise OSError(f"could not move {hidden} to {name}")
 
 
-def log_records(batch: DataFrame, topic: str, batch_id: int, partitions: int) -> DataFrame:
+def log_records(batch: DataFrame, topic: str, batch_id: int, partitions: int, writer: int = 0) -> DataFrame:
     """Give one batch of records their topic, partition, offset and time.
 
-    Task ``t`` writes to log partition ``t % partitions``. An offset holds the
-    batch, the task's turn within its partition (12 bits) and the record's
+    Task ``t`` writes to the ``t % partitions``-th of the writer's log partitions,
+    which follow those of the writers before it. An offset holds the batch, the task's turn within its partition (12 bits) and the record's
     place in the task (28 bits), so offsets are unique and grow with batches.
     """
     task = F.spark_partition_id()
@@ -203,7 +234,7 @@ def log_records(batch: DataFrame, topic: str, batch_id: int, partitions: int) ->
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
-        (task % partitions).alias("partition"),
+        (task % partitions + writer * partitions).alias("partition"),
         (F.lit(batch_id << 40).cast("long") + turn * F.lit(1 << 28) + position).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),

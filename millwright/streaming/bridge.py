@@ -11,7 +11,7 @@ from millwright import schema as S
 from millwright.functions.jsontext import allow_duplicate_keys
 from millwright.operators import ingest as I
 from millwright.session import join_path
-from millwright.sources.log import log_records, write_batch_once
+from millwright.sources.log import log_records, write_batch_once, writer_number
 
 
 def bridge_query(
@@ -41,7 +41,11 @@ def bridge_query(
     """
     if log_format == "kafka" and not kafka_servers:
         raise ValueError("a Kafka log needs kafka_servers")
-    allow_duplicate_keys(messages.sparkSession)
+    spark = messages.sparkSession
+    allow_duplicate_keys(spark)
+    log = join_path(log_folder, "message_log.parquet")
+    writer_id = 0 if log_format == "kafka" else writer_number(spark, log, checkpoint)
+    rejects_id = writer_number(spark, quarantine_folder, join_path(checkpoint, "quarantine"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         checked = I.checked_and_stamped(I.filter_topics(batch, pattern)).persist()
@@ -52,10 +56,10 @@ def bridge_query(
                     "topic", topic
                 ).save()
             else:
-                out = log_records(accepted, topic, batch_id, partitions)
-                write_batch_once(out, join_path(log_folder, "message_log.parquet"), batch_id)
+                out = log_records(accepted, topic, batch_id, partitions, writer_id)
+                write_batch_once(out, log, batch_id, writer_id)
             rejected = checked.where(F.col("reject_reason").isNotNull()).select(*batch.columns, "reject_reason")
-            write_batch_once(rejected, quarantine_folder, batch_id)
+            write_batch_once(rejected, quarantine_folder, batch_id, rejects_id)
         finally:
             checked.unpersist()
 

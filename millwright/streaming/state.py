@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millwright import schema as S
 from millwright.operators.readings import CLEAN_ORDER, clean_readings
 from millwright.session import join_path
-from millwright.sources.log import write_batch_once
+from millwright.sources.log import write_batch_once, writer_number
 
 
 def newest_readings(readings: DataFrame) -> DataFrame:
@@ -28,12 +28,15 @@ def maintain_current_state(
     """Keep the state table at ``table`` up to date from a stream of readings.
 
     Each micro-batch writes the whole table, one row per machine, as a new version;
-    :func:`current_state` reads the newest complete one. The newest readings are part
+    :func:`current_state` reads the newest complete one. A query that starts over with a
+    new checkpoint takes over from its first version on. The newest readings are part
     of the checkpoint, from which a stopped query resumes.
     """
 
+    writer_id = writer_number(readings.sparkSession, table, checkpoint)
+
     def publish(state: DataFrame, batch_id: int) -> None:
-        write_batch_once(state.withColumn("version", F.lit(batch_id)), table, batch_id)
+        write_batch_once(state, table, batch_id, writer_id)
 
     writer = newest_readings(readings).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     trigger = {"availableNow": True} if available_now else {"processingTime": every}
@@ -42,6 +45,7 @@ def maintain_current_state(
 
 def current_state(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete version of a state table."""
-    versions = spark.read.parquet(join_path(table, "batch-*"))
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).drop("version")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [f.getPath().getName() for f in files.listStatus(folder)]
+    return spark.read.parquet(join_path(table, max(v for v in versions if v.startswith("batch-"))))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millwright.operators import ingest as I
 from millwright.operators import quality as Q
+from millwright.operators import readings as R
 from tests import pymodels as P
 
 TOPICS_KEPT = ["machine", "machine/", "machine/sensors", "machine/a/b"]
@@ -212,3 +213,17 @@ def test_quarantined_messages(spark, data_root):
         if (r.topic == "machine" or r.topic.startswith("machine/")) and P.reject_reason(bytes(r.payload))
     )
     assert got == expected and got
+
+
+def test_repeated_and_envelope_keys_type_alike_in_both_paths(spark):
+    # Made-up payloads: repeated keys whose last value has the wrong type, and numbers in special spelling.
+    payloads = [
+        b'{"temperature":5.0,"temperature":"x"}', b'{"temperature":"x","temperature":5.50}', b'{"defect_count":2.0,"record_id":"old"}',
+        b'{"defect_count":2,"record_id":"old","record_id":null}', b'{"a":{"b":1.0},"a":{"b":[2.0]},"runtime_hours":1.0}', b'{"location":"\\u00e9 \\"x\\"","location":"2.0"}',
+    ]
+    table = spark.createDataFrame([("machine/s", p) for p in payloads], "topic string, payload binary")
+    fields = ["temperature", "defect_count", "runtime_hours", "location", "source_topic"]
+    direct = I.stamped_readings(table).select(*fields).collect()
+    logged = R.parse_readings(I.records_for_log(I.checked_and_stamped(table))).select(*fields).collect()
+    want = [(None, None, None, None), (5.5, None, None, None), (None, None, None, None), (None, 2, None, None), (None, None, None, None), (None, None, None, "2.0")]
+    assert [tuple(r)[:4] for r in direct] == want == [tuple(r)[:4] for r in logged]

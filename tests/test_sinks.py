@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millwright import schema as S
 from millwright.plans import batch, streams
-from millwright.sources.log import kafka_options
+from millwright.sources.log import kafka_options, read_log, write_messages
 from millwright.sources.sinks import bigquery_options
 from tests.frames import assert_same_rows
 
@@ -135,3 +135,18 @@ def test_metrics_with_rocksdb_state(spark, data_root, tmp_path):
         spark.conf.set(key, previous)
     got = spark.read.parquet(str(tmp_path / "out"))
     assert_same_rows(got.collect(), batch.finalized_metrics(spark, f"{data_root}/odd").collect(), "rocksdb")
+
+
+def test_two_writers_and_a_new_checkpoint_keep_every_record(spark, tmp_path):
+    source, log = str(tmp_path / "source"), str(tmp_path / "log")
+    spark.range(10).select(F.col("id").cast("string").cast("binary").alias("value")).write.parquet(source)
+
+    def write(checkpoint):
+        stream = spark.readStream.schema("value binary").parquet(source)
+        write_messages(stream, log, str(tmp_path / checkpoint), partitions=2, trigger={"availableNow": True}).awaitTermination()
+
+    for checkpoint in ("first", "second", "first", "third"):
+        write(checkpoint)
+    records = read_log(spark, log)
+    assert records.count() == 30 == records.select("partition", "offset").distinct().count()
+    assert [r["count"] for r in records.groupBy("value").count().collect()] == [3] * 10
