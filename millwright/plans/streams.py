@@ -9,6 +9,9 @@ the job's sink holds afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +30,9 @@ from millwright.sources.tables import read_if_there, read_table, stream_table
 from millwright.streaming.bridge import bridge_query
 from millwright.streaming.detail import detail_stream
 from millwright.streaming.fanout import fan_out, run_queries
+from millwright.streaming.lost import lost_messages
 from millwright.streaming.metrics import finalized_stream, metric_inputs, metric_inputs_from_log
+from millwright.streaming.rollups import PERIODS, ROLLUP, rollup_stream
 from millwright.streaming.state import current_state, maintain_current_state
 
 
@@ -83,6 +88,47 @@ def metrics_job(
     )
 
 
+def rollups_job(
+    spark: SparkSession,
+    log_source: str,
+    metrics_sink: str,
+    rollups_sink: str,
+    checkpoint: str,
+    *,
+    source_format: str = "parquet",
+    starting_offsets: str = "latest",
+    every: str = "1 minute",
+    available_now: bool = False,
+    topic: str = S.LOG_TOPIC,
+) -> list[StreamingQuery]:
+    """One log stream feeding the five-minute metrics and the hourly and daily rollups
+    (under ``rollups_sink``, a folder each), every query with its own checkpoint. Wait on
+    the queries with :func:`millwright.streaming.fanout.run_queries`."""
+    use_utc(spark)
+    log = read_messages(
+        spark, log_source, topic, starting_offsets, format=source_format, start_offsets_folder=join_path(checkpoint, "start")
+    )
+    outputs = {"metrics": (metrics_sink, finalized_stream)}
+    for period in PERIODS:
+        outputs[period] = (join_path(rollups_sink, f"{period}s"), partial(rollup_stream, period=period))
+
+    def sink_of(name: str) -> Callable[[DataFrame], StreamingQuery]:
+        path, build = outputs[name]
+        return lambda stream: write_metrics(
+            build(metric_inputs_from_log(stream)), path, join_path(checkpoint, name), every, available_now=available_now
+        )
+
+    return fan_out(log, [sink_of(name) for name in outputs])
+
+
+def lost_messages_job(
+    spark: SparkSession, messages: DataFrame, log: DataFrame, sink: str, checkpoint: str, *, every: str = "1 minute", available_now: bool = False
+) -> StreamingQuery:
+    """Append every accepted message that didn't reach the log to ``sink``, once, also across restarts."""
+    use_utc(spark)
+    return write_metrics(lost_messages(messages, log), sink, checkpoint, every, available_now=available_now)
+
+
 def backfill_job(
     spark: SparkSession, log_folder: str, table_folder: str, start: str, end: str, topic: str = S.LOG_TOPIC
 ) -> DataFrame:
@@ -128,6 +174,20 @@ def machine_current_state(spark: SparkSession, folder: str) -> DataFrame:
     return current_state(spark, table)
 
 
+def metrics_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly and daily metrics after the stored log has been streamed once."""
+    work = fresh_folder(spark, "rollups")
+    sink = join_path(work, "rollups")
+    run_queries(
+        rollups_job(
+            spark, folder, join_path(work, "metrics"), sink, join_path(work, "checkpoint"), starting_offsets="earliest", available_now=True
+        ),
+        until="all",
+    )
+    hours, days = (spark.read.schema(ROLLUP).parquet(join_path(sink, f"{period}s")) for period in PERIODS)
+    return hours.unionByName(days)
+
+
 def bridge_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Device messages streamed through the bridge into a log folder;
     returns the records written (``key, value, topic``)."""
