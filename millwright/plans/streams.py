@@ -28,6 +28,7 @@ from millwright.sources.repairs import read_repaired, replace_range
 from millwright.sources.sinks import preview_stream, write_metrics
 from millwright.sources.tables import read_if_there, read_table, stream_table
 from millwright.streaming.bridge import bridge_query
+from millwright.streaming.corrections import add_late_records, merge_files, read_corrected, record_progress
 from millwright.streaming.detail import detail_stream
 from millwright.streaming.fanout import fan_out, run_queries
 from millwright.streaming.lost import lost_messages
@@ -129,6 +130,19 @@ def lost_messages_job(
     return write_metrics(lost_messages(messages, log), sink, checkpoint, every, available_now=available_now)
 
 
+def corrected_metrics_run(spark: SparkSession, log_source: str, table: str, checkpoint: str, *, merge: bool = True) -> DataFrame:
+    """One run of :func:`metrics_job` over everything new in a folder log, after which the
+    records that it dropped as late are added to their windows and the table's files
+    merged. What each batch did is kept in the table's progress. Returns the table."""
+    query = metrics_job(spark, log_source, table, checkpoint, starting_offsets="earliest", available_now=True)
+    _run(query)
+    record_progress(query, table)
+    add_late_records(spark, read_log(spark, log_source), table)
+    if merge:
+        merge_files(spark, table)
+    return read_corrected(spark, table)
+
+
 def backfill_job(
     spark: SparkSession, log_folder: str, table_folder: str, start: str, end: str, topic: str = S.LOG_TOPIC
 ) -> DataFrame:
