@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from millwright.llm.common import BLANKS, free_name, text_or_empty, with_results
 
 #: Memory for the ids that a worker remembers; it starts afresh beyond that.
-CACHED_BYTES = 80_000_000
+CACHED_BYTES = 200_000_000
 #: What a remembered fragment takes besides its letters and ids.
 ENTRY_BYTES = 170
 #: Fragments of a text that are looked up or encoded together.
