@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from millwright.llm.common import BLANKS, free_name, text_or_empty, with_results
 
 #: Memory for the ids that a worker remembers; it starts afresh beyond that.
-CACHED_BYTES = 200_000_000
+CACHED_BYTES = 100_000_000
 #: What a remembered fragment takes besides its letters and ids.
 ENTRY_BYTES = 170
 #: Fragments of a text that are looked up or encoded together.
@@ -84,6 +84,8 @@ class WordIds(dict):
     def __init__(self, tokenizer, pairs: set[tuple[int, int]], added: str):
         super().__init__()
         self.tokenizer, self.size = tokenizer, 0
+        #: Stretches met before the last fresh start; those met again are kept.
+        self.older: dict[str, bytes] = {}
         letters = {b: c for c, b in byte_letters().items()}
         plain = [chr(c) for c in range(0x100) if chr(c).isalpha() and chr(c) not in "ªºµ"]
         marks = [m for m in string.punctuation if m not in added and not any((ord(e), ord(m)) in pairs for e in string.ascii_letters)]
@@ -100,8 +102,9 @@ class WordIds(dict):
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str("ab,. c")] == ["ab", ",.", "c"]
 
     def __missing__(self, stretch: str) -> bytes:
-        found = self.parts.fullmatch(stretch)
-        if found:
+        if (ids := self.older.pop(stretch, None)) is not None:
+            pass
+        elif found := self.parts.fullmatch(stretch):
             word, marks = found.groups()
             ids = self[word] + self[marks] if marks else pack_ids([token.id for token in self.tokenizer.model.tokenize(stretch.translate(self.spelt))])
         elif len(pieces := self.blanks.split(stretch)) > 1:
@@ -109,9 +112,9 @@ class WordIds(dict):
         else:
             ids = pack_ids(self.tokenizer.encode_batch_fast([stretch], add_special_tokens=False)[0].ids)
         self.size += ENTRY_BYTES + len(stretch) + len(ids)
-        if self.size > CACHED_BYTES:
+        if self.size > CACHED_BYTES // 2:
+            self.older, self.size = dict(self), 0
             self.clear()
-            self.size = 0
         self[stretch] = ids
         return ids
 
