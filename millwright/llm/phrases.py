@@ -8,7 +8,7 @@ a further pass counts the longer phrases that it makes possible, until none is m
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,8 +34,10 @@ COUNTS = "lang string, phrase string, size int, f long"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hash(word: bytes, lang: str) -> int:
-    return xxhash.xxh3_64_intdigest(word, xxhash.xxh3_64_intdigest(lang.encode()))
+def word_hashes(words: Iterable[bytes], lang: str) -> np.ndarray:
+    """Hashes of words, different for each language."""
+    seed = xxhash.xxh3_64_intdigest(lang.encode())
+    return np.array([xxhash.xxh3_64_intdigest(word, seed) for word in words], np.uint64)
 
 
 def longer_hash(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -62,10 +64,11 @@ def proposed(phrases: DataFrame) -> Proposed:
         for batch in batches:
             found = []
             for lang, phrase in zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist(), strict=True):
-                first, *rest = (np.array([word_hash(w, lang)], np.uint64) for w in phrase.encode().split(b" "))
-                for word in rest:
-                    first = longer_hash(first, word)
-                found.append(int(first[0]) % TABLE_BITS)
+                words = word_hashes(phrase.encode().split(b" "), lang)
+                own = words[:1]
+                for i in range(1, len(words)):
+                    own = longer_hash(own, words[i : i + 1])
+                found.append(int(own[0]) % TABLE_BITS)
             spots = np.array(found, np.int64)
             yield pa.RecordBatch.from_pydict({"byte": spots >> 3, "mask": 1 << (spots & 7)})
 
@@ -81,15 +84,12 @@ def count_slice(texts: list[bytes], lang: str, most: int, now: Proposed | None,
     A phrase is counted if both its longest shorter parts are proposed ``now``, unless
     they already were ``before``. Without ``now`` all phrases count.
     """
-    known: dict[bytes, int] = {END: 0}
     words = (b" " + END + b" ").join(t.translate(SPELLING).replace(END, b" " + END + b" ") for t in texts).split()
-    for word in words:
-        if word not in known:
-            known[word] = len(known)
+    known = {word: i for i, word in enumerate(dict.fromkeys([END, *words]))}
     at = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
     spelt = pa.array(list(known)[1:], pa.binary()).cast(pa.string())
     spelt = pa.concat_arrays([pa.array([""]), spelt])
-    hashes = np.array([word_hash(w, lang) for w in known], np.uint64)
+    hashes = word_hashes(known, lang)
     if before is None:
         counts = np.bincount(at, minlength=len(known))
         yield pa.array([""]), 0, np.array([len(at) - counts[0]])
@@ -110,10 +110,13 @@ def count_slice(texts: list[bytes], lang: str, most: int, now: Proposed | None,
             chosen = chosen & ~(in_before[:-1] & in_before[1:])
         phrase = longer_hash(phrase[:-1], own[size - 1 :])
         starts = np.flatnonzero(chosen)
-        # A phrase's place among the shorter ones and its last word tell it from all others.
-        keys = np.zeros(len(starts), np.int64)
-        for i in range(size):
-            _, keys = np.unique(keys * len(known) + at[starts + i], return_inverse=True)
+        # One number for all words of a phrase; if it grew too large, its rank takes its place.
+        keys, largest = at[starts], len(known)
+        for i in range(1, size):
+            if largest * len(known) >= 1 << 62:
+                _, keys = np.unique(keys, return_inverse=True)
+                largest = len(keys)
+            keys, largest = keys * len(known) + at[starts + i], largest * len(known)
         _, first, counts = np.unique(keys, return_index=True, return_counts=True)
         spots = starts[first]
         yield pc.binary_join_element_wise(*(spelt.take(pa.array(at[spots + i])) for i in range(size)), " "), size, counts
