@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from millwright.llm.common import BLANKS, free_name, text_or_empty, with_results
 
 #: Memory for the ids that a worker remembers; it starts afresh beyond that.
-CACHED_BYTES = 100_000_000
+CACHED_BYTES = 80_000_000
 #: What a remembered fragment takes besides its letters and ids.
 ENTRY_BYTES = 170
+#: Texts whose ids a worker holds before it passes them on.
+TEXTS_HELD = 500
 #: Fragments of a text that are looked up or encoded together.
 AT_ONCE = 4096
 
@@ -210,9 +212,10 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(tokenizer_json)
         for texts in batches:
-            ids = [own.encode(t.as_py()) for t in texts]
-            decoded = map(own.decode, ids) if decode else [None] * len(ids)
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["token_ids", "decoded"])
+            for start in range(0, len(texts), TEXTS_HELD):
+                ids = [own.encode(t.as_py()) for t in texts.slice(start, TEXTS_HELD)]
+                decoded = map(own.decode, ids) if decode else [None] * len(ids)
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["token_ids", "decoded"])
 
     own = free_name("encoded", docs.columns)
     found = docs.withColumn(own, encode(text_or_empty(docs[text_column])))

@@ -75,6 +75,20 @@ def test_fragments_encode_like_whole_texts(docs, tokenizers_folder, name):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_met_before_a_fresh_start_keep_their_ids(tokenizers_folder, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_BYTES", 2_000)
+    own = bpe.FragmentEncoder(bpe.read_tokenizer(os.path.join(tokenizers_folder, "word_bpe_49k.json")))
+    text = " ".join(f"Sea{chr(97 + i % 26)}, {'calm' * (i % 3)}! x{i}\nÉa." for i in range(300))
+    want = own.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(own.encode(text), "<u4").tolist() == want == np.frombuffer(own.encode(text), "<u4").tolist()
+
+
+def test_batches_larger_than_what_is_held(spark, tokenizers_folder):
+    path = os.path.join(tokenizers_folder, "word_bpe_49k.json")
+    table = spark.range(1_700).selectExpr("id AS doc_id", "concat('sea ', repeat('x ', int(id % 5))) AS text").coalesce(1)
+    assert all(r.n_tokens == 1 + r.doc_id % 5 and r.decoded.startswith("sea") for r in bpe.encode_texts(table, path, decode=True).collect())
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_cuts_hold_beside_any_white_space(tokenizers_folder, name):
     own = bpe.FragmentEncoder(bpe.read_tokenizer(os.path.join(tokenizers_folder, name)))
