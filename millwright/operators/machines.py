@@ -41,13 +41,14 @@ def deduplicated_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def status_episodes(readings: DataFrame, longest_silence: int = 600, block: int = 86400) -> DataFrame:
+def status_episodes(readings: DataFrame, longest_silence: int = 600, block: int = 3600) -> DataFrame:
     """Stretches of successive readings of a machine with the same status and no
     silence of more than ``longest_silence`` seconds, each with the seconds until
     the machine's next reading (NULL for its last).
 
-    Stretches are formed within blocks of ``block`` seconds first. What is left of
-    each block, a few rows, is then joined up across blocks.
+    Stretches are formed within blocks of ``block`` seconds. Only the first and the
+    last of each block can go on in another one, so only these are joined up across
+    blocks: two rows per machine and block at most.
     """
     time = F.col(S.EVENT_TIME).cast("long")
     rows = readings.where(F.col("machine_id").isNotNull() & F.col(S.EVENT_TIME).isNotNull()).select(
@@ -57,25 +58,41 @@ def status_episodes(readings: DataFrame, longest_silence: int = 600, block: int
         F.struct(time.alias("time"), "processing_timestamp", "record_id").alias("place"),
         time.alias("started"),
         time.alias("ended"),
+        F.lit(None).cast("long").alias("next"),
+        F.lit(True).alias("opens"),
         F.lit(1).cast("long").alias("readings"),
     )
-    whole = _stretches(_stretches(rows, ["machine_id", "block"], longest_silence), ["machine_id"], longest_silence)
+    inside = Window.partitionBy("machine_id", "block").orderBy("place")
+    parts = (
+        _stretches(rows, ["machine_id", "block"], longest_silence)
+        .withColumn("next", F.lead("started").over(inside))
+        .withColumn("opens", F.lag("started").over(inside).isNull())
+    )
+    at_border = F.col("opens") | F.col("next").isNull()
     following = F.lead("started").over(Window.partitionBy("machine_id").orderBy("place"))
+    borders = parts.where(at_border).withColumn("next", F.coalesce("next", following))
+    columns = ["machine_id", "status", "started", "ended", "readings", "next"]
+    whole = parts.where(~at_border).select(*columns).unionByName(
+        _stretches(borders, ["machine_id"], longest_silence).select(*columns)
+    )
     return whole.select(
         "machine_id",
         "status",
         F.timestamp_seconds("started").alias("started_at"),
         F.timestamp_seconds("ended").alias("ended_at"),
         "readings",
-        (following - F.col("ended")).alias("gap_seconds"),
+        (F.col("next") - F.col("ended")).alias("gap_seconds"),
     )
 
 
 def _stretches(parts: DataFrame, within: Sequence[str], longest_silence: int) -> DataFrame:
-    """Successive parts of equal status, without a long silence between them, as one."""
+    """Successive parts of equal status, without a long silence between them, as one.
+    A part that doesn't open its block never goes on from the one before."""
     ordered = Window.partitionBy(*within).orderBy("place")
-    breaks = ~F.col("status").eqNullSafe(F.lag("status").over(ordered)) | (
-        F.col("started") - F.lag("ended").over(ordered) > longest_silence
+    breaks = (
+        ~F.col("opens")
+        | ~F.col("status").eqNullSafe(F.lag("status").over(ordered))
+        | (F.col("started") - F.lag("ended").over(ordered) > longest_silence)
     )
     return (
         parts.withColumn("_breaks", F.coalesce(breaks, F.lit(False)).cast("int"))
@@ -85,6 +102,7 @@ def _stretches(parts: DataFrame, within: Sequence[str], longest_silence: int) ->
             F.min("place").alias("place"),
             F.min("started").alias("started"),
             F.max("ended").alias("ended"),
+            F.max_by("next", "place").alias("next"),
             F.sum("readings").alias("readings"),
         )
         .drop("_stretch")

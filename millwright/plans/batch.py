@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright import schema as S
-from millwright.operators import counters
+from millwright.operators import counters, drift
 from millwright.operators import ingest as I
 from millwright.operators import lateness as L
 from millwright.operators import machines
@@ -20,7 +20,8 @@ from millwright.operators import metrics as M
 from millwright.operators import monitor as O
 from millwright.operators import quality as Q
 from millwright.operators import readings as R
-from millwright.session import use_utc
+from millwright.operators import summaries
+from millwright.session import fresh_folder, use_utc
 from millwright.sources.log import read_log
 from millwright.sources.tables import read_table
 
@@ -31,6 +32,8 @@ SCHEDULE_EVERY = "1 hour"
 # The event-time range recomputed by the backfill job.
 BACKFILL_START = "2026-03-02 03:00"
 BACKFILL_END = "2026-03-02 05:00"
+# The shifts that the location summary reports on.
+SHIFTS = (("2026-03-02 00:00", "2026-03-02 04:00"), ("2026-03-02 04:00", "2026-03-02 08:00"), ("2026-03-02 08:00", "2026-03-02 12:00"))
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,3 +278,16 @@ def machine_energy_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def consumer_delay(spark: SparkSession, folder: str) -> DataFrame:
     return O.consumer_delay(_log(spark, folder), _commits(spark, folder))
+
+
+def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.payload_schema_drift(_log(spark, folder))
+
+
+def location_range_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines and percentiles per location and shift. The readings are read once, for
+    the stored summaries; every shift is answered from these alone."""
+    store = fresh_folder(spark, "window-summaries")
+    summaries.window_summaries(_readings(spark, folder)).write.parquet(store)
+    ranges = [(L.utc_epoch(start), L.utc_epoch(end)) for start, end in SHIFTS]
+    return summaries.range_summary(spark.read.parquet(store), ranges)
