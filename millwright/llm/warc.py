@@ -32,14 +32,18 @@ PAGE_URN = "urn:page:"
 
 RECORD_SCHEMA = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-    "payload_digest string, payload binary, file string, position long"
+    "payload_digest string, payload binary, record_id string, refers_to_id string, "
+    "file string, position long"
 )
 
 
+def payload_digest(payload: bytes) -> str:
+    return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def record(page: dict, date: str) -> bytes:
     """One page as a gzip member; a revisit holds the HTTP header only."""
     payload, revisit = page["payload"], page["refers_to"] is not None
-    digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
     name = "" if page["page_id"] is None else str(page["page_id"])
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if revisit else http + payload
@@ -49,7 +53,7 @@ def record(page: dict, date: str) -> bytes:
         "WARC-Record-ID": f"<{PAGE_URN}{name}>",
         "WARC-Date": date,
         "WARC-Target-URI": uri,
-        "WARC-Payload-Digest": digest,
+        "WARC-Payload-Digest": payload_digest(payload),
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block)),
     }
@@ -145,22 +149,53 @@ class Archive:
         return b"".join(parts), at - len(unpack.unused_data)
 
 
+def header_fields(lines: bytes) -> dict[str, str]:
+    """Header lines as a dict with names in lower case; indented lines continue the one before."""
+    fields, name = {}, None
+    for line in lines.decode("utf-8", "replace").split("\n"):
+        if line[:1] in (" ", "\t") and name:
+            fields[name] += " " + line.strip()
+        elif ":" in line:
+            name, value = line.split(":", 1)
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
+def page_number(uri: str | None) -> int | None:
+    """The page id in a record id that ``record`` wrote; other writers' ids have none."""
+    number = (uri or "").removeprefix(PAGE_URN)
+    return int(number) if uri != number and number.removeprefix("-").isdecimal() else None
+
+
 def parse(data: bytes) -> dict:
-    """The fields of a record that ``record`` wrote."""
+    """The fields of one record of any type and writer.
+
+    The payload of an HTTP message is what follows its header, as it was transferred;
+    of other records it is the whole block.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    size = next(int(v) for k, v in (line.split(b": ", 1) for line in http.split(b"\r\n")[1:]) if k == b"Content-Length")
-    number = lambda urn: int(n) if (n := urn.strip("<>").removeprefix(PAGE_URN)) else None
-    revisit = fields["WARC-Type"] == "revisit"
+    fields = header_fields(head.partition(b"\n")[2])
+    payload, http = rest[: int(fields.get("content-length", len(rest)))], {}
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        message, _, payload = payload.partition(b"\r\n\r\n")
+        http = header_fields(message.partition(b"\n")[2])
+    revisit = fields.get("warc-type") == "revisit"
+    length = http.get("content-length", "")
+    digest = fields.get("warc-payload-digest")
+    if digest is None and not revisit:
+        digest = payload_digest(payload)
+    record_id, refers_to = (fields.get(name, "").strip("<>") or None for name in ("warc-record-id", "warc-refers-to"))
     return {
-        "page_id": number(fields["WARC-Record-ID"]),
-        "url": fields.get("WARC-Target-URI"),
-        "record_type": fields["WARC-Type"],
-        "refers_to": number(fields["WARC-Refers-To"]) if revisit else None,
-        "payload_bytes": size,
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+        "page_id": page_number(record_id),
+        "url": fields.get("warc-target-uri"),
+        "record_type": fields.get("warc-type"),
+        "refers_to": page_number(refers_to),
+        "payload_bytes": len(payload) if not revisit else int(length) if length.isdecimal() else None,
+        "payload_digest": digest and digest.removeprefix("sha1:"),
         "payload": None if revisit else payload,
+        "record_id": record_id,
+        "refers_to_id": refers_to,
     }
 
 
@@ -174,14 +209,19 @@ def read_range(path: str, start: int, end: int) -> Iterator[dict]:
 
 
 def read_archives(spark: SparkSession, files: DataFrame, split_bytes: int = 16 << 20, payloads: bool = True) -> DataFrame:
-    """Every record of ``files`` (file, bytes), read in ranges of ``split_bytes``.
-
-    ``payload_bytes`` and ``payload_digest`` are those of the full payload, also
-    for revisits, whose ``payload`` is null. Without ``payloads`` that column is
-    null everywhere. No files give no rows.
+    """Every record of ``files`` (file, bytes), read in ranges of ``split_bytes``, a task each.
+
+    The archives may come from any writer that packs each record as a gzip member.
+    ``record_id`` and ``refers_to_id`` are ids as written; ``page_id`` and ``refers_to``
+    are the page ids in them, null for other writers' records. ``payload_bytes`` and
+    ``payload_digest`` are those of the full payload, also for revisits, whose
+    ``payload`` is null, as far as their headers state them. Without ``payloads`` that
+    column is null everywhere. No files give no rows.
     """
     begins = F.explode(F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes)))
-    splits = files.where("bytes > 0").select("file", begins.alias("start")).repartition("file", "start")
+    ranges = files.where("bytes > 0").select("file", begins.alias("start"))
+    # From one partition the ranges are dealt evenly. The number keeps them from being merged again.
+    splits = ranges.coalesce(1).repartition(max(ranges.count(), 1))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
