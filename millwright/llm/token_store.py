@@ -2,10 +2,11 @@
 
 A shard holds the documents of one id range in ascending order:
 
-    magic "EFTOKENS", then eight little-endian unsigned 64-bit integers: documents,
-    ids, bytes an id (2 or 4), smallest document id, low bits of the boundaries and
-    of the document ids, bytes of the two upper bit arrays; then the id array, the
-    low bits and upper bits of the boundaries, and those of the document ids.
+    magic "EFTOKENS", then nine little-endian unsigned 64-bit integers: documents,
+    documents that have an id, token ids, bytes a token id (2 or 4), smallest document
+    id, low bits of the boundaries and of the document ids, bytes of the two upper bit
+    arrays; then the token ids, the low bits and upper bits of the boundaries, and those
+    of the document ids. Documents without an id come last.
 
 Elias-Fano splits each value of a rising sequence into ``low`` lowest bits, stored as
 they are, and the rest, stored in unary: value i sets upper bit ``(value >> low) + i``.
@@ -29,21 +30,26 @@ from millwright.llm.common import text_or_empty
 from millwright.session import ensure_folder
 
 MAGIC = b"EFTOKENS"
-HEADER_BYTES = len(MAGIC) + 64
+HEADER_BYTES = len(MAGIC) + 72
 
 
 class EliasFano:
-    """A rising sequence of non-negative integers in near-minimal space."""
+    """A rising sequence of non-negative integers in near-minimal space.
 
-    #: Set bits between two remembered places of the select structure.
-    STEP = 64
+    Beside the coded bits it keeps one count of set bits for every ``SPAN`` bytes, by
+    which a select finds its place.
+    """
+
+    SPAN = 512
+    #: Values packed at once; a multiple of 8, so that packs end at whole bytes.
+    PACK = 1 << 16
 
     def __init__(self, low: int, lows: bytes, uppers: bytes, size: int):
         self.low, self.size = low, size
         self.lows, self.uppers = np.frombuffer(lows, np.uint8), np.frombuffer(uppers, np.uint8)
-        self.ones = np.concatenate(([0], np.cumsum(np.bitwise_count(self.uppers), dtype=np.int64)))
-        #: For every STEP-th set bit, the byte that holds it.
-        self.samples = np.searchsorted(self.ones, np.arange(0, size, self.STEP), "right") - 1
+        counts = [int(np.bitwise_count(self.uppers[i : i + self.SPAN]).sum()) for i in range(0, len(self.uppers), self.SPAN)]
+        #: Set bits before each span.
+        self.ranks = np.cumsum([0, *counts])
 
     @staticmethod
     def encode(values: np.ndarray) -> tuple[int, bytes, bytes]:
@@ -53,32 +59,31 @@ class EliasFano:
             return 0, b"", b""
         values = values.astype(np.uint64)
         low = max(0, (int(values[-1]) // n).bit_length() - 1)
-        lows = (values[:, None] >> np.arange(low, dtype=np.uint64)) & np.uint64(1)
-        places = (values >> np.uint64(low)).astype(np.int64) + np.arange(n)
-        bits = np.zeros(int(places[-1]) + 1, np.uint8)
-        bits[places] = 1
-        pack = lambda b: np.packbits(b.astype(np.uint8).ravel(), bitorder="little").tobytes()
-        return low, pack(lows), pack(bits)
+        shifts, lows = np.arange(low, dtype=np.uint64), []
+        bits = np.zeros((int(values[-1]) >> low) + n, np.uint8)
+        for start in range(0, n, EliasFano.PACK):
+            part = values[start : start + EliasFano.PACK]
+            lows.append(np.packbits((part[:, None] >> shifts & np.uint64(1)).astype(np.uint8).ravel(), bitorder="little").tobytes())
+            bits[(part >> np.uint64(low)).astype(np.int64) + np.arange(start, start + len(part))] = 1
+        return low, b"".join(lows), np.packbits(bits, bitorder="little").tobytes()
+
+    def values(self, start: int, stop: int) -> np.ndarray:
+        """Values ``start`` to before ``stop``, by a select of the first and the last one."""
+        if not 0 <= start <= stop <= self.size:
+            raise IndexError((start, stop))
+        if start == stop:
+            return np.empty(0, np.int64)
+        first, last = np.searchsorted(self.ranks, [start, stop - 1], "right") - 1
+        span = self.uppers[first * self.SPAN : (last + 1) * self.SPAN]
+        skipped = start - int(self.ranks[first])
+        places = np.flatnonzero(np.unpackbits(span, bitorder="little"))[skipped : skipped + stop - start]
+        highs = places + 8 * self.SPAN * int(first) - np.arange(start, stop)
+        begin, end = start * self.low, stop * self.low
+        bits = np.unpackbits(self.lows[begin // 8 : (end + 7) // 8], bitorder="little")[begin % 8 :][: end - begin]
+        return (highs << self.low) + bits.reshape(stop - start, self.low) @ (1 << np.arange(self.low, dtype=np.int64))
 
     def __getitem__(self, i: int) -> int:
-        """The i-th value, found by a select from the nearest remembered place."""
-        if not 0 <= i < self.size:
-            raise IndexError(i)
-        byte = int(self.samples[i // self.STEP])
-        while self.ones[byte + 1] <= i:
-            byte += 1
-        bits = np.flatnonzero(np.unpackbits(self.uppers[byte : byte + 1], bitorder="little"))
-        upper = 8 * byte + int(bits[i - self.ones[byte]]) - i
-        at = i * self.low
-        window = int.from_bytes(self.lows[at // 8 : (at + self.low + 7) // 8].tobytes(), "little")
-        return upper << self.low | window >> at % 8 & (1 << self.low) - 1
-
-    def all(self) -> np.ndarray:
-        """Every value at once."""
-        places = np.flatnonzero(np.unpackbits(self.uppers, bitorder="little"))[: self.size]
-        bits = np.unpackbits(self.lows, bitorder="little")[: self.size * self.low].reshape(self.size, self.low)
-        lows = (bits.astype(np.int64) << np.arange(self.low)).sum(axis=1, dtype=np.int64)
-        return ((places - np.arange(self.size)).astype(np.int64) << self.low) + lows
+        return int(self.values(i, i + 1)[0])
 
 
 class Shard:
@@ -91,16 +96,16 @@ class Shard:
         if head[: len(MAGIC)] != MAGIC:
             raise ValueError(f"{path} is not a token shard")
         fields = np.frombuffer(head[len(MAGIC) :], "<u8").tolist()
-        self.documents, self.ids, self.width, self.first_id, low, id_low, upper, id_upper = fields
+        self.documents, self.known, self.ids, self.width, self.first_id, low, id_low, upper, id_upper = fields
         self.first_id -= 1 << 63  # kept as an unsigned number
         at = HEADER_BYTES + self.ids * self.width
         parts = []
-        for size in ((self.documents * low + 7) // 8, upper, (self.documents * id_low + 7) // 8, id_upper):
+        for size in ((self.documents * low + 7) // 8, upper, (self.known * id_low + 7) // 8, id_upper):
             parts.append(self.file.read_at(size, at))
             at += size
         #: Where each document ends in the id array.
         self.ends = EliasFano(low, parts[0], parts[1], self.documents)
-        self.ids_from_first = EliasFano(id_low, parts[2], parts[3], self.documents)
+        self.ids_from_first = EliasFano(id_low, parts[2], parts[3], self.known)
 
     def tokens(self, start: int, end: int) -> np.ndarray:
         """Ids ``start`` to ``end`` of the shard."""
@@ -125,8 +130,7 @@ def write_tokens(
 
     Documents lie in ascending order of their integer id, each ended by ``end_id``;
     null and empty texts hold that id alone. Rows that repeat an id all stay, in the
-    order of their texts. Rows without an id have no place in the order and are
-    left out. ``shards`` defaults to the session's number of shuffle partitions;
+    order of their texts. Rows without an id follow all others. ``shards`` defaults to the session's number of shuffle partitions;
     a shard must fit a task's disk, not its memory.
 
     Returns the written shards: path, first_id, documents, ids. An empty table
@@ -151,14 +155,15 @@ def write_tokens(
             tokens = [own.encode(t.as_py()) + end for t in batch.column("text")]
             out.write(np.frombuffer(b"".join(tokens), "<u4").astype(f"<u{width}").tobytes())
             lengths.append(np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4)
-            ids.append(batch.column("id").to_numpy())
+            ids.append(batch.column("id").drop_null().to_numpy())
         if out is None:
             return
         out.close()
         doc_ids, ends = np.concatenate(ids), np.cumsum(np.concatenate(lengths))
         low, lows, uppers = EliasFano.encode(ends)
-        id_low, id_lows, id_uppers = EliasFano.encode((doc_ids - doc_ids[0]).astype(np.uint64))
-        fields = [len(ends), int(ends[-1]), width, int(doc_ids[0]) + (1 << 63), low, id_low, len(uppers), len(id_uppers)]
+        first_id = int(doc_ids[0]) if len(doc_ids) else None
+        id_low, id_lows, id_uppers = EliasFano.encode((doc_ids - (first_id or 0)).astype(np.uint64))
+        fields = [len(ends), len(doc_ids), int(ends[-1]), width, (first_id or 0) + (1 << 63), low, id_low, len(uppers), len(id_uppers)]
         with store.open_output_stream(place) as final, store.open_input_stream(place + ".ids") as array:
             final.write(MAGIC + np.array(fields, "<u8").tobytes())
             while chunk := array.read(1 << 22):
@@ -167,23 +172,25 @@ def write_tokens(
                 final.write(part)
         store.delete_file(place + ".ids")
         yield pa.RecordBatch.from_pydict(
-            {"path": [path], "first_id": [int(doc_ids[0])], "documents": [len(ends)], "ids": [int(ends[-1])]}
+            {"path": [path], "first_id": pa.array([first_id], pa.int64()), "documents": [len(ends)], "ids": [int(ends[-1])]}
         )
 
-    rows = docs.select(docs[id_column].cast("long").alias("id"), text_or_empty(docs[text_column]).alias("text")).where("id IS NOT NULL")
+    rows = docs.select(docs[id_column].cast("long").alias("id"), text_or_empty(docs[text_column]).alias("text"))
+    # Rows without an id are told apart by their texts, so that many of them spread over shards.
+    order = [F.col("id").isNull(), "id", F.when(F.col("id").isNull(), F.xxhash64("text"))]
     count = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(count, "id").sortWithinPartitions("id", "text")
+    ordered = rows.repartitionByRange(count, *order).sortWithinPartitions(*order, "text")
     return ordered.mapInArrow(write, "path string, first_id long, documents long, ids long")
 
 
 def read_tokens(spark: SparkSession, shards: DataFrame) -> DataFrame:
-    """Every document of the written shards: doc_id, start, n_tokens, ids_crc32.
+    """Every document of the written shards: doc_id (null if it has none), start, n_tokens, ids_crc32.
 
     ``start`` counts the ids of all documents before it; the checksum is over the
     document's ids as little-endian unsigned 32-bit integers. ``shards`` is what
     ``write_tokens`` returned, stored; it has one row per file.
     """
-    listed = shards.orderBy("first_id").collect()
+    listed = shards.orderBy(F.col("first_id").asc_nulls_last(), "path").collect()
     if not listed:
         return spark.createDataFrame([], "doc_id long, start long, n_tokens long, ids_crc32 long")
     before = np.concatenate(([0], np.cumsum([s.ids for s in listed])))[:-1].tolist()
@@ -198,19 +205,22 @@ def read_tokens(spark: SparkSession, shards: DataFrame) -> DataFrame:
     return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def read_shard(path: str, before: int, at_once: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """The documents of one shard, about ``at_once`` ids in memory at a time."""
-    shard = Shard(path)
-    ends = shard.ends.all()
-    starts = np.concatenate(([0], ends[:-1]))
-    doc_ids = shard.ids_from_first.all() + shard.first_id
-    i = 0
+def read_shard(path: str, before: int, at_once: int = 1 << 22, run: int = 1 << 14) -> Iterator[pa.RecordBatch]:
+    """The documents of one shard, up to ``run`` documents or about ``at_once`` ids in memory at a time."""
+    shard, i, start = Shard(path), 0, 0
     while i < shard.documents:
-        j = max(i + 1, int(np.searchsorted(ends, starts[i] + at_once, "right")))
-        ids = shard.tokens(int(starts[i]), int(ends[j - 1])).astype("<u4")
-        cuts = (starts[i:j] - starts[i], ends[i:j] - starts[i])
-        sums = [zlib.crc32(ids[a:b]) for a, b in zip(*cuts, strict=True)]
+        ends = shard.ends.values(i, min(i + run, shard.documents))
+        ends = ends[: max(1, int(np.searchsorted(ends, start + at_once, "right")))]
+        j, starts = i + len(ends), np.append(start, ends[:-1])
+        ids = shard.tokens(start, int(ends[-1])).astype("<u4")
+        sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts - start, ends - start, strict=True)]
+        doc_ids = shard.ids_from_first.values(min(i, shard.known), min(j, shard.known)) + shard.first_id
         yield pa.RecordBatch.from_pydict(
-            {"doc_id": doc_ids[i:j], "start": before + starts[i:j], "n_tokens": ends[i:j] - starts[i:j], "ids_crc32": np.array(sums, np.int64)}
+            {
+                "doc_id": pa.array([*doc_ids.tolist(), *[None] * (len(ends) - len(doc_ids))], pa.int64()),
+                "start": before + starts,
+                "n_tokens": ends - starts,
+                "ids_crc32": np.array(sums, np.int64),
+            }
         )
-        i = j
+        i, start = j, int(ends[-1])
