@@ -5,6 +5,9 @@ cut to a byte each. Signatures are split into 12 chunks of 5 bytes. If two signa
 differ in at most 23 bytes, some chunk differs in at most one, so both share a key made
 of that chunk without one of its bytes. Keys for every chunk and every left-out byte
 therefore find all pairs within that distance, which are confirmed on the full sets.
+Most pairs further apart share a key too. They are confirmed up to a distance of 28: of
+pairs at a similarity of exactly 0.8, less than one in a million is further apart or
+shares no key, and fewer still at higher ones.
 
 Only components are wanted, so groups of similar texts are not expanded into pairs:
 equal sets count once, every member of a key's bucket is first compared with one hub,
@@ -32,6 +35,8 @@ LENGTH = CHUNK * CHUNKS
 MAX_DISTANCE = 2 * CHUNKS - 1
 MULTIPLIERS = np.random.default_rng(1).integers(0, 1 << 63, LENGTH, np.uint64) * np.uint64(2) + np.uint64(1)
 PRIME = np.uint64(0x9E3779B97F4A7C15)
+#: Distance up to which pairs that share a key are confirmed in the end.
+FARTHEST = 28
 #: Members of a bucket compared with one another in one go.
 BLOCK = 1_000
 #: Pairs up to which signatures are compared in one numpy operation.
@@ -90,13 +95,13 @@ def may_be_similar(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     """Whether two sets may have the similarity, judged by their smallest hashes.
 
     Sets with up to LEAST hashes are judged whole; for larger ones the estimate
-    may fall four standard deviations short.
+    may fall eight standard deviations short, which similar sets practically never do.
     """
     common = np.intersect1d(a, b)
     if len(a) < LEAST and len(b) < LEAST:
         return len(common) >= (similarity - 0.01) * (len(a) + len(b) - len(common))
     joint = np.union1d(a, b)[:LEAST]
-    slack = 4 * np.sqrt(similarity * (1 - similarity) / LEAST)
+    slack = 8 * np.sqrt(similarity * (1 - similarity) / LEAST)
     return (common <= joint[-1]).sum() >= (similarity - slack) * len(joint)
 
 
@@ -127,7 +132,7 @@ def compare_bucket(rows: dict[str, np.ndarray], similarity: float, nearest: bool
     second = np.flatnonzero(block == block.max())
     far = distances(rows["signature"][first], rows["signature"][second]).astype(np.int16)
     small = np.minimum(size[first][:, None], size[second])
-    out = (rows["component"][first][:, None] == rows["component"][second]) | (far > MAX_DISTANCE)
+    out = (rows["component"][first][:, None] == rows["component"][second]) | (far > (MAX_DISTANCE if nearest else FARTHEST))
     far[out | (small < similarity * np.maximum(size[first][:, None], size[second]))] = LENGTH + 1
     if nearest:
         left, right = np.arange(len(first)), far.argmin(axis=1)
@@ -148,13 +153,18 @@ def compare_bucket(rows: dict[str, np.ndarray], similarity: float, nearest: bool
 def bucket_pairs(members: DataFrame, similarity: float, nearest: bool) -> DataFrame:
     """Distinct candidate pairs (a, b), a < b, of bucket members in different components.
 
-    ``members``: key, k, rep, component, n, signature, least, bucket. A bucket of more than
-    BLOCK members is dealt into blocks, and every two blocks meet in a task.
+    ``members``: key, k, rep, component, n, signature, least, bucket, main, others. ``main``
+    is the bucket's largest component, and ``others`` counts the members outside it. A bucket
+    of more than BLOCK members is dealt into blocks: those of the main component meet only the
+    blocks of the others, so the work grows with the others and not with the square.
     """
-    blocks = F.ceil(F.col("bucket") / BLOCK).cast("int")
-    placed = members.withColumn("block", F.pmod(F.xxhash64("rep"), blocks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1))
-    )
+    whole = F.col("bucket") <= BLOCK
+    outer = F.when(whole, 1).otherwise(F.ceil(F.col("others") / BLOCK))
+    inner = F.when(whole, 0).otherwise(F.ceil((F.col("bucket") - F.col("others")) / BLOCK))
+    in_main = ~whole & (F.col("component") == F.col("main"))
+    own = F.pmod(F.xxhash64("rep"), F.when(in_main, inner).otherwise(outer)) + F.when(in_main, outer).otherwise(0)
+    last = F.when(in_main, outer).otherwise(outer + inner) - 1
+    placed = members.withColumn("block", own.cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), last.cast("int"))))
     met = placed.select(
         "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "k", "rep", "component", "n", "signature", "least"
     )
@@ -314,11 +324,15 @@ def link_sets(reps: DataFrame, least: DataFrame, texts: DataFrame, width: int, p
         labelled = members.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
             "key", "k", "rep", "bucket", F.coalesce("component", "rep").alias("component")
         )
+        shares = labelled.groupBy("key", "component").agg(F.count("*").alias("members"))
         mixed = stored(
-            labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key"),
+            shares.groupBy("key")
+            .agg(F.max(F.struct("members", "component")).alias("largest"), F.sum("members").alias("all"))
+            .where("largest.members < all")
+            .select("key", F.col("largest.component").alias("main"), (F.col("all") - F.col("largest.members")).alias("others")),
             "mixed-buckets",
         )
-        rest = labelled.join(mixed, "key", "left_semi").join(sets, "rep")
+        rest = labelled.join(mixed, "key").join(sets, "rep")
         rest = rest.withColumn("least", F.lit(b"")) if nearest else rest.join(least, "rep")
         fresh = stored(bucket_pairs(rest, percent / 100, nearest).join(tested, ["a", "b"], "left_anti"), "bucket-pairs")
         new = stored(confirm(fresh, texts, width, percent), "links")

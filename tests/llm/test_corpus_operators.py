@@ -104,7 +104,7 @@ def test_cuts_hold_beside_any_white_space(tokenizers_folder, name):
 def test_rising_sequences_round_trip():
     for values in ([], [0], [5, 5, 5], [0, 1 << 40], sorted(np.random.default_rng(1).integers(0, 9_999, 500).tolist())):
         coded = token_store.EliasFano(*token_store.EliasFano.encode(np.array(values, np.int64)), len(values))
-        assert coded.all().tolist() == values == [coded[i] for i in range(len(values))]
+        assert coded.values(0, len(values)).tolist() == values == [coded[i] for i in range(len(values))]
 
 
 def test_token_shards_round_trip(spark, docs, tokenizers_folder):
@@ -112,11 +112,34 @@ def test_token_shards_round_trip(spark, docs, tokenizers_folder):
     library = bpe.FragmentEncoder(bpe.read_tokenizer(path)).tokenizer
     shards = stored(token_store.write_tokens(docs, fresh_folder(spark, "shards"), path, shards=3), "shard-list")
     want, start = [], 0
-    for i, text in sorted((i, t or "") for i, t in TEXTS if i is not None):
+    for _, i, text in sorted((i is None, i, t or "") for i, t in TEXTS):
         ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4")
         want.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
-    assert sorted(map(tuple, token_store.read_tokens(spark, shards).collect())) == want
+    found = [tuple(r) for r in token_store.read_tokens(spark, shards).collect()]
+    assert sorted(found, key=lambda r: r[1]) == want
+    for run, at_once in ((2, 1 << 20), (100, 10)):
+        parts = [b for s in shards.where("documents > 0").collect() for b in token_store.read_shard(s.path, 0, at_once, run)]
+        assert sorted(r["ids_crc32"] for b in parts for r in b.to_pylist()) == sorted(r[3] for r in want)
+    none = stored(token_store.write_tokens(docs.limit(0), fresh_folder(spark, "shards"), path), "shard-list")
+    assert token_store.read_tokens(spark, none).isEmpty()
+
+
+def test_many_documents_without_ids_keep_their_places(spark, tokenizers_folder):
+    path = os.path.join(tokenizers_folder, "byte_bpe_50k.json")
+    table = spark.range(900).selectExpr("IF(id % 3 = 0, id, NULL) AS doc_id", "repeat('x ', int(id % 7)) AS text")
+    shards = stored(token_store.write_tokens(table, fresh_folder(spark, "shards"), path, shards=5), "shard-list")
+    rows = sorted(token_store.read_tokens(spark, shards).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == [*range(0, 900, 3), *[None] * 600]
+    assert [r.start for r in rows[1:]] == np.cumsum([r.n_tokens for r in rows])[:-1].tolist()
+
+
+def test_selects_far_into_a_sequence():
+    values = np.cumsum(np.random.default_rng(2).integers(0, 3_000, 150_000))
+    coded = token_store.EliasFano(*token_store.EliasFano.encode(values), len(values))
+    assert (coded.values(0, len(values)) == values).all()
+    for i in (0, 1, 4_095, 65_535, 65_536, 99_999, 149_999):
+        assert coded[i] == values[i] and (coded.values(i // 2, i) == values[i // 2 : i]).all()
 
 
 def test_archives_round_trip_at_any_split(spark):
@@ -135,7 +158,9 @@ def test_archives_round_trip_at_any_split(spark):
             assert r.payload == (None if r.refers_to else payload)
 
 
-def test_near_copies_match_brute_force(spark):
+@pytest.mark.parametrize("block", [near_dedup.BLOCK, 7])
+def test_near_copies_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     random = np.random.default_rng(4)
     base = [f"w{i}" for i in range(60)]
     texts = [None, "", "one two", "ONE  two", LONG]
