@@ -22,6 +22,7 @@ from millwright.operators import metrics as M
 from millwright.operators import monitor as O
 from millwright.operators import readings as R
 from millwright.operators.lateness import utc_epoch
+from millwright.plans.batch import BACKFILL_END, BACKFILL_START
 from millwright.session import fresh_folder, join_path, use_utc
 from millwright.sources.log import read_log, read_messages, write_messages
 from millwright.sources.repairs import read_repaired, replace_range
@@ -157,6 +158,19 @@ def backfill_job(
     return metrics_table(spark, table_folder)
 
 
+def backfilled_metrics(spark: SparkSession, folder: str, start: str = BACKFILL_START, end: str = BACKFILL_END) -> DataFrame:
+    """The range's windows in a metrics table that was streamed from the stored log and
+    then backfilled: late records count, and no window is there twice."""
+    use_utc(spark)
+    work = fresh_folder(spark, "backfill")
+    table = join_path(work, "metrics")
+    _run(metrics_job(spark, folder, table, join_path(work, "checkpoint"), starting_offsets="earliest", available_now=True))
+    inside = (F.col("window_start") >= F.timestamp_seconds(F.lit(utc_epoch(start)))) & (
+        F.col("window_end") <= F.timestamp_seconds(F.lit(utc_epoch(end)))
+    )
+    return backfill_job(spark, folder, table, start, end).where(inside)
+
+
 def metrics_table(spark: SparkSession, table_folder: str) -> DataFrame:
     """The metrics table with the ranges that backfills have replaced."""
     return read_repaired(spark, table_folder, metrics_schema())
@@ -312,12 +326,13 @@ def inspect_and_process(
     group: str = S.MONITOR_GROUP,
 ) -> DataFrame:
     """One scheduled run: inspect the log (topics, end offsets, a sample,
-    the first decodable record; client errors fail the run), then process
+    the first decodable record, the readings' schema; client errors fail the run), then process
     every record new since the previous run into finalized metrics and
     stop.  Open windows wait in the checkpoint for a later run.  Returns
     the rows this run appended."""
     log_table = read_log(spark, log_source)
     O.topic_monitor(log_table, commits, topic, group)
+    R.register_view(R.with_event_time(R.parse_readings(log_table.where(F.col("topic") == F.lit(topic))))).printSchema()
     before = _files(spark, sink)
     query = metrics_job(
         spark, log_source, sink, checkpoint, starting_offsets="earliest", available_now=True, topic=topic

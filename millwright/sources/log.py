@@ -201,8 +201,9 @@ def writer_number(spark: SparkSession, folder: str, checkpoint: str) -> int:
     return number
 
 
-def write_batch_once(rows: DataFrame, folder: str, batch_id: int, writer: int = 0) -> None:
+def write_batch_once(rows: DataFrame, folder: str, batch_id: int, writer: int = 0) -> str | None:
     """Write a micro-batch as ``<folder>/batch-<writer>-<id>``, unless it is there already.
+    Returns the folder written, or None.
 
     The files are written under a hidden name and appear together by a rename,
     so readers see complete batches only, and a replay never adds new files.
@@ -213,11 +214,12 @@ def write_batch_once(rows: DataFrame, folder: str, batch_id: int, writer: int =
     target = jvm.org.apache.hadoop.fs.Path(join_path(folder, name))
     files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.exists(target):
-        return
+        return None
     hidden = join_path(folder, f"_writing-{name}-{uuid.uuid4().hex}")
     rows.write.parquet(hidden)
     if not files.rename(jvm.org.apache.hadoop.fs.Path(hidden), target):
         raise OSError(f"could not move {hidden} to {name}")
+    return join_path(folder, name)
 
 
 def log_records(batch: DataFrame, topic: str, batch_id: int, partitions: int, writer: int = 0) -> DataFrame:

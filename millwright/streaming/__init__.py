@@ -5,7 +5,7 @@ off one source."""
 from millwright.streaming.bridge import bridge_query
 from millwright.streaming.detail import detail_stream, preview
 from millwright.streaming.fanout import fan_out, run_queries
-from millwright.streaming.metrics import bound_lateness, finalized_stream, resume_metrics, use_rocksdb_state
+from millwright.streaming.metrics import bound_lateness, finalized_stream
 
 __all__ = [
     "bound_lateness",
@@ -14,7 +14,5 @@ __all__ = [
     "fan_out",
     "finalized_stream",
     "preview",
-    "resume_metrics",
     "run_queries",
-    "use_rocksdb_state",
 ]

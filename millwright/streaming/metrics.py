@@ -6,28 +6,20 @@ revised; rows of windows already emitted are dropped (no side output).  The
 open windows and the source offsets live in the checkpoint, so a restarted
 query continues where it stopped.  State holds at most (open windows ×
 keys) groups, bounded by the lateness rather than the data volume; for very
-large fleets pass ``state_store="rocksdb"`` to keep it off the JVM heap.
+large fleets set ``spark.sql.streaming.stateStore.providerClass`` to Spark's
+RocksDB provider before the first run, to keep it off the JVM heap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from millwright import schema as S
 from millwright.operators import metrics as M
 from millwright.operators import readings as R
-from millwright.sources.sinks import write_metrics
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (set before a query's first run)."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
 def bound_lateness(stream: DataFrame, delay: str = S.LATENESS, event_time: str = S.CLEAN_EVENT_TIME) -> DataFrame:
@@ -70,29 +62,3 @@ def finalized_stream(
     """
     bounded = bound_lateness(inputs, delay)
     return M.flatten_window(M.window_metrics(bounded, size, keys), keys)
-
-
-def resume_metrics(
-    stream: DataFrame,
-    sink: str,
-    checkpoint: str,
-    every: str | None = "1 minute",
-    *,
-    available_now: bool = False,
-    format: str = "parquet",
-    table: str = S.METRICS_TABLE,
-    **options,
-) -> StreamingQuery:
-    """Start the metrics query: new input is processed on every trigger;
-    after a restart, offsets and open windows are recovered from
-    ``checkpoint``.  ``available_now`` processes what is there and stops."""
-    return write_metrics(
-        stream,
-        sink,
-        checkpoint,
-        every,
-        format=format,
-        table=table,
-        available_now=available_now,
-        **options,
-    )

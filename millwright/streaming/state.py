@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millwright import schema as S
 from millwright.operators.readings import CLEAN_ORDER, clean_readings
-from millwright.session import join_path
+from millwright.session import join_path, remove_folder
 from millwright.sources.log import write_batch_once, writer_number
 
 
@@ -23,7 +23,7 @@ def newest_readings(readings: DataFrame) -> DataFrame:
 
 
 def maintain_current_state(
-    readings: DataFrame, table: str, checkpoint: str, *, every: str = "1 minute", available_now: bool = False
+    readings: DataFrame, table: str, checkpoint: str, *, every: str = "1 minute", available_now: bool = False, keep: int = 10
 ) -> StreamingQuery:
     """Keep the state table at ``table`` up to date from a stream of readings.
 
@@ -31,12 +31,20 @@ def maintain_current_state(
     :func:`current_state` reads the newest complete one. A query that starts over with a
     new checkpoint takes over from its first version on. The newest readings are part
     of the checkpoint, from which a stopped query resumes.
+
+    Of the versions that this run wrote, the newest ``keep`` stay, so that a reader of an
+    older one can finish. Versions of earlier runs are left alone.
     """
 
     writer_id = writer_number(readings.sparkSession, table, checkpoint)
+    written: list[str] = []
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        write_batch_once(state, table, batch_id, writer_id)
+        version = write_batch_once(state, table, batch_id, writer_id)
+        if version:
+            written.append(version)
+        while len(written) > keep:
+            remove_folder(readings.sparkSession, written.pop(0))
 
     writer = newest_readings(readings).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     trigger = {"availableNow": True} if available_now else {"processingTime": every}

@@ -74,6 +74,14 @@ def test_backfill_of_a_missing_table_fails(spark, data_root, tmp_path):
     assert not (tmp_path / "none").exists()
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_backfill_of_a_streamed_table_gives_the_whole_range(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    rows = streams.backfilled_metrics(spark, folder).collect()
+    assert rows
+    assert_same_rows(rows, batch.backfill_window_metrics(spark, folder).collect(), "backfilled range")
+
+
 def test_backfill_rows_lie_in_range(spark, data_root):
     rows = batch.backfill_window_metrics(spark, f"{data_root}/sf0.01").collect()
     lo, hi = dt.datetime(2026, 3, 2, 3), dt.datetime(2026, 3, 2, 5)
@@ -121,11 +129,12 @@ def test_metrics_to_catalog_table(spark, data_root, tmp_path):
 def test_metrics_with_rocksdb_state(spark, data_root, tmp_path):
     from millwright.sources.sinks import write_metrics
     from millwright.streaming.fanout import run_queries
-    from millwright.streaming.metrics import ROCKSDB
+
+    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
     key = "spark.sql.streaming.stateStore.providerClass"
     previous = spark.conf.get(key)
-    spark.conf.set(key, ROCKSDB)
+    spark.conf.set(key, rocksdb)
     try:
         query = write_metrics(
             _metrics_source(spark, data_root), str(tmp_path / "out"), str(tmp_path / "cp"), available_now=True

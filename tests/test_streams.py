@@ -129,3 +129,22 @@ def test_current_state_resumes_and_ignores_late_readings(spark, tmp_path):
 
     assert arrive(("M-1", 100, "idle"), ("M-2", 100, "active"), (None, 500, "x")) == {"M-1": "idle", "M-2": "active"}
     assert arrive(("M-1", 50, "late"), ("M-2", 200, "idle")) == {"M-1": "idle", "M-2": "idle"}
+
+
+def test_a_run_removes_only_its_own_old_versions_of_the_state(spark, tmp_path):
+    source, table = str(tmp_path / "readings"), tmp_path / "state"
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in S.READING if f.name not in ("machine_id", "timestamp")]
+
+    def run(checkpoint):
+        stream = spark.readStream.schema(S.READING).option("maxFilesPerTrigger", 1).parquet(source)
+        maintain_current_state(stream, str(table), str(tmp_path / checkpoint), available_now=True, keep=2).awaitTermination()
+        return sorted(f.name for f in table.iterdir() if f.name.startswith("batch-"))
+
+    for second in range(4):
+        # Readings made up for the test.
+        row = spark.range(1).select(F.lit("M-1").alias("machine_id"), F.lit(second).alias("timestamp"), *missing)
+        row.select(*S.READING_FIELDS).coalesce(1).write.mode("append").parquet(source)
+    first = run("first")
+    assert len(first) == 2 and current_state(spark, str(table)).count() == 1
+    both = run("second")
+    assert len(both) == 4 and both[:2] == first
