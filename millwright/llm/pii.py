@@ -4,7 +4,7 @@ Four rules find e-mail addresses, IP addresses, payment cards and phone numbers.
 Looser generators propose further, overlapping spans. No rule can confirm those, so
 gradient-boosted trees learn from the rules' spans written in looser forms at their
 places, against proposals that are ordinary numbers or texts. A threshold per kind, set
-on documents outside the training, decides which proposals join the rules' spans.
+on all documents outside the training, decides which proposals join the rules' spans.
 
 Everything runs as Spark SQL expressions; the fitted trees become one too.
 """
@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.common import sampled, stored, text_or_empty, with_results
+from millwright.llm.common import free_name, stored, text_or_empty, with_results
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -64,10 +64,10 @@ def digits(value: Column) -> Column:
 
 
 def luhn(number: Column) -> Column:
-    """Whether a string of digits passes the check used for card numbers."""
+    """Whether a string of digits, which may be empty, passes the check used for card numbers."""
     figures = F.split(F.reverse(number), "")
     total = F.aggregate(
-        F.transform(figures, lambda d, i: F.when(i % 2 == 0, d.cast("int")).otherwise(d.cast("int") * 2 - F.when(d >= "5", 9).otherwise(0))),
+        F.transform(figures, lambda d, i: F.when(i % 2 == 0, d.try_cast("int")).otherwise(d.try_cast("int") * 2 - F.when(d >= "5", 9).otherwise(0))),
         F.lit(0),
         lambda s, d: s + F.coalesce(d, F.lit(0)),
     )
@@ -209,19 +209,20 @@ def with_context(text: Column, kind: str, spans: Column) -> Column:
 def fit_judge(
     docs: DataFrame, max_documents: int = 20_000, precision: float = 0.99, id_column: str = "doc_id", text_column: str = "text"
 ) -> SpanJudge:
-    """Fit trees and thresholds on about ``max_documents`` documents at most.
+    """Fit trees on about ``max_documents`` documents at most, and thresholds on all others.
 
     The rules' spans, written in looser forms at their places, are the examples of
     personal data. Counterexamples are ordinary proposals, found or put in such places,
     and proposals of another kind there. Other proposals that no rule confirms may be
     personal data and are left out, so a loose form isn't lost for being common.
 
-    On a quarter of the documents each kind's threshold is set to the lowest score
-    from which at least ``precision`` of the examples are personal data. A kind
-    without such a score, or of which the rules find nothing, adds nothing.
+    A quarter of the documents, and all beyond ``max_documents``, take no part in the
+    training. On them each kind's threshold is set to the lowest score from which at
+    least ``precision`` of the examples are personal data. A kind without such a score,
+    or of which the rules find nothing, adds nothing.
     """
     text = F.col("text")
-    rows = sampled(docs.select(docs[id_column].alias("id"), text_or_empty(docs[text_column]).alias("text")), F.col("id"), max_documents)
+    rows = docs.select(docs[id_column].alias("id"), text_or_empty(docs[text_column]).alias("text"))
     base = F.concat(*(with_context(text, kind, spans) for kind, spans in rule_spans(text).items()))
     found = stored(rows.select("id", base.alias("base"), proposals(text).alias("proposed")).where((F.size("base") > 0) | (F.size("proposed") > 0)), "spans")
 
@@ -235,8 +236,11 @@ def fit_judge(
     there = written.select("id", "own.kind", place.alias("place"), proposals(F.concat("own.before", "value", "own.after")).alias("proposed"))
     made = there.select("id", "kind", F.explode(F.filter("proposed", lambda p: overlaps(p, F.col("place")))).alias("span"))
     examples = rejected.union(made.select("id", "span", ((F.col("span.kind") == F.col("kind")) & ~ordinary(F.col("span"))).cast("double")))
+    steps = 1 << 20
+    share = min(steps, max_documents * steps // max(1, docs.count()))
+    held = (F.pmod(F.xxhash64("id"), F.lit(4)) == 0) | (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(steps)) >= share)
     table = stored(
-        examples.select((F.pmod(F.xxhash64("id"), F.lit(4)) == 0).alias("held"), F.col("span.kind").alias("name"), "label", *(c.cast("double").alias(n) for n, c in features(F.col("span")).items())),
+        examples.select(held.alias("held"), F.col("span.kind").alias("name"), "label", *(c.cast("double").alias(n) for n, c in features(F.col("span")).items())),
         "span-features",
     )
     training = table.where(~F.col("held"))
@@ -252,8 +256,8 @@ def fit_judge(
         return node.split().featureIndex(), float(node.split().threshold()), tree(node.leftChild()), tree(node.rightChild())
 
     judge = SpanJudge([(w, tree(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees, strict=True)])
-    held = VectorAssembler(inputCols=names, outputCol="features").transform(table.where("held"))
-    scored = model.transform(held).select("name", "label", (F.floor(F.element_at(vector_to_array("probability"), 2) * 10_000) / 10_000).alias("score"))
+    others = VectorAssembler(inputCols=names, outputCol="features").transform(table.where("held"))
+    scored = model.transform(others).select("name", "label", (F.floor(F.element_at(vector_to_array("probability"), 2) * 10_000) / 10_000).alias("score"))
     counts = scored.groupBy("name", "score").agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("score")).collect()
     for kind in KINDS:
         right = total = 0
@@ -279,18 +283,19 @@ def find_personal_data(docs: DataFrame, judge: SpanJudge, text_column: str = "te
 
     base = F.concat(*(placed(order, found) for order, found in enumerate(rule_spans(text).values())))
     rows = with_results(docs, {"base_spans": base})
+    proposed = free_name("proposed_spans", docs.columns)
     added = F.array().cast("array<struct<order:int,start:int,end:int>>")
     if judge.thresholds:
         limit = lambda p: F.element_at(F.create_map(*(F.lit(x) for pair in judge.thresholds.items() for x in pair)), p["kind"])
         free = F.filter(proposals(text_or_empty(rows[text_column])), lambda p: ~F.exists("base_spans", lambda b: overlaps(b, p)))
         order = lambda p: F.array_position(F.array(*map(F.lit, KINDS)), p["kind"]).cast("int") - 1
         scored = F.transform(free, lambda p: F.struct(judge.score(p).alias("score"), order(p).alias("order"), p["start"].alias("start"), p["end"].alias("end"), limit(p).alias("limit")))
-        rows = with_results(rows, {"proposed_spans": F.filter(scored, lambda p: p["score"] >= p["limit"])})
+        rows = with_results(rows, {proposed: F.filter(scored, lambda p: p["score"] >= p["limit"])})
         better = lambda p, q: overlaps(p, q) & (F.struct(-q["score"], q["order"], q["start"]) < F.struct(-p["score"], p["order"], p["start"]))
-        best = F.filter("proposed_spans", lambda p: ~F.exists("proposed_spans", lambda q: better(p, q)))
+        best = F.filter(proposed, lambda p: ~F.exists(proposed, lambda q: better(p, q)))
         added = F.transform(best, lambda p: F.struct(p["order"].alias("order"), p["start"].alias("start"), p["end"].alias("end")))
     named = lambda spans: F.transform(F.sort_array(spans), lambda s: F.struct(F.element_at(F.array(*map(F.lit, KINDS)), s["order"] + 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return with_results(rows, {"spans": named(F.concat("base_spans", added)), "base_spans": named(F.col("base_spans"))}).drop("proposed_spans")
+    return with_results(rows, {"spans": named(F.concat("base_spans", added)), "base_spans": named(F.col("base_spans"))}).drop(proposed)
 
 
 def span_list(spans: str) -> Column:

@@ -30,14 +30,6 @@ def docs(spark):
     return stored(spark.createDataFrame([(i, t, "own", "own", 1) for i, t in TEXTS], SCHEMA), "test-documents")
 
 
-@pytest.fixture(scope="module")
-def tokenizers_folder():
-    folder = os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        pytest.skip("TOKENIZER_DIR is not set")
-    return folder
-
-
 def test_exact_copies_and_a_second_batch(spark, docs):
     index = exact_dedup.DigestIndex(spark, fresh_folder(spark, "index"), buckets=4)
     rows = exact_dedup.mark_copies(docs, index, carry=True).collect()
