@@ -33,6 +33,33 @@ def default_measures() -> list[Column]:
     ]
 
 
+def partial_measures() -> list[Column]:
+    """What :func:`merged_measures` needs of each part of a window's readings."""
+    return [
+        F.sum("temperature").alias("temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.sum("vibration").alias("vibration"),
+        F.max("vibration").alias("max_vibration"),
+        F.sum("power_consumption_kw").alias("power"),
+        F.sum("defect_count").cast("bigint").alias("total_defects"),
+        F.count(F.lit(1)).alias("record_count"),
+    ]
+
+
+def merged_measures() -> list[Column]:
+    """:func:`default_measures` of whole windows from the :func:`partial_measures` of their parts."""
+    records = F.sum("record_count")
+    return [
+        (F.sum("temperature") / records).alias("avg_temperature"),
+        F.max("max_temperature").alias("max_temperature"),
+        (F.sum("vibration") / records).alias("avg_vibration"),
+        F.max("max_vibration").alias("max_vibration"),
+        (F.sum("power") / records).alias("avg_power"),
+        F.sum("total_defects").alias("total_defects"),
+        records.alias("record_count"),
+    ]
+
+
 MEASURE_COLUMNS: tuple[str, ...] = S.METRIC_COLUMNS[4:]
 
 
@@ -98,6 +125,7 @@ def metrics_from_readings(
     size: str = S.WINDOW,
     keys: Sequence[str] = S.GROUP_KEYS,
     event_time: str = S.EVENT_TIME,
+    measures: Sequence[Column] | None = None,
 ) -> DataFrame:
     """Batch window metrics straight from typed readings whose event time is
     in epoch seconds.
@@ -114,13 +142,13 @@ def metrics_from_readings(
     grouped = (
         inputs.where(F.col(event_time).isNotNull())
         .groupBy(start, *[F.col(k) for k in keys])
-        .agg(*default_measures())
+        .agg(*(default_measures() if measures is None else measures))
     )
     return grouped.select(
         F.timestamp_seconds(F.col("ws")).alias("window_start"),
         F.timestamp_seconds(F.col("ws") + F.lit(seconds)).alias("window_end"),
         *[F.col(k) for k in keys],
-        *[F.col(c) for c in MEASURE_COLUMNS],
+        *[F.col(c) for c in grouped.columns[1 + len(keys) :]],
     )
 
 

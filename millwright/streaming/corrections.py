@@ -14,18 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright import schema as S
-from millwright.operators.metrics import metrics_from_readings
+from millwright.operators.metrics import merged_measures, metrics_from_readings, partial_measures
 from millwright.operators.readings import parse_readings
 from millwright.session import join_path
 from millwright.sources.log import write_batch_once
 
-PROGRESS, CORRECTIONS, MERGED = "_progress", "_corrections", "_merged"
+PROGRESS, SUMS, CORRECTIONS, MERGED = "_progress", "_sums", "_corrections", "_merged"
 KEYS = ("window_start", *S.GROUP_KEYS)
 METRICS = (
     "window_start timestamp, window_end timestamp, machine_id string, location string, avg_temperature double, "
     "max_temperature double, avg_vibration double, max_vibration double, avg_power double, total_defects bigint, record_count bigint"
 )
 CORRECTED = METRICS + ", late_records bigint"
+#: What each run's new log files add to the windows, and beside it those files.
+PARTIAL = (
+    "window_start timestamp, window_end timestamp, machine_id string, location string, temperature double, max_temperature double, "
+    "vibration double, max_vibration double, power double, total_defects bigint, record_count bigint, file string"
+)
+#: Rows of the merged table that one file holds.
+FILE_ROWS = 5_000_000
 #: Corrections and merged rows, and beside them the files that they account for.
 NOTICES = CORRECTED + ", file string"
 
@@ -66,36 +73,50 @@ def progress(spark: SparkSession, table: str) -> DataFrame:
 def add_late_records(spark: SparkSession, log: DataFrame, table: str) -> None:
     """Add the records that the stream has dropped as late to their windows.
 
-    ``log`` is the stored log as the stream reads it. Of its files that are new since the
-    last correction, the records say which closed windows to look at. Where the log
-    holds more records of a window and key than the stream has written, the row is
-    computed anew from the log. Repeating a correction changes nothing.
+    ``log`` is the stored log as the stream reads it. Each of its files is read once: what
+    its records add to their windows is kept beside the table. Where those sums hold more
+    records of a closed window and key than the stream has written, the row is made anew
+    from them. Repeating a correction changes nothing.
     """
-    typed = lambda records: parse_readings(records.where(F.col("topic") == S.LOG_TOPIC), S.subset(S.METRIC_INPUTS))
-    folder = join_path(table, CORRECTIONS)
-    done = versions(spark, folder)
-    seen = {r.file for r in read_versions(spark, folder, done, NOTICES).where("file IS NOT NULL").select("file").collect()} if done else set()
-    new = [f for f in log.inputFiles() if f not in seen]
-    if not new:
+    sums, folder = join_path(table, SUMS), join_path(table, CORRECTIONS)
+    counted, done = versions(spark, sums), versions(spark, folder)
+    seen = noticed(read_versions(spark, sums, counted, PARTIAL)) if counted else set()
+    if new := [f for f in log.inputFiles() if f not in seen]:
+        records = spark.read.schema(log.schema).parquet(*new).where(F.col("topic") == S.LOG_TOPIC)
+        added = metrics_from_readings(parse_readings(records, S.subset(S.METRIC_INPUTS)), measures=partial_measures())
+        files = spark.createDataFrame([(f,) for f in new], "file string")
+        write_batch_once(added.unionByName(files, allowMissingColumns=True), sums, len(counted))
+        counted = versions(spark, sums)
+    # A stop after the sums were written leaves them to the next correction.
+    settled = noticed(read_versions(spark, folder, done, NOTICES)) if done else set()
+    fresh = [name for name in counted if name not in settled]
+    if not fresh:
         return
     closed = progress(spark, table).agg(F.max("watermark")).scalar()
-    arrived = metrics_from_readings(typed(spark.read.schema(log.schema).parquet(*new))).where(F.col("window_end") <= closed)
-    asked = arrived.select(*(F.col(k).alias(f"_{k}") for k in KEYS))
+    asked = read_versions(spark, sums, fresh, PARTIAL).where("file IS NULL").where(F.col("window_end") <= closed)
+    asked = asked.select(*(F.col(k).alias(f"_{k}") for k in KEYS))
     same = lambda left, right: [left[k].eqNullSafe(right[f"_{k}"]) for k in KEYS]
-    whole = metrics_from_readings(typed(log))
-    whole = whole.join(asked, same(whole, asked), "left_semi")
+    parts = read_versions(spark, sums, counted, PARTIAL).where("file IS NULL")
+    whole = parts.join(asked, same(parts, asked), "left_semi").groupBy("window_start", "window_end", *S.GROUP_KEYS).agg(*merged_measures())
     streamed = spark.read.schema(METRICS).parquet(table).select(*(F.col(k).alias(f"_{k}") for k in KEYS), F.col("record_count").alias("_written"))
     late = F.col("record_count") - F.coalesce("_written", F.lit(0))
     rows = whole.join(streamed, same(whole, streamed), "left").withColumn("late_records", late).where("late_records > 0")
-    notices = spark.createDataFrame([(f,) for f in new], "file string")
+    notices = spark.createDataFrame([(name,) for name in fresh], "file string")
     columns = [c.split()[0] for c in CORRECTED.split(", ")]
     write_batch_once(rows.select(*columns).unionByName(notices, allowMissingColumns=True), folder, len(done))
 
 
-def merge_files(spark: SparkSession, table: str, files: int = 1) -> None:
+def noticed(rows: DataFrame) -> set[str]:
+    """What the rows beside the others account for."""
+    return {r.file for r in rows.where("file IS NOT NULL").select("file").collect()}
+
+
+def merge_files(spark: SparkSession, table: str, files: int | None = None) -> None:
     """Write the table's present rows, corrections included, as ``files`` files that
-    readers open instead of those of the stream so far."""
-    covered = spark.createDataFrame([(f,) for f in spark.read.schema(METRICS).parquet(table).inputFiles()], "file string")
+    readers open instead of those of the stream so far; by default one for every ``FILE_ROWS`` rows."""
+    streamed = spark.read.schema(METRICS).parquet(table)
+    files = files or 1 + streamed.count() // FILE_ROWS
+    covered = spark.createDataFrame([(f,) for f in streamed.inputFiles()], "file string")
     through = len(versions(spark, join_path(table, CORRECTIONS)))
     rows = read_corrected(spark, table).unionByName(covered, allowMissingColumns=True).withColumn("corrections", F.lit(through))
     folder = join_path(table, MERGED)
