@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,16 @@ def test_words_met_before_a_fresh_start_keep_their_ids(tokenizers_folder, monkey
     assert np.frombuffer(own.encode(text), "<u4").tolist() == want == np.frombuffer(own.encode(text), "<u4").tolist()
 
 
+def test_spellings_of_a_word_are_encoded_once(tokenizers_folder):
+    own = bpe.FragmentEncoder(bpe.read_tokenizer(os.path.join(tokenizers_folder, "word_bpe_49k.json")))
+    texts = ["Mill mill, MILL.\nmill;", "", "Ágil ágil! (mill) mill's", " \tmill "]
+    want = [own.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    found = [np.frombuffer(i.as_py(), "<u4").tolist() for part in own.encode_all(pa.array(texts)) for i in part]
+    assert found == want
+    assert [n for part in own.count_all(pa.array(texts)) for n in part.to_pylist()] == [len(ids) for ids in want]
+    assert set(own.words) == {"mill", "ágil", "(mill)", "mill's", "", ",", ".", ";", "!"}
+
+
 def test_batches_larger_than_what_is_held(spark, tokenizers_folder):
     path = os.path.join(tokenizers_folder, "word_bpe_49k.json")
     table = spark.range(1_700).selectExpr("id AS doc_id", "concat('sea ', repeat('x ', int(id % 5))) AS text").coalesce(1)
