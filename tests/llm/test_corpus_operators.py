@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import itertools
+import json
 import os
 import re
 import zlib
@@ -86,6 +87,31 @@ def test_spellings_of_a_word_are_encoded_once(tokenizers_folder):
     assert set(own.words) == {"mill", "ágil", "(mill)", "mill's", "", ",", ".", ";", "!"}
 
 
+def test_words_before_marks_are_encoded_once_with_their_blank(tokenizers_folder):
+    own = bpe.FragmentEncoder(bpe.read_tokenizer(os.path.join(tokenizers_folder, "byte_bpe_50k.json")))
+    texts = ["a mill, a mill. A mill", "", "a mill's 12%", "\n\na mill<|endoftext|>"]
+    want = [own.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    found = [np.frombuffer(i.as_py(), "<u4").tolist() for part in own.encode_all(pa.array(["x", *texts])[1:]) for i in part]
+    assert found == want
+    assert [n for part in own.count_all(pa.array(texts)) for n in part.to_pylist()] == [len(ids) for ids in want]
+    assert set(own.words) == {"a", " mill", ",", " a", ".", " A", "'s", " 12", "%", "\n\na", "<|endoftext|>"}
+
+
+@pytest.mark.parametrize("added", [[], ["mill"], ["l.m", "7%"], [" ", "!"]])
+def test_cuts_hold_between_words_and_marks(tokenizers_folder, added):
+    spec = json.loads(bpe.read_tokenizer(os.path.join(tokenizers_folder, "byte_bpe_50k.json")))
+    flags = dict.fromkeys(["single_word", "lstrip", "rstrip", "normalized", "special"], False)
+    spec["added_tokens"] += [{"id": 50_257 + i, "content": c, **flags} for i, c in enumerate(added)]
+    own = bpe.FragmentEncoder(json.dumps(spec))
+    # Made-up texts of words, numbers, marks and special tokens side by side.
+    parts = [" ", "\n", "mill", "L", "é", "ß", "µ", "7", "42", "²", "'", "'s", "'ll", ".", "!", "%", "--", "…", "\u0301", "<|endoftext|>", "<|"]
+    random = np.random.default_rng(6)
+    for _ in range(2_000):
+        text = "".join(random.choice(parts, random.integers(1, 30)))
+        ids = own.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == ids, text
+
+
 def test_batches_larger_than_what_is_held(spark, tokenizers_folder):
     path = os.path.join(tokenizers_folder, "word_bpe_49k.json")
     table = spark.range(1_700).selectExpr("id AS doc_id", "concat('sea ', repeat('x ', int(id % 5))) AS text").coalesce(1)
