@@ -7,6 +7,7 @@ import json
 import os
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,25 @@ def test_words_met_before_a_fresh_start_keep_their_ids(tokenizers_folder, monkey
     assert np.frombuffer(own.encode(text), "<u4").tolist() == want == np.frombuffer(own.encode(text), "<u4").tolist()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_counted_words_are_remembered_beyond_what_their_ids_would_take(tokenizers_folder, monkeypatch, name):
+    monkeypatch.setattr(bpe, "CACHED_BYTES", 2_000)
+    own = bpe.FragmentEncoder(bpe.read_tokenizer(os.path.join(tokenizers_folder, name)))
+    model, met = own.words.model, []
+    own.words.model = SimpleNamespace(tokenize=lambda word: met.append(word) or model.tokenize(word))
+    letters = [chr(97 + i) for i in range(20)]
+    text = ", ".join(f"sea{a}{b}" for a in letters for b in letters)
+    want = len(own.tokenizer.encode(text, add_special_tokens=False).ids)
+    count = lambda: [n for part in own.count_all(pa.array([text])) for n in part.to_pylist()]
+    assert count() == [want]
+    first = len(met)
+    assert first >= 400
+    assert count() == [want] and len(met) == first
+    monkeypatch.setattr(bpe, "COUNTED_LETTERS", 500)
+    assert [n for part in own.count_all(pa.array(["", text + " new", "mill"])) for n in part.to_pylist()] == [0, want + 1, 1]
+    assert count() == [want]
+
+
 def test_spellings_of_a_word_are_encoded_once(tokenizers_folder):
     own = bpe.FragmentEncoder(bpe.read_tokenizer(os.path.join(tokenizers_folder, "word_bpe_49k.json")))
     texts = ["Mill mill, MILL.\nmill;", "", "Ágil ágil! (mill) mill's", " \tmill "]
